@@ -1,0 +1,130 @@
+"""The top of a decision tree, grown by Spark until every cell's rows fit in a task.
+
+Each level is a histogram of classes over value bins, aggregated on the map side, from which windows
+pick the cut with the least Gini impurity (as in Panda et al., 2009). A cell is named by the path of
+0s and 1s that leads to it. The splits stay in tables, since their number grows with the data.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from flaresight.operators.features import assemble_features
+from flaresight.operators.joins import sized_join
+from flaresight.sources.scratch import materialize
+
+BINS = 128
+# Cuts that leave this share on their smaller side come first, which keeps the trunk shallow.
+MIN_BALANCE = 0.25
+# Routed rows are written out again after this many joins.
+LEVELS_PER_TABLE = 4
+
+SPLIT_SCHEMA = "_cell string, _feature int, _threshold double"
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """For each level from the root, its table of splits and their number."""
+
+    features: Sequence[str]
+    levels: Sequence[tuple[DataFrame, int]]
+
+    @property
+    def n_cells(self) -> int:
+        return 1 + sum(count for _, count in self.levels)
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add the ``_cell`` that each row falls in."""
+        routed = rows.withColumn("_cell", F.lit(""))
+        for depth, level in enumerate(self.levels, start=1):
+            routed = _descend(routed, self.features, level, depth)
+        return routed
+
+
+def grow_trunk(
+    rows: DataFrame, features: Sequence[str], label: str, classes: Sequence[int], cell_rows: int
+) -> tuple[Trunk, DataFrame]:
+    """Split until no cell has over ``cell_rows`` rows. Also returns ``rows`` with their ``_cell``."""
+    routed, levels = Trunk(features, []).route(rows), []
+    if rows.count() <= cell_rows:
+        return Trunk(features, levels), routed
+    while True:
+        crowded = materialize(_crowded_cells(routed, features, cell_rows))
+        if not (count := crowded.count()):
+            return Trunk(features, levels), routed
+        in_crowded = sized_join(routed, crowded, count, ["_cell"])
+        levels.append((materialize(_best_cuts(in_crowded, features, label, classes)), count))
+        routed = _descend(routed, features, levels[-1], len(levels))
+
+
+def _descend(
+    routed: DataFrame, features: Sequence[str], level: tuple[DataFrame, int], depth: int
+) -> DataFrame:
+    goes_right = F.get(assemble_features(features), "_feature") > F.col("_threshold")
+    deeper = (
+        sized_join(routed, *level, ["_cell"], "left")
+        .withColumn("_cell", F.concat_ws("", "_cell", goes_right.cast("int").cast("string")))
+        .select(*routed.columns)
+    )
+    return deeper if depth % LEVELS_PER_TABLE else materialize(deeper)
+
+
+def _on_bin_scale(value: Column) -> Column:
+    """Bins are even on a logarithmic scale, as the measures have heavy tails."""
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
+
+
+def _crowded_cells(routed: DataFrame, features: Sequence[str], cell_rows: int) -> DataFrame:
+    """The cells that are too large and can be cut, with the range of each feature in them."""
+    return (
+        routed.groupBy("_cell")
+        .agg(
+            F.count("*").alias("_size"),
+            F.array(*(_on_bin_scale(F.min(name)) for name in features)).alias("_lows"),
+            F.array(*(_on_bin_scale(F.max(name)) for name in features)).alias("_highs"),
+        )
+        .where((F.col("_size") > cell_rows) & (F.col("_lows") != F.col("_highs")))
+    )
+
+
+def _best_cuts(
+    rows: DataFrame, features: Sequence[str], label: str, classes: Sequence[int]
+) -> DataFrame:
+    low, high = F.get("_lows", "_feature"), F.get("_highs", "_feature")
+    bin_no = F.floor(BINS * F.try_divide(_on_bin_scale(F.col("_value")) - low, high - low))
+    names = [f"class_{place}" for place in range(len(classes))]
+    histogram = (
+        rows.select("*", F.posexplode(assemble_features(features)).alias("_feature", "_value"))
+        .groupBy("_cell", "_feature", bin_no)
+        .agg(
+            F.min("_value").alias("least"),
+            F.max("_value").alias("greatest"),
+            *(F.count_if(F.col(label) == value).alias(n) for value, n in zip(classes, names)),
+        )
+    )
+    all_bins = Window.partitionBy("_cell", "_feature")
+    bins_so_far = all_bins.orderBy("least")
+    cuts = histogram.select(
+        "_cell",
+        "_feature",
+        F.col("greatest").alias("below"),
+        F.lead("least").over(bins_so_far).alias("above"),
+        F.array(*(F.sum(n).over(bins_so_far).cast("double") for n in names)).alias("left"),
+        F.array(*(F.sum(n).over(all_bins).cast("double") for n in names)).alias("whole"),
+    ).withColumn("right", F.zip_with("whole", "left", lambda whole, left: whole - left))
+
+    def total(counts: str, power: int = 1) -> Column:
+        return F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count**power)
+
+    balance = F.least(total("left"), total("right")) / total("whole")
+    middle = (F.col("below") + F.col("above")) / 2
+    ranked = F.struct(
+        F.least(balance, F.lit(MIN_BALANCE)),
+        total("left", 2) / total("left") + total("right", 2) / total("right"),
+        "_feature",
+        F.when(middle < F.col("above"), middle).otherwise(F.col("below")).alias("_threshold"),
+    )
+    best = cuts.where(F.isnotnull("above")).groupBy("_cell").agg(F.max(ranked).alias("best"))
+    return best.select("_cell", "best._feature", "best._threshold")
