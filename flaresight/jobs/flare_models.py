@@ -88,16 +88,15 @@ def export_flare_model(
     """Save the classifier as a stock Spark ML model, and check the reloaded copy on both splits."""
     flares = _split_flares(spark, catalogue, output, strict, seed)
     train, test = side(flares, "train"), side(flares, "test")
-    fit_logistic_pipeline(train, FLARE_FEATURES, reg_param, MAX_ITER).save(f"{output}/model")
-    model = PipelineModel.load(f"{output}/model")
-    scored = union_splits(model.transform(train), model.transform(test)).select(
-        "row_id",
-        "label",
-        "split",
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("int"),
-    )
-    return _store_with_metric(scored, accuracy().alias("accuracy"), output)
+    if train.isEmpty():
+        scored = flares.limit(0).withColumns({"probability": F.lit(0.0), "prediction": F.lit(0)})
+    else:
+        fit_logistic_pipeline(train, FLARE_FEATURES, reg_param, MAX_ITER).save(f"{output}/model")
+        model = PipelineModel.load(f"{output}/model")
+        scored = union_splits(model.transform(train), model.transform(test))
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+    columns = ("row_id", "label", "split", "probability", F.col("prediction").cast("int"))
+    return _store_with_metric(scored.select(*columns), accuracy().alias("accuracy"), output)
 
 
 def train_on_reviews(spark: SparkSession, reviews: str, model: str) -> None:

@@ -60,10 +60,10 @@ def scan_cells(spark: SparkSession, workbooks: str, output: str, strict: bool =
     """Store the cell values of every workbook's first sheet."""
     require_new(spark, output)
     files = load_workbooks(spark, workbooks).select("workbook_id", "file_name", "content")
-    sheet_rows = write_table(scan_workbooks(files), f"{output}/sheet_rows")
+    sheet_rows = materialize(scan_workbooks(files))
     unreadable = rejected(sheet_rows, "workbook_id", "file_name")
     quarantine(unreadable, f"{output}/quarantine/workbooks", strict)
-    return JobResult(sheet_cells(sheet_rows))
+    return JobResult(write_table(sheet_cells(sheet_rows), f"{output}/cells"))
 
 
 def label_workbooks(

@@ -24,7 +24,6 @@ from flaresight.operators.metrics import area_under_roc
 from flaresight.operators.projection import select_features
 from flaresight.operators.splitting import FOLDS, SEED, random_folds
 from flaresight.sources.tables import local_table
-from flaresight.sources.text import scan_json_lines, sink_json_lines
 
 # Enough for data that a plane separates, where the objective falls by a constant factor per step.
 UNTIL_CONVERGED = 300
@@ -79,13 +78,13 @@ class LogisticModel:
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one line of JSON."""
-        sink_json_lines(local_table(spark, [astuple(self)], _MODEL_SCHEMA), path)
+        """Write the model as a table of one row."""
+        local_table(spark, [astuple(self)], _MODEL_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LogisticModel":
         """Read a model that :meth:`save` wrote."""
-        return cls(*scan_json_lines(spark, path, _MODEL_SCHEMA).first())
+        return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
 
 def _log_odds(terms: Column, features: Sequence[str], first: Column | int = 0) -> Column:

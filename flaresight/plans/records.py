@@ -95,24 +95,22 @@ def with_feature_vectors(records: DataFrame) -> DataFrame:
 def frequent_records(matches: DataFrame, share: float = 0.002) -> DataFrame:
     """Every record with ``share`` of the lines and none with under half of that, in one pass.
 
-    A frequent-items sketch that tracks m records miscounts each by under 4 / m of the lines, here
-    an eighth of ``share``. Only sketches are shuffled, and they are merged in two stages.
+    Only frequent-items sketches are shuffled, to a few merging tasks whose top lists are added up.
+    A sketch that tracks m records miscounts each by under 4 / m of its lines, and a list of k leaves
+    out none with over 1 / k of them. Each of these errors is held to an eighth of ``share``.
     """
-    tracked = math.ceil(32 / share)
+    listed, tracked = F.lit(math.ceil(8 / share)), F.lit(math.ceil(32 / share))
     mergers = math.isqrt(matches.sparkSession.sparkContext.defaultParallelism)
-    items = matches.select(F.concat_ws(",", *RECORD).alias("record"))
-    partial = items.groupBy((F.spark_partition_id() % mergers).alias("merger")).agg(
+    top_lists = matches.groupBy((F.spark_partition_id() % mergers).alias("merger")).agg(
         F.count("*").alias("n"),
-        F.call_function("approx_top_k_accumulate", F.col("record"), F.lit(tracked)).alias("sketch"),
+        F.call_function("approx_top_k", F.concat_ws(",", *RECORD), listed, tracked).alias("top"),
     )
-    merged = partial.agg(
-        F.sum("n").alias("n_matches"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     return (
-        merged.select("n_matches", F.inline(top))
-        .where(F.col("count") >= 0.75 * share * F.col("n_matches"))
+        top_lists.agg(F.sum("n").alias("n_matches"), F.flatten(F.collect_list("top")).alias("top"))
+        .select("n_matches", F.inline("top"))
+        .groupBy("item", "n_matches")
+        .agg(F.sum("count").alias("n_copies"))
+        .where(F.col("n_copies") >= 0.75 * share * F.col("n_matches"))
         .withColumn("record", F.from_csv("item", matches.select(*RECORD).schema.toDDL()))
-        .select("record.*", F.col("count").alias("n_copies"), "n_matches")
+        .select("record.*", "n_copies", "n_matches")
     )

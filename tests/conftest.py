@@ -5,6 +5,8 @@ import os
 import pytest
 
 from flaresight.session import build_session
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +43,21 @@ def large_dir():
 def output(tmp_path):
     """A path that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """Tables with odd rows and hot keys."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """Tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The supplied tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)

@@ -9,5 +9,5 @@ STATED_IN_SQL = [name for name in all_queries() if has_equivalent_sql(name)]
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_rows(all_queries()[name](spark, data_dir), run_sql(name, data_dir))
+def test_query_agrees_with_its_sql(spark, any_dir, name):
+    assert_same_rows(all_queries()[name](spark, any_dir), run_sql(name, any_dir))
