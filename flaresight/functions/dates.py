@@ -18,16 +18,19 @@ DATE_SYSTEMS = {0: (date(1899, 12, 30), 61), 1: (date(1904, 1, 1), 1)}
 LONGEST_MONTHS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
 
+def date_literal(day: date) -> Column:
+    """A fixed date. ``lit`` would pass it through the machine's time zone."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def serial_to_date(serial: Column, datemode: Column) -> Column:
     """The date of a spreadsheet day number, after rounding it to the nearest second."""
-    rounds_to_midnight = (serial % 1) * SECONDS_PER_DAY >= SECONDS_PER_DAY - 0.5
-    in_reach = serial.between(0, LAST_DATE.toordinal())
-    days = F.when(in_reach, serial.try_cast("int") + rounds_to_midnight.cast("int"))
+    days = serial + 0.5 / SECONDS_PER_DAY
     return F.coalesce(
         *(
             F.when(
-                (datemode == mode) & days.between(first_day, (LAST_DATE - day_zero).days),
-                F.date_add(F.lit(day_zero.isoformat()).cast("date"), days),
+                (datemode == mode) & (days >= first_day) & (days < (LAST_DATE - day_zero).days + 1),
+                F.date_add(date_literal(day_zero), days.try_cast("int")),
             )
             for mode, (day_zero, first_day) in DATE_SYSTEMS.items()
         )

@@ -15,6 +15,16 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?U)\S++"), 0)
 
 
+def last_tokens(text: Column, count: int = -min(DATE_TOKEN_PLACES)) -> Column:
+    """Tokens of which the last ``count`` are those of :func:`tokenize`.
+
+    If the text ends in that many ASCII words with single spaces between, only these are split.
+    """
+    ending = F.substring_index(text, " ", -count)
+    is_plain = ending.rlike(rf"\A{' '.join(['[!-~]+'] * count)}\z")
+    return F.when(is_plain, F.split(ending, " ")).otherwise(tokenize(text))
+
+
 def trim_white_space(text: Column) -> Column:
     """The text without leading and trailing Unicode white space."""
     return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)

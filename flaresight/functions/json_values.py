@@ -1,6 +1,9 @@
-"""Strict reading of JSON text that keeps the JSON type of every value."""
+"""Strict reading of JSON text that respects the JSON type of every value."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,14 +13,48 @@ from flaresight.functions.numbers import parse_integer, truncate
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The characters with which a JSON number, boolean, list or object can begin.
+OTHER_VALUE_STARTS = "-0123456789tf[{"
 
-def json_members(text: Column, names: Sequence[str]) -> Column:
-    """The named members as a struct of variants; null unless the text is exactly one JSON object.
+
+def json_string(value: Column) -> Column:
+    """The text of a variant that is a JSON string, or null for any other kind of value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def json_integer(value: Column) -> Column:
+    """A variant that is a JSON integer as a bigint. Fractions, strings and booleans give null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def lenient_json_integer(value: Column) -> Column:
+    """Any JSON number truncated toward zero, or a string of digits, if it fits a bigint."""
+    kind = F.schema_of_variant(value)
+    fractional = F.when(kind.startswith("DECIMAL"), value.try_cast("bigint")).when(
+        kind == "DOUBLE", truncate(value.try_cast("double"))
+    )
+    return F.coalesce(parse_integer(value.try_cast("string")), fractional)
+
+
+class Member(NamedTuple):
+    """How to read a member of an object: its Spark type, and how to get that from a variant."""
+
+    spark_type: str
+    from_variant: Callable[[Column], Column]
+
+
+STRING = Member("string", json_string)
+INTEGER = Member("bigint", json_integer)
+LENIENT_INTEGER = Member("bigint", lenient_json_integer)
+
+
+def parse_object(text: Column, types: Mapping[str, str]) -> Column:
+    """A struct of the named members; null unless the text is one JSON object that has these types.
 
     Spark stops reading after the first value and so overlooks anything that follows it. Reading
     the text as the first of two list items makes the parser go through to its end.
     """
-    members = ", ".join(f"`{name}`: variant" for name in names)
+    members = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
     parsed = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
         f"items array<struct<{members}>>, broken string",
@@ -31,25 +68,29 @@ def json_members(text: Column, names: Sequence[str]) -> Column:
     return bind(parsed, only_item)
 
 
-def json_string(value: Column) -> Column:
-    """The text of a JSON string, or null for any other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def read_object(text: Column, members: Mapping[str, Member]) -> Column:
+    """A struct of ``members``, each null if it is of the wrong kind; null if the text is no object.
 
+    Most texts are settled by one quick typed parse. That parse fails on a member of another kind,
+    and turns any value into a string, so doubtful texts are read again as variants.
+    """
 
-def json_integer(value: Column) -> Column:
-    """A JSON integer as a bigint. Fractions, strings and booleans give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    def convert(variants: Column) -> Column:
+        values = (member.from_variant(variants[name]).alias(name) for name, member in members.items())
+        return F.when(variants.isNotNull(), F.struct(*values))
 
+    def settle(quick: Column) -> Column:
+        surely_strings = (
+            ~F.ascii(quick[name]).isin(*map(ord, OTHER_VALUE_STARTS))
+            for name, member in members.items()
+            if member is STRING
+        )
+        careful = bind(parse_object(text, dict.fromkeys(members, "variant")), convert)
+        return F.when(reduce(and_, surely_strings, quick.isNotNull()), quick).otherwise(careful)
 
-def lenient_json_integer(value: Column) -> Column:
-    """Any JSON number truncated toward zero, or a string of digits, if it fits a bigint."""
-    kind = F.schema_of_variant(value)
-    fractional = F.when(kind.startswith("DECIMAL"), value.try_cast("bigint")).when(
-        kind == "DOUBLE", truncate(value.try_cast("double"))
-    )
-    return F.coalesce(parse_integer(value.try_cast("string")), fractional)
+    return bind(parse_object(text, {name: m.spark_type for name, m in members.items()}), settle)
 
 
-def row_to_json(columns: Sequence[str]) -> Column:
-    """The columns as one JSON object, null fields included."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+def row_to_json(row: Column) -> Column:
+    """A struct as one JSON object, null fields included."""
+    return F.to_json(row, {"ignoreNullFields": "false"})

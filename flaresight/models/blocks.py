@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 2_048
+# Small enough that the matrices computed from a block stay in the processor's cache.
+BLOCK_ROWS = 512
 MIN_PARTITION_ROWS = 1_000
 MAX_PARTITION_ROWS = 1_000_000
 # The most partial sums that are added up in one place.
@@ -20,6 +21,11 @@ FAN_IN = 32
 _PARTIAL_SUM = "part bigint, matrix binary"
 
 
+def cut_into_blocks(matrix: np.ndarray) -> list[np.ndarray]:
+    """Consecutive slices of at most ``BLOCK_ROWS`` rows."""
+    return np.split(matrix, range(BLOCK_ROWS, len(matrix), BLOCK_ROWS))
+
+
 def _encode(matrix: np.ndarray) -> bytes:
     buffer = io.BytesIO()
     np.save(buffer, matrix, allow_pickle=False)
@@ -33,8 +39,7 @@ def _decode(encoded: bytes) -> np.ndarray:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matrix = np.column_stack([column.to_numpy() for column in batch.columns])
-        starts = range(0, len(matrix), BLOCK_ROWS)
-        yield pa.record_batch({"matrix": [_encode(matrix[s : s + BLOCK_ROWS]) for s in starts]})
+        yield pa.record_batch({"matrix": [_encode(block) for block in cut_into_blocks(matrix)]})
 
 
 def _add_in_order(partial_sums: pa.Table) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flaresight.functions.dates import date_literal
 from flaresight.plans.series import shifted
 from flaresight.schemas import MONTHS
 from flaresight.sources.scratch import materialize
@@ -47,7 +48,7 @@ def forecast_posts(series: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Dat
     if length < 2 * held_out_days:
         return days.select("calendar_date", "n_posts", F.lit(0.0).alias("predicted_posts")).limit(0)
 
-    is_held_out = F.col("calendar_date") > last - timedelta(days=held_out_days)
+    is_held_out = F.col("calendar_date") > date_literal(last - timedelta(days=held_out_days))
     regression = LinearRegression(featuresCol="inputs", regParam=RIDGE, solver="normal")
     model = regression.fit(days.where(~is_held_out).withColumn("label", F.log1p("n_posts")))
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_posts")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flaresight.functions.numbers import seeded_hash
-from flaresight.models.blocks import Blocks, as_lists, as_matrix, training_blocks
+from flaresight.models.blocks import Blocks, as_lists, as_matrix, cut_into_blocks, training_blocks
 from flaresight.models.calibration import fit_calibration, log_probabilities
 from flaresight.models.kernel import KernelMap, similarities, squared_distances
 from flaresight.models.optimize import lbfgs
@@ -49,11 +49,14 @@ class KernelClassifier:
         sigma, weights, offsets = self.margins
         spread_over_classes = np.equal.outer(seen, self.classes).astype(float)
 
+        def margins_of(points: np.ndarray) -> np.ndarray:
+            kernel = similarities(squared_distances(points, landmarks), sigma)
+            # Unlike a matrix product, einsum rounds a row alike wherever it stands in a batch.
+            return np.einsum("nm,km->nk", kernel, weights.T.copy()) + offsets
+
         @F.arrow_udf("prediction int, probabilities array<double>")
         def score(vectors: pa.Array) -> pa.Array:
-            kernel = similarities(squared_distances(as_matrix(vectors), landmarks), sigma)
-            # Unlike a matrix product, einsum rounds a row alike wherever it stands in a batch.
-            margins = np.einsum("nm,mk->nk", kernel, weights) + offsets
+            margins = np.vstack([margins_of(block) for block in cut_into_blocks(as_matrix(vectors))])
             chances = np.exp(log_probabilities(margins, calibration)) @ spread_over_classes
             fields = [pa.array(seen[margins.argmax(axis=1)], pa.int32()), as_lists(chances)]
             return pa.StructArray.from_arrays(fields, ["prediction", "probabilities"])

@@ -1,130 +1,156 @@
-"""The top of a decision tree, grown by Spark until every cell's rows fit in a task.
+"""The top of a decision tree, which cuts the training rows into cells that each fit in a task.
 
-Each level is a histogram of classes over value bins, aggregated on the map side, from which windows
-pick the cut with the least Gini impurity (as in Panda et al., 2009). A cell is named by the path of
-0s and 1s that leads to it. The splits stay in tables, since their number grows with the data.
+It grows in tiers. Spark counts the rows of every cell; for each crowded one, a task picks up to a few
+hundred Gini cuts from a bounded sample, much as a range partitioner picks its bounds; and all rows
+are then routed through those cuts by a join. Three tiers suffice for billions of rows. The cuts
+stay in tables, since their number grows with the data.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flaresight.functions.numbers import uniform
+from flaresight.models.trees import between
 from flaresight.operators.features import assemble_features
 from flaresight.operators.joins import sized_join
 from flaresight.sources.scratch import materialize
+from flaresight.sources.tables import as_arrow_schema
 
-BINS = 128
 # Cuts that leave this share on their smaller side come first, which keeps the trunk shallow.
 MIN_BALANCE = 0.25
-# Routed rows are written out again after this many joins.
-LEVELS_PER_TABLE = 4
+# New cells aim at this share of the size limit, so that sampling error seldom costs another tier.
+FILL = 0.9
+# A tier does not cut parts that hold less than this share of a cell's sample.
+FINEST_SHARE = 1 / 128
+
+# A row goes to ``child`` if its feature is at most ``threshold``, and else to the node after that.
+# A leaf is its own child and has an infinite threshold.
+CUT_SCHEMA = """
+    _cell string, _depth int, _nodes array<struct<feature: int, threshold: double, child: int>>
+"""
+
+
+class Target(NamedTuple):
+    """What to learn: the ``label``, one of the ascending ``classes``, from the ``features``."""
+
+    features: Sequence[str]
+    label: str
+    classes: Sequence[int]
+
+    def points(self, rows: pa.Table) -> np.ndarray:
+        """The features of rows, as a matrix."""
+        return np.column_stack([rows[name].to_numpy().astype(float) for name in self.features])
+
+    def labels(self, rows: pa.Table) -> np.ndarray:
+        """The labels of rows, as places in ``classes``."""
+        return np.searchsorted(self.classes, rows[self.label].to_numpy())
+
+
+class Tier(NamedTuple):
+    """The ``cuts`` of some cells, the number of nodes in them, and the cells that they add."""
+
+    cuts: DataFrame
+    n_nodes: int
+    new_cells: int
 
-SPLIT_SCHEMA = "_cell string, _feature int, _threshold double"
+    @classmethod
+    def of(cls, cuts: DataFrame) -> "Tier":
+        """Measure a table of cuts."""
+        n_trees, n_nodes = cuts.agg(F.count("*"), F.sum(F.size("_nodes"))).fillna(0).first()
+        return cls(cuts, n_nodes, (n_nodes - n_trees) // 2)
+
+    def descend(self, routed: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Append to the ``_cell`` of each row the leaf that it reaches, if that cell is cut."""
+
+        def step(node_no: Column, _: Column) -> Column:
+            node = F.get("_nodes", node_no)
+            value = F.get(assemble_features(features), node["feature"])
+            return node["child"] + (value > node["threshold"]).cast("int")
+
+        leaf = F.aggregate(F.array_repeat(F.lit(0), F.col("_depth")), F.lit(0), step)
+        return (
+            sized_join(routed, self.cuts, self.n_nodes, ["_cell"], "left")
+            .withColumn("_cell", F.concat_ws("/", "_cell", leaf))
+            .select(*routed.columns)
+        )
 
 
 @dataclass(frozen=True)
 class Trunk:
-    """For each level from the root, its table of splits and their number."""
+    """The tiers of cuts from the root down; none if all rows fit in one cell."""
 
-    features: Sequence[str]
-    levels: Sequence[tuple[DataFrame, int]]
+    target: Target
+    tiers: Sequence[Tier] = ()
 
     @property
     def n_cells(self) -> int:
-        return 1 + sum(count for _, count in self.levels)
+        return 1 + sum(tier.new_cells for tier in self.tiers)
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add the ``_cell`` that each row falls in."""
-        routed = rows.withColumn("_cell", F.lit(""))
-        for depth, level in enumerate(self.levels, start=1):
-            routed = _descend(routed, self.features, level, depth)
+        routed = rows.withColumn("_cell", F.lit("root"))
+        for tier in self.tiers:
+            routed = materialize(tier.descend(routed, self.target.features))
         return routed
 
 
-def grow_trunk(
-    rows: DataFrame, features: Sequence[str], label: str, classes: Sequence[int], cell_rows: int
-) -> tuple[Trunk, DataFrame]:
-    """Split until no cell has over ``cell_rows`` rows. Also returns ``rows`` with their ``_cell``."""
-    routed, levels = Trunk(features, []).route(rows), []
-    if rows.count() <= cell_rows:
-        return Trunk(features, levels), routed
+def grow_trunk(rows: DataFrame, target: Target, cell_rows: int) -> tuple[Trunk, DataFrame]:
+    """Cut until no cell has over ``cell_rows`` rows. Also returns ``rows`` with their ``_cell``."""
+    arrow_schema = as_arrow_schema(CUT_SCHEMA)
+
+    def choose_cuts(sample: pa.Table) -> pa.Table:
+        share = max(FILL * cell_rows / sample["_size"][0].as_py(), FINEST_SHARE)
+        tree = _balanced_tree(target.points(sample), target.labels(sample), share * sample.num_rows)
+        return pa.Table.from_pylist([{"_cell": sample["_cell"][0].as_py(), **tree}], arrow_schema)
+
+    routed, tiers = Trunk(target).route(rows), []
     while True:
-        crowded = materialize(_crowded_cells(routed, features, cell_rows))
-        if not (count := crowded.count()):
-            return Trunk(features, levels), routed
-        in_crowded = sized_join(routed, crowded, count, ["_cell"])
-        levels.append((materialize(_best_cuts(in_crowded, features, label, classes)), count))
-        routed = _descend(routed, features, levels[-1], len(levels))
-
-
-def _descend(
-    routed: DataFrame, features: Sequence[str], level: tuple[DataFrame, int], depth: int
-) -> DataFrame:
-    goes_right = F.get(assemble_features(features), "_feature") > F.col("_threshold")
-    deeper = (
-        sized_join(routed, *level, ["_cell"], "left")
-        .withColumn("_cell", F.concat_ws("", "_cell", goes_right.cast("int").cast("string")))
-        .select(*routed.columns)
-    )
-    return deeper if depth % LEVELS_PER_TABLE else materialize(deeper)
-
-
-def _on_bin_scale(value: Column) -> Column:
-    """Bins are even on a logarithmic scale, as the measures have heavy tails."""
-    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
-
-
-def _crowded_cells(routed: DataFrame, features: Sequence[str], cell_rows: int) -> DataFrame:
-    """The cells that are too large and can be cut, with the range of each feature in them."""
-    return (
-        routed.groupBy("_cell")
-        .agg(
-            F.count("*").alias("_size"),
-            F.array(*(_on_bin_scale(F.min(name)) for name in features)).alias("_lows"),
-            F.array(*(_on_bin_scale(F.max(name)) for name in features)).alias("_highs"),
-        )
-        .where((F.col("_size") > cell_rows) & (F.col("_lows") != F.col("_highs")))
-    )
-
-
-def _best_cuts(
-    rows: DataFrame, features: Sequence[str], label: str, classes: Sequence[int]
-) -> DataFrame:
-    low, high = F.get("_lows", "_feature"), F.get("_highs", "_feature")
-    bin_no = F.floor(BINS * F.try_divide(_on_bin_scale(F.col("_value")) - low, high - low))
-    names = [f"class_{place}" for place in range(len(classes))]
-    histogram = (
-        rows.select("*", F.posexplode(assemble_features(features)).alias("_feature", "_value"))
-        .groupBy("_cell", "_feature", bin_no)
-        .agg(
-            F.min("_value").alias("least"),
-            F.max("_value").alias("greatest"),
-            *(F.count_if(F.col(label) == value).alias(n) for value, n in zip(classes, names)),
-        )
-    )
-    all_bins = Window.partitionBy("_cell", "_feature")
-    bins_so_far = all_bins.orderBy("least")
-    cuts = histogram.select(
-        "_cell",
-        "_feature",
-        F.col("greatest").alias("below"),
-        F.lead("least").over(bins_so_far).alias("above"),
-        F.array(*(F.sum(n).over(bins_so_far).cast("double") for n in names)).alias("left"),
-        F.array(*(F.sum(n).over(all_bins).cast("double") for n in names)).alias("whole"),
-    ).withColumn("right", F.zip_with("whole", "left", lambda whole, left: whole - left))
-
-    def total(counts: str, power: int = 1) -> Column:
-        return F.aggregate(counts, F.lit(0.0), lambda so_far, count: so_far + count**power)
-
-    balance = F.least(total("left"), total("right")) / total("whole")
-    middle = (F.col("below") + F.col("above")) / 2
-    ranked = F.struct(
-        F.least(balance, F.lit(MIN_BALANCE)),
-        total("left", 2) / total("left") + total("right", 2) / total("right"),
-        "_feature",
-        F.when(middle < F.col("above"), middle).otherwise(F.col("below")).alias("_threshold"),
-    )
-    best = cuts.where(F.isnotnull("above")).groupBy("_cell").agg(F.max(ranked).alias("best"))
-    return best.select("_cell", "best._feature", "best._threshold")
+        sizes = routed.groupBy("_cell").agg(F.count("*").alias("_size"))
+        crowded = sizes.where(F.col("_size") > cell_rows)
+        if not (n_crowded := crowded.count()):
+            break
+        is_drawn = uniform(rows.columns, len(tiers), "trunk") * F.col("_size") < cell_rows
+        samples = sized_join(routed, crowded, n_crowded, ["_cell"]).where(is_drawn)
+        tier = Tier.of(materialize(samples.groupBy("_cell").applyInArrow(choose_cuts, CUT_SCHEMA)))
+        if not tier.new_cells:
+            break
+        tiers.append(tier)
+        routed = materialize(tier.descend(routed, target.features))
+    return Trunk(target, tiers), routed
+
+
+def _balanced_tree(points: np.ndarray, labels: np.ndarray, leaf_rows: float) -> dict:
+    """The ``_nodes`` and ``_depth`` of a tree whose leaves hold at most ``leaf_rows`` points."""
+    nodes, parts = [], [(np.arange(len(points)), 0)]
+    while len(nodes) < len(parts):
+        rows, depth = parts[len(nodes)]
+        if len(rows) > max(leaf_rows, 1) and (cut := _best_cut(points[rows], labels[rows])):
+            nodes.append((*cut, len(parts)))
+            goes_left = points[rows, cut[0]] <= cut[1]
+            parts += [(rows[goes_left], depth + 1), (rows[~goes_left], depth + 1)]
+        else:
+            nodes.append((0, math.inf, len(nodes)))
+    return {"_nodes": nodes, "_depth": parts[-1][1]}
+
+
+def _best_cut(points: np.ndarray, labels: np.ndarray) -> tuple[int, float] | None:
+    """The feature and threshold with the least Gini impurity among the best balanced cuts."""
+    ranked, n_left = [], np.arange(1, len(points))
+    n_right = len(points) - n_left
+    balance = np.minimum(np.minimum(n_left, n_right) / len(points), MIN_BALANCE)
+    for feature, order in enumerate(np.argsort(points.T, axis=1)):
+        values, counts = points[order, feature], np.eye(labels.max() + 1)[labels[order]].cumsum(axis=0)
+        left, right = counts[:-1], counts[-1] - counts[:-1]
+        purity = np.square(left).sum(axis=1) / n_left + np.square(right).sum(axis=1) / n_right
+        cut = np.lexsort([purity, balance, values[:-1] < values[1:]])[-1]
+        if values[cut] < values[cut + 1]:
+            threshold = float(between(values[cut], values[cut + 1]))
+            ranked.append((balance[cut], purity[cut], feature, threshold))
+    return max(ranked)[2:] if ranked else None

@@ -18,10 +18,11 @@ COPIES_PER_CHUNK = 10_000
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would fill over half a task's share: under two per task."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    half_share = counts.agg(F.sum("count") / (2 * shuffle_partitions(rows))).scalar()
-    hot = counts.where(F.col("count") > F.greatest(half_share, F.lit(MIN_HOT_ROWS)))
-    return [row.key for row in hot.collect()]
+    shares = 2 * shuffle_partitions(rows)
+    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(shares + 1).collect())
+    least = max(largest.pop(None, 0) / shares, MIN_HOT_ROWS)
+    return [key for key, count in largest.items() if count > least]
 
 
 def salted_join(

@@ -68,7 +68,7 @@ def area_under_roc(
     It is found from running counts, and no pair is ever formed.
     """
     pairs_won = F.sum(F.col("n_weak") * (F.col("n_true") - F.col("n_strong") / 2))
-    n_strong, n_weak = F.sum("n_strong"), F.sum("n_weak")
+    n_strong, n_weak = F.max("n_true"), F.max("n_false")
     return (
         _roc_points(rows, by, cuts)
         .groupBy(*by)
@@ -80,19 +80,19 @@ def area_under_roc(
     )
 
 
-def approx_area_under_roc(rows: DataFrame, by: Sequence[str], error: float = 0.004) -> DataFrame:
+def approx_area_under_roc(rows: DataFrame, by: Sequence[str], error: float = 0.0045) -> DataFrame:
     """Like :func:`area_under_roc`, within ``error`` for any scores, without sorting the rows.
 
-    Each label's scores are summarised by evenly spaced quantiles of a mergeable sketch. Spacing and
-    sketch each misplace at most a quarter of ``error`` of a label's rows, and the area between the
-    two summaries is computed exactly.
+    Each label's scores are summarised by evenly spaced quantiles of a mergeable sketch. The spacing
+    takes up nine tenths of ``error`` and the sketch the rest; the area between the two summaries
+    is computed exactly.
     """
-    points = math.ceil(2 / error)
+    points = math.ceil(1 / (0.9 * error))
     shares = F.lit((np.arange(points) + 0.5) / points)
 
     def quantiles(label: int) -> Column:
         scores = F.when(F.col("label") == label, F.col("score"))
-        return F.percentile_approx(scores, shares, math.ceil(4 / error))
+        return F.percentile_approx(scores, shares, math.ceil(2 / (0.1 * error)))
 
     def pairs_won(winner: str, loser: str) -> Column:
         """Pairs with a strictly higher ``winner`` score, from the winners' places when merged."""

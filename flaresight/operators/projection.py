@@ -17,13 +17,15 @@ def select_features(rows: DataFrame, features: Sequence[str], *kept: str) -> Dat
     return rows.select(*(F.col(name).cast("double") for name in features), *kept)
 
 
-def evaluate_once(rows: DataFrame) -> DataFrame:
-    """Keep later filters from copying the expressions behind the columns of ``rows``.
+def evaluate_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep later filters from copying the costly expressions behind ``columns``.
 
     Spark pushes a filter below a projection by inlining it, which repeats a parse once for every
-    mention. Filters on the output of a generator stay where they are written.
+    mention. Filters on the output of a generator stay where they are written. The other columns
+    are still pruned and filtered at the scan.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    others = (name for name in rows.columns if name not in columns)
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from flaresight.functions.dates import day_and_month, serial_to_date
 from flaresight.functions.numbers import fits_bigint, truncate
 from flaresight.functions.rules import Rule, label_by_rules
-from flaresight.operators.projection import evaluate_once
 from flaresight.operators.validation import drop_null_rows
 from flaresight.schemas import FLARE_FEATURES, MEASURES
 
@@ -104,5 +103,5 @@ def check_catalogue(catalogue: DataFrame, fields: Sequence[str] = CHECKED_FIELDS
 def bad_cells(catalogue: DataFrame) -> DataFrame:
     """One row per failing cell: ``row_id``, ``field`` and ``problem``."""
     problems = catalogue.select("row_id", *(_problem(name).alias(name) for name in CHECKED_FIELDS))
-    cells = evaluate_once(problems).unpivot("row_id", list(CHECKED_FIELDS), "field", "problem")
+    cells = problems.unpivot("row_id", list(CHECKED_FIELDS), "field", "problem")
     return drop_null_rows(cells, ["problem"])

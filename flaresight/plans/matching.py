@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flaresight.functions.dates import LAST_DATE, longest_month
+from flaresight.functions.dates import LAST_DATE, date_literal, longest_month
 from flaresight.operators.joins import repeat_rows, sized_join
 from flaresight.operators.projection import project_fields, stack
 from flaresight.operators.splitting import distinct_rows
@@ -202,7 +202,7 @@ def latest_flare_before(flares: DataFrame, posts: DataFrame) -> DataFrame:
     next_date = F.coalesce(
         F.lead(flare_date).over(Window.partitionBy(F.year(flare_date)).orderBy(flare_date)),
         F.array_min(F.filter("year_starts", lambda start: start > flare_date)),
-        F.lit(LAST_DATE.isoformat()).cast("date"),
+        date_literal(LAST_DATE),
     )
 
     def month_no(day: Column) -> Column:

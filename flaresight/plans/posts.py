@@ -7,14 +7,16 @@ from flaresight.functions.dates import real_date
 from flaresight.functions.headings import (
     date_tokens,
     day_from_token,
+    last_tokens,
     month_number,
     number_from_token,
-    tokenize,
 )
-from flaresight.functions.json_values import json_integer, json_members, json_string
+from flaresight.functions.json_values import INTEGER, STRING, read_object
 from flaresight.operators.projection import evaluate_once
 from flaresight.operators.validation import accepted, drop_null_rows, first_missing
 
+DATED_POST_FIELDS = ("urllink", "isvideo", "month", "day", "year", "post_date")
+
 # 2 ** 14 registers give a standard error of 0.8%, and small groups are counted exactly.
 SKETCH_BITS = 14
 
@@ -33,7 +35,7 @@ def parse_heading_dates(posts: DataFrame) -> DataFrame:
     }
     checks = {"metadata": F.col("metadata"), "too_short": month} | {p: F.col(p) for p in parts}
     return (
-        posts.withColumn("_tokens", tokenize(F.col("metadata")))
+        posts.withColumn("_tokens", last_tokens(F.col("metadata")))
         .withColumns(parts)
         .withColumn("post_date", real_date(F.col("year"), F.col("month"), F.col("day")))
         .withColumn("reason", first_missing(checks))
@@ -43,25 +45,21 @@ def parse_heading_dates(posts: DataFrame) -> DataFrame:
 
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """Every scraped line as a dated post or, with the ``line`` kept, the ``reason`` it is none."""
-    post = F.col("_post")
+    members = {"urllink": STRING, "isvideo": INTEGER, "metadata": STRING}
+    isvideo = F.col("isvideo")
     fields = (
-        lines.withColumn("_post", json_members(F.col("line"), ["urllink", "isvideo", "metadata"]))
-        .withColumns(
-            {
-                "urllink": json_string(post["urllink"]),
-                "isvideo": json_integer(post["isvideo"]),
-                "metadata": json_string(post["metadata"]),
-            }
-        )
-        .withColumn("isvideo", F.when(F.col("isvideo").isin(0, 1), F.col("isvideo").cast("int")))
+        lines.withColumn("_post", read_object(F.col("line"), members))
+        .select("*", "_post.*")
+        .withColumn("isvideo", F.when(isvideo.isin(0, 1), isvideo.cast("int")))
     )
-    bad_field = first_missing({"not_json": post} | {n: F.col(n) for n in ("urllink", "isvideo")})
-    return evaluate_once(
+    checks = {"not_json": F.col("_post"), "urllink": F.col("urllink"), "isvideo": isvideo}
+    parsed = (
         parse_heading_dates(fields)
-        .withColumn("reason", F.coalesce(bad_field, "reason"))
+        .withColumn("reason", F.coalesce(first_missing(checks), "reason"))
         .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
         .drop("_post", "metadata")
     )
+    return evaluate_once(parsed, [*DATED_POST_FIELDS, "line", "reason"])
 
 
 def valid_posts(lines: DataFrame) -> DataFrame:

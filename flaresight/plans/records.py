@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flaresight.functions.json_values import json_members, lenient_json_integer
+from flaresight.functions.json_values import LENIENT_INTEGER, read_object
 from flaresight.operators.features import Scaler, square_features
 from flaresight.operators.projection import evaluate_once
 from flaresight.operators.splitting import SEED, distinct_rows, split_train_test
@@ -17,16 +17,17 @@ TEST_SHARE = 0.2
 
 def parse_match_lines(lines: DataFrame) -> DataFrame:
     """Every line as a typed match or, with the ``line`` kept, the ``reason`` it is none."""
-    match, month = F.col("_match"), F.col("imonth")
-    reason = first_missing({"not_json": match} | {name: F.col(name) for name in RECORD})
-    return evaluate_once(
-        lines.withColumn("_match", json_members(F.col("line"), MATCH_FIELDS))
-        .withColumns({name: lenient_json_integer(match[name]) for name in MATCH_FIELDS})
+    members, month = dict.fromkeys(MATCH_FIELDS, LENIENT_INTEGER), F.col("imonth")
+    checks = {"not_json": F.col("_match")} | {name: F.col(name) for name in RECORD}
+    parsed = (
+        lines.withColumn("_match", read_object(F.col("line"), members))
+        .select("*", "_match.*")
         .withColumn("imonth", F.when(month.between(1, 12), month.cast("int")))
-        .withColumn("reason", reason)
+        .withColumn("reason", first_missing(checks))
         .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
         .drop("_match")
     )
+    return evaluate_once(parsed, [*MATCH_FIELDS, "line", "reason"])
 
 
 def valid_matches(lines: DataFrame) -> DataFrame:

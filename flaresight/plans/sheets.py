@@ -50,7 +50,7 @@ def parse_flare_sheets(workbooks: DataFrame) -> DataFrame:
             "reason": F.coalesce("reason", bad_cell),
         }
     )
-    return evaluate_once(with_label(checked))
+    return with_label(evaluate_once(checked, [*FLARE_LAYOUT, "flare_date", "reason"]))
 
 
 def parse_review_sheets(workbooks: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def test_the_first_rule_that_holds_decides_the_label(spark):
 
 def test_json_text_must_be_exactly_one_object(spark):
     def member(text):
-        return json_values.json_integer(json_values.json_members(text, ["a"])["a"])
+        return json_values.read_object(text, {"a": json_values.INTEGER})["a"]
 
     good = {' {"b": [1], "a": 1} ': 1, '{"a": 1, "a": 2}': 2}
     bad = ['{"a": 1} x', '{"a": 1},{"a": 1}', '{"a": 1}]}', '[{"a": 1}]', "{'a': 1}", '{"a": 01}']
@@ -111,6 +111,15 @@ def test_json_text_must_be_exactly_one_object(spark):
     check(spark, member, "string", good | dict.fromkeys(bad))
 
 
+def test_only_json_strings_are_read_as_strings(spark):
+    def member(text):
+        return json_values.read_object(text, {"a": json_values.STRING})["a"]
+
+    others = ["7", "-7.5", "true", "false", "null", "[1]", "{}"]
+    quoted = {f'{{"a": "{text}"}}': text for text in [*others, "", "plain"]}
+    check(spark, member, "string", quoted | {f'{{"a": {text}}}': None for text in others})
+
+
 def test_lenient_json_integers(spark):
     def convert(text):
         return json_values.lenient_json_integer(F.parse_json(text))
