@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+import flaresight
 from flaresight.jobs import (
     all_steps,
     flare_models,
@@ -85,13 +86,14 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, type=parameter.annotation, required=True)
         else:
-            shown = "default: %(default)s" if parameter.default else None
-            parser.add_argument(flag, type=parameter.annotation, default=parameter.default, help=shown)
+            default = parameter.default
+            shown = "default: %(default)s" if default else None
+            parser.add_argument(flag, type=parameter.annotation, default=default, help=shown)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
-    parser = argparse.ArgumentParser(prog="flaresight", description=sys.modules[__package__].__doc__)
+    parser = argparse.ArgumentParser(prog="flaresight", description=flaresight.__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for job in COMMANDS:
         text = inspect.getdoc(job).replace("``", "")

@@ -54,6 +54,11 @@ def longest_month(month: Column) -> Column:
     return F.try_element_at(F.lit(list(LONGEST_MONTHS)), month)
 
 
+def utc_year_start(year: int) -> Column:
+    """The first instant of a year in UTC."""
+    return F.lit(f"{year:04d}-01-01T00:00:00Z").cast("timestamp")
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

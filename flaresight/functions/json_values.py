@@ -76,7 +76,7 @@ def read_object(text: Column, members: Mapping[str, Member]) -> Column:
     """
 
     def convert(variants: Column) -> Column:
-        values = (member.from_variant(variants[name]).alias(name) for name, member in members.items())
+        values = (how.from_variant(variants[name]).alias(name) for name, how in members.items())
         return F.when(variants.isNotNull(), F.struct(*values))
 
     def settle(quick: Column) -> Column:
@@ -89,8 +89,3 @@ def read_object(text: Column, members: Mapping[str, Member]) -> Column:
         return F.when(reduce(and_, surely_strings, quick.isNotNull()), quick).otherwise(careful)
 
     return bind(parse_object(text, {name: m.spark_type for name, m in members.items()}), settle)
-
-
-def row_to_json(row: Column) -> Column:
-    """A struct as one JSON object, null fields included."""
-    return F.to_json(row, {"ignoreNullFields": "false"})

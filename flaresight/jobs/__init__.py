@@ -1,5 +1,5 @@
 """Batch jobs from input paths to an output folder.
 
-A job sets bad input aside under ``<output>/quarantine`` or, if ``strict``, fails on it. Unless it is
-made to be resumed, it refuses an output folder that exists.
+A job sets bad input aside under ``<output>/quarantine`` or, if ``strict``, fails on it. Unless it
+is made to be resumed, it refuses an output folder that exists.
 """

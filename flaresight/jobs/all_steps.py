@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaresight.jobs.flares import screened_catalogue
-from flaresight.jobs.inputs import load_post_lines
 from flaresight.jobs.matching import MATCHED_POST_FIELDS
 from flaresight.jobs.month_models import count_bagged_predictions
 from flaresight.jobs.posts import extract_posts, screened_posts
@@ -17,7 +16,7 @@ from flaresight.plans.flares import filter_strong, labelled_flares, with_calenda
 from flaresight.plans.records import TEST_SHARE
 from flaresight.schemas import MONTH_FEATURES, MONTHS, RECORD
 from flaresight.sources.folders import publish
-from flaresight.sources.tables import local_table, write_table
+from flaresight.sources.tables import local_table, spread, write_table
 
 SAMPLING_RATE = 0.8
 STEPS = ("1_labels", "2_posts", "3_matches", "4_months")
@@ -48,7 +47,7 @@ def _match(spark: SparkSession, labels: str, posts: str, output: str, strict: bo
     strong = filter_strong(spark.read.parquet(f"{labels}/labelled_flares"))
     undated = strong.withColumn("reason", first_missing({"no_date": F.col("flare_date")}))
     quarantine(rejected(undated), f"{output}/quarantine/flares", strict)
-    lines = load_post_lines(spark, f"{posts}/posts")
+    lines = spread(spark.read.text(f"{posts}/posts")).toDF("line")
     dated_posts = screened_posts(lines, output, strict, *MATCHED_POST_FIELDS)
 
     flares = with_calendar_day(strong)

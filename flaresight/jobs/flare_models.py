@@ -14,17 +14,11 @@ from flaresight.models.logistic import (
     fit_logistic,
     fit_logistic_pipeline,
 )
+from flaresight.models.tuning import GRID_VALUE
 from flaresight.operators.metrics import accuracy, rmse
 from flaresight.operators.ordering import preview
 from flaresight.operators.splitting import SEED, side, split_train_test, union_splits
-from flaresight.plans.flare_models import (
-    GRID_VALUE,
-    MAX_ITER,
-    REG_PARAMS,
-    ROW_KEY,
-    TEST_SHARE,
-    learn_verdicts,
-)
+from flaresight.plans.flare_models import MAX_ITER, REG_PARAMS, ROW_KEY, TEST_SHARE, learn_verdicts
 from flaresight.plans.flares import labelled_flares
 from flaresight.schemas import FLARE_FEATURES, REVIEW_FIELDS
 from flaresight.sources.folders import require_new
@@ -100,7 +94,7 @@ def export_flare_model(
 
 
 def train_on_reviews(spark: SparkSession, reviews: str, model: str) -> None:
-    """Learn the reviewers' verdicts from the label sheet and save the model."""
+    """Learn the verdicts of the hand-kept label sheet and save the model."""
     require_new(spark, model)
     learn_verdicts(load_reviews(spark, reviews)).save(spark, model)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flaresight.functions.dates import utc_date
+from flaresight.functions.dates import utc_date, utc_year_start
 from flaresight.jobs.inputs import load_catalogue, load_post_lines
 from flaresight.jobs.result import JobResult
 from flaresight.operators.projection import stack
@@ -69,16 +69,20 @@ class MatchLedger:
         return read_folders(self.spark, [f"{self.path}/{year}" for year in years], self.SCHEMA)
 
 
-def update_match_ledger(spark: SparkSession, catalogue: str, posts: str, ledger: str) -> JobResult:
-    """Apply, in order, the yearly loads of flares and posts that follow the ledger's last one."""
+def update_match_ledger(
+    spark: SparkSession, catalogue: str, posts: str, ledger: str, last_year: int = 0
+) -> JobResult:
+    """Apply, in order, the yearly loads of flares and posts that follow the ledger's last one.
+
+    A load is applied only once, so name the ``last_year`` that is complete if a later one is not.
+    """
     book = MatchLedger(spark, ledger)
     applied = book.loads()
 
     def pending(rows: DataFrame, arrival: str) -> DataFrame:
         if applied:
-            start = F.lit(f"{applied[-1] + 1:04d}-01-01T00:00:00Z").cast("timestamp")
-            rows = rows.where(F.col(arrival) >= start)
-        return rows
+            rows = rows.where(F.col(arrival) >= utc_year_start(applied[-1] + 1))
+        return rows.where(F.col(arrival) < utc_year_start(last_year + 1)) if last_year else rows
 
     def with_load(rows: DataFrame, arrival: str) -> DataFrame:
         return rows.withColumn("load_year", F.year(utc_date(F.col(arrival))))

@@ -18,10 +18,8 @@ from flaresight.sources.scratch import materialize
 
 def by_arrival(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """Cut a backlog into up to ``count`` deliveries of consecutive times and about equal size."""
-    micros = rows.select(F.unix_micros(time).alias("micros"))
-    is_later = [
-        F.col(time) > F.timestamp_micros(F.lit(int(cut))) for cut in cut_points(micros, "micros", count)
-    ]
+    cuts = cut_points(rows.select(F.unix_micros(time).alias("micros")), "micros", count)
+    is_later = [F.col(time) > F.timestamp_micros(F.lit(int(cut))) for cut in cuts]
     return [rows.where(a & ~b) for a, b in pairwise([F.lit(True), *is_later, F.lit(False)])]
 
 
@@ -70,16 +68,18 @@ class LinkList:
 
     def add_links(self, name: str, links: DataFrame) -> bool:
         """Merge collected links as the delivery ``name``."""
-        counts = {"n_links": F.lit(1), "n_sheet_links": F.lit(0), "first_seen": F.col("collected_at")}
-        return self.table.apply(name, drop_null_rows(links, ["url"]).withColumns(counts))
+        seen = drop_null_rows(links, ["url"]).withColumnRenamed("collected_at", "first_seen")
+        counts = {"n_links": F.lit(1), "n_sheet_links": F.lit(0)}
+        return self.table.apply(name, seen.withColumns(counts))
 
     def add_workbooks(self, name: str, workbooks: DataFrame) -> bool:
         """Merge link workbooks as the delivery ``name``, except those that are already in."""
         known = self.table.receipts(self.RECEIPT_SCHEMA).select("workbook_id")
         sheets = materialize(parse_link_sheets(workbooks).join(known, "workbook_id", "left_anti"))
-        counts = {"n_links": F.lit(0), "n_sheet_links": F.lit(1), "first_seen": F.col("received_at")}
+        seen = accepted(sheets).withColumnRenamed("received_at", "first_seen")
+        counts = {"n_links": F.lit(0), "n_sheet_links": F.lit(1)}
         receipt = sheets.select("workbook_id", "file_name", "reason").distinct()
-        return self.table.apply(name, accepted(sheets).withColumns(counts), receipt)
+        return self.table.apply(name, seen.withColumns(counts), receipt)
 
     def read(self) -> DataFrame:
         """The current list."""

@@ -9,12 +9,12 @@ from flaresight.jobs.inputs import load_match_lines
 from flaresight.jobs.result import JobResult
 from flaresight.models.bagging import sampling_rate_sweep
 from flaresight.models.svm import grid_search
+from flaresight.models.tuning import GRID_VALUE
 from flaresight.operators.metrics import accuracy
 from flaresight.operators.projection import stack
 from flaresight.operators.splitting import SEED, side
 from flaresight.operators.validation import accepted, drop_null_rows, quarantine, rejected
 from flaresight.plans import records
-from flaresight.plans.flare_models import GRID_VALUE
 from flaresight.plans.month_models import (
     FOREST_SIZES,
     MONTH_TARGET,
@@ -99,7 +99,7 @@ def month_svm(
     standardize: bool = False,
     seed: int = SEED,
 ) -> JobResult:
-    """Predict the month with a tuned kernel classifier, and give the test records' probabilities."""
+    """Predict the month of the test records, with probabilities, by a tuned kernel classifier."""
     valid = _screened_matches(spark, matches, output, strict)
     split = _split(valid, SVM_TEST_SHARE, dedup_first, seed)
     train = side(split, "train")

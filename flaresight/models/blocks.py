@@ -82,8 +82,8 @@ def training_blocks(
 ) -> Iterator[Blocks]:
     """Cache the non-null numeric ``columns`` of ``rows`` as matrices for the length of a fit.
 
-    Rows are placed and ordered by their unique ``keys``. Sums then round alike whatever the layout
-    of the input, and a partition that is lost with its executor is rebuilt exactly as it was.
+    Rows are placed and ordered by their unique ``keys``. Sums then come out the same whatever the
+    input's layout, and a partition that is lost with its executor is rebuilt exactly as it was.
     """
     n_rows = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -37,8 +37,8 @@ def fit_calibration(
     def evaluate(points: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, ...]:
         def measure(block: np.ndarray) -> np.ndarray:
             margins, truth = held_out(block)
-            inputs, logs = _with_intercept(margins), log_probabilities(margins, points.reshape(shape))
-            chances = np.exp(logs)
+            logs = log_probabilities(margins, points.reshape(shape))
+            inputs, chances = _with_intercept(margins), np.exp(logs)
             weighted = (chances[:, :, None] * inputs[:, None, :]).reshape(len(block), -1)
             hessian = same_class * np.tile(weighted.T @ inputs, n_classes) - weighted.T @ weighted
             gradient = (chances - truth).T @ inputs

@@ -19,7 +19,7 @@ RIDGE = 0.01
 
 
 def forecast_inputs(series: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per date: ``n_posts``, and ``inputs`` made of its month and the earlier days' flare counts."""
+    """Per date: ``n_posts``, and as ``inputs`` its month and the earlier days' flare counts."""
     lagged = {
         f"{count}_{lag}": F.log1p(F.sum(F.when(F.col("shift") == lag, F.col(count)).otherwise(0)))
         for count, lag in product(("n_flares", "n_strong"), range(1, lookback + 1))

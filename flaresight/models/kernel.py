@@ -57,7 +57,8 @@ class KernelMap(NamedTuple):
     @classmethod
     def nystroem(cls, landmarks: np.ndarray, sigma: float) -> "KernelMap":
         """The Nyström features (Williams and Seeger, 2001), and a constant 1 for an intercept."""
-        strengths, axes = np.linalg.eigh(similarities(squared_distances(landmarks, landmarks), sigma))
+        among_landmarks = similarities(squared_distances(landmarks, landmarks), sigma)
+        strengths, axes = np.linalg.eigh(among_landmarks)
         kept = strengths > RANK_CUTOFF * strengths[-1]
         weights = np.pad(axes[:, kept] / np.sqrt(strengths[kept]), ((0, 0), (0, 1)))
         return cls(sigma, weights, np.eye(weights.shape[1])[-1])

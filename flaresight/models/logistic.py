@@ -88,7 +88,7 @@ class LogisticModel:
 
 
 def _log_odds(terms: Column, features: Sequence[str], first: Column | int = 0) -> Column:
-    """The linear predictor whose intercept and coefficients stand in ``terms`` from ``first`` on."""
+    """The log-odds by the intercept and coefficients that stand in ``terms`` from ``first`` on."""
     products = (terms[first + place] * F.col(name) for place, name in enumerate(features, start=1))
     return sum(products, terms[first])
 

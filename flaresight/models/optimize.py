@@ -23,7 +23,8 @@ def _solve(hessians: np.ndarray, gradients: np.ndarray) -> np.ndarray:
     """Newton directions. Scaling to a unit diagonal first makes the features' units irrelevant."""
     diagonal = np.einsum("pii->pi", hessians)
     scale = np.where(diagonal > 0, diagonal, 1.0) ** -0.5
-    inverse = np.linalg.pinv(hessians * scale[:, :, None] * scale[:, None, :], 1e-13, hermitian=True)
+    balanced = hessians * scale[:, :, None] * scale[:, None, :]
+    inverse = np.linalg.pinv(balanced, rcond=1e-13, hermitian=True)
     return scale * np.einsum("pij,pj->pi", inverse, scale * gradients)
 
 

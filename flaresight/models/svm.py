@@ -11,7 +11,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaresight.functions.numbers import seeded_hash
@@ -19,7 +19,7 @@ from flaresight.models.blocks import Blocks, as_lists, as_matrix, cut_into_block
 from flaresight.models.calibration import fit_calibration, log_probabilities
 from flaresight.models.kernel import KernelMap, similarities, squared_distances
 from flaresight.models.optimize import lbfgs
-from flaresight.models.tuning import NO_FOLD, Search, choose
+from flaresight.models.tuning import NO_FOLD, Grid, Search, choose
 from flaresight.operators.splitting import FOLDS, SEED, stratified_folds
 from flaresight.sources.scratch import materialize
 from flaresight.sources.tables import local_table
@@ -51,12 +51,12 @@ class KernelClassifier:
 
         def margins_of(points: np.ndarray) -> np.ndarray:
             kernel = similarities(squared_distances(points, landmarks), sigma)
-            # Unlike a matrix product, einsum rounds a row alike wherever it stands in a batch.
+            # Unlike a matrix product, einsum gives a row the same bits wherever it stands.
             return np.einsum("nm,km->nk", kernel, weights.T.copy()) + offsets
 
         @F.arrow_udf("prediction int, probabilities array<double>")
         def score(vectors: pa.Array) -> pa.Array:
-            margins = np.vstack([margins_of(block) for block in cut_into_blocks(as_matrix(vectors))])
+            margins = np.vstack([*map(margins_of, cut_into_blocks(as_matrix(vectors)))])
             chances = np.exp(log_probabilities(margins, calibration)) @ spread_over_classes
             fields = [pa.array(seen[margins.argmax(axis=1)], pa.int32()), as_lists(chances)]
             return pa.StructArray.from_arrays(fields, ["prediction", "probabilities"])
@@ -92,7 +92,7 @@ def grid_search(
     features: Sequence[Column],
     label: str,
     classes: Sequence[int],
-    grid: Sequence[dict[str, float]],
+    grid: Grid,
     max_iter: int = MAX_ITER,
     folds: int = FOLDS,
     n_landmarks: int = LANDMARKS,
@@ -108,7 +108,7 @@ def grid_search(
     folded = materialize(stratified_folds(rows, keys, label, folds))
     with training_blocks(folded, [*features, F.col(label), F.col("fold")], keys) as blocks:
         if not blocks.n_rows:
-            _, scores = choose(_score_table(rows, grid, np.zeros((len(grid), folds, 2))), "accuracy")
+            _, scores = _choose(rows.sparkSession, grid, np.zeros((len(grid), folds, 2)))
             return Search(grid[0], UntrainedClassifier(), scores)
 
         shuffled = folded.orderBy(seeded_hash(keys, seed, "landmark"), *keys)
@@ -118,7 +118,7 @@ def grid_search(
         machines = _train(blocks, landmarks, seen, grid, held_out, max_iter)
 
         tallies = _tally_folds(blocks, landmarks, seen, machines, folds)
-        winner, scores = choose(_score_table(rows, grid, tallies), "accuracy")
+        winner, scores = _choose(rows.sparkSession, grid, tallies)
         if not refit:
             return Search(grid[winner], UntrainedClassifier(), scores)
         calibration = _calibrate(blocks, landmarks, seen, machines[winner])
@@ -151,13 +151,17 @@ def _train(
     blocks: Blocks,
     landmarks: np.ndarray,
     seen: np.ndarray,
-    grid: Sequence[dict[str, float]],
+    grid: Grid,
     held_out: Sequence[int],
     max_iter: int,
 ) -> Machines:
+    """Solve one problem per candidate, held-out fold and class, all padded to one width."""
     sigmas = sorted({candidate["sigma"] for candidate in grid})
     maps, squares = zip(*_principal_maps(blocks, landmarks, sigmas))
-    cases = [(sigmas.index(p["sigma"]), p["c"], *rest) for p, *rest in product(grid, held_out, seen)]
+    cases = [
+        (sigmas.index(params["sigma"]), params["c"], fold, target)
+        for params, fold, target in product(grid, held_out, seen)
+    ]
     map_nos, costs, skipped_folds, targets = map(np.array, zip(*cases))
     width = max(map(len, squares))
     padded_squares = np.array([np.pad(values, (0, width - len(values))) for values in squares])
@@ -214,9 +218,9 @@ def _tally_folds(
     return blocks.sum(measure)
 
 
-def _score_table(rows: DataFrame, grid: Sequence[dict[str, float]], tallies: np.ndarray) -> DataFrame:
-    return local_table(
-        rows.sparkSession,
+def _choose(spark: SparkSession, grid: Grid, tallies: np.ndarray) -> tuple[int, DataFrame]:
+    scores = local_table(
+        spark,
         [
             (candidate, fold, params["c"], params["sigma"], int(n), right / n if n else None)
             for candidate, params in enumerate(grid)
@@ -224,6 +228,7 @@ def _score_table(rows: DataFrame, grid: Sequence[dict[str, float]], tallies: np.
         ],
         "candidate int, fold int, c double, sigma double, n bigint, accuracy double",
     )
+    return choose(scores, "accuracy")
 
 
 def _calibrate(

@@ -1,9 +1,9 @@
 """The top of a decision tree, which cuts the training rows into cells that each fit in a task.
 
-It grows in tiers. Spark counts the rows of every cell; for each crowded one, a task picks up to a few
-hundred Gini cuts from a bounded sample, much as a range partitioner picks its bounds; and all rows
-are then routed through those cuts by a join. Three tiers suffice for billions of rows. The cuts
-stay in tables, since their number grows with the data.
+It grows in tiers. Spark counts the rows of every cell; for each crowded one, a task picks up to a
+few hundred Gini cuts from a bounded sample, much as a range partitioner picks its bounds; and all
+rows are then routed through those cuts by a join. Three tiers suffice for billions of rows. The
+cuts stay in tables, since their number grows with the data.
 """
 
 import math
@@ -146,7 +146,8 @@ def _best_cut(points: np.ndarray, labels: np.ndarray) -> tuple[int, float] | Non
     n_right = len(points) - n_left
     balance = np.minimum(np.minimum(n_left, n_right) / len(points), MIN_BALANCE)
     for feature, order in enumerate(np.argsort(points.T, axis=1)):
-        values, counts = points[order, feature], np.eye(labels.max() + 1)[labels[order]].cumsum(axis=0)
+        values = points[order, feature]
+        counts = np.eye(labels.max() + 1)[labels[order]].cumsum(axis=0)
         left, right = counts[:-1], counts[-1] - counts[:-1]
         purity = np.square(left).sum(axis=1) / n_left + np.square(right).sum(axis=1) / n_right
         cut = np.lexsort([purity, balance, values[:-1] < values[1:]])[-1]

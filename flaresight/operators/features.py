@@ -33,7 +33,7 @@ class Scaler:
         return cls(*(tuple(value or 0.0 for value in moment) for moment in moments))
 
     def rounded(self) -> "Scaler":
-        """The moments to seven digits, so that the order of summing cannot affect a fitted model."""
+        """The moments to seven digits, so that the order of summing does not affect a model."""
         moments = (self.means, self.deviations)
         return Scaler(*(tuple(float(f"{value:.7g}") for value in moment) for moment in moments))
 

@@ -1,8 +1,10 @@
 """Equi-joins and row expansion that stay parallel when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flaresight.operators.ordering import shuffle_partitions
@@ -16,28 +18,36 @@ MIN_HOT_ROWS = 2_000
 COPIES_PER_CHUNK = 10_000
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill over half a task's share: under two per task."""
-    shares = 2 * shuffle_partitions(rows)
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(shares + 1).collect())
-    least = max(largest.pop(None, 0) / shares, MIN_HOT_ROWS)
-    return [key for key, count in largest.items() if count > least]
+def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many slices cut each key's rows to a quarter of a task's share; None if no key needs two.
+
+    Fewer than four keys per task can be that large, so only so many counts are collected. They are
+    rounded up to powers of two, which leaves a few set lookups per row.
+    """
+    key, quarters = F.xxhash64(*keys), 4 * shuffle_partitions(rows)
+    counts = rows.select(key.alias("key")).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(quarters + 1).collect())
+    slice_rows = max(largest.pop(None, 0) / quarters, MIN_HOT_ROWS)
+    hot = defaultdict(list)
+    for key_hash, count in largest.items():
+        if count > slice_rows:
+            hot[2 ** math.ceil(math.log2(count / slice_rows))].append(key_hash)
+    cases = [F.when(key.isin(hashes), slices) for slices, hashes in hot.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
 def salted_join(
     skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``skewed`` over all tasks.
+    """An inner, left, semi or anti join that spreads the hot keys of ``skewed`` over many tasks.
 
     Only the rows of ``other`` that have a hot key are copied. Spark's own skew handling does not
     apply when ``other`` has just been grouped by the keys, which is the usual case for a lookup.
     ``skewed`` is read twice, and its rows should differ from each other, for instance by an id.
     """
-    hot = hot_key_hashes(skewed, keys)
-    if not hot:
+    slices = _slices_per_key(skewed, keys)
+    if slices is None:
         return skewed.join(other, list(keys), how)
-    slices = F.when(F.xxhash64(*keys).isin(hot), 4 * shuffle_partitions(skewed)).otherwise(1)
     left = skewed.withColumn("_salt", F.pmod(F.hash(*skewed.columns), slices))
     right = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
@@ -79,12 +89,12 @@ def join_next_event(
     ``within``, and each bucket also sees the first event of the next one.
     """
     bucket = F.col(time) - F.pmod(F.col(time), F.lit(within))
-    first_event = F.min(F.struct(time, event_id)).alias("_event")
+    event = F.struct(time, event_id)
     per_instant = events.groupBy(key, time).agg(F.min(event_id).alias(event_id))
-    own = per_instant.select(key, time, bucket.alias("_bucket"), F.struct(time, event_id).alias("_event"))
+    own = per_instant.select(key, time, bucket.alias("_bucket"), event.alias("_event"))
     borrowed = (
         per_instant.groupBy(key, (bucket - within).alias("_bucket"))
-        .agg(first_event)
+        .agg(F.min(event).alias("_event"))
         .withColumn(time, F.col("_event")[time])
     )
     instants = rows.select(key, time).distinct().withColumn("_bucket", bucket)

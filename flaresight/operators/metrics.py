@@ -1,4 +1,4 @@
-"""Scores of predictions, per group. Inputs have ``label`` and either ``prediction`` or ``score``."""
+"""Scores of predictions, per group. Rows have a ``label``, and a ``prediction`` or ``score``."""
 
 import math
 from collections.abc import Sequence

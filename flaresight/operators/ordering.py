@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 
 from flaresight.operators.projection import stack
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a shuffle should have: what the session sets, or else one per core."""
+    spark = rows.sparkSession
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or spark.sparkContext.defaultParallelism)
+
+
+def range_count(rows: DataFrame) -> int:
+    """Enough ranges that hashing them to the tasks of a shuffle gives each about the same work."""
+    return 4 * shuffle_partitions(rows)
 
 
 def cut_points(rows: DataFrame, column: str, parts: int | None = None) -> list[float]:
-    """Values that cut a numeric column into ranges of about equal size, by default one per task."""
-    parts = parts or shuffle_partitions(rows)
+    """Values that cut a numeric column into ranges of about equal size."""
+    parts = parts or range_count(rows)
     shares = [part / parts for part in range(1, parts)]
-    cuts = rows.approxQuantile(column, shares, 0.1 / parts) if shares else []
+    cuts = rows.approxQuantile(column, shares, min(0.5 / parts, 0.01)) if shares else []
     return sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
 
 
@@ -105,7 +113,7 @@ def top_per_group(
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
-    """The whole row that sorts last for each key. As an aggregate it is reduced before the shuffle."""
+    """The row that sorts last for each key. As an aggregate it is reduced before the shuffle."""
     last = F.max_by(F.struct(*rows.drop(*keys).columns), F.struct(*order_by))
     return rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 

@@ -1,4 +1,4 @@
-"""Repeatable splits and folds. Membership follows from a row's keys, not from the table's layout."""
+"""Repeatable splits and folds. Membership follows from a row's keys, not from its place."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flaresight.functions.numbers import uniform
-from flaresight.operators.ordering import add_row_index, shuffle_partitions
+from flaresight.operators.ordering import add_row_index, range_count
 
 SEED = 1
 FOLDS = 5
@@ -68,7 +68,7 @@ def stratified_folds(
     Rows are dealt in the order of a fixed hash of their ``keys``. Hashes spread evenly, so even a
     label that holds most rows is numbered by all tasks. ``rows`` is read twice.
     """
-    parts = shuffle_partitions(rows)
+    parts = range_count(rows)
     cuts = [part / parts for part in range(1, parts)]
     hashed = rows.withColumn("_order", uniform(keys, 0, "deal"))
     dealt = add_row_index(hashed, ["_order", *keys], "_place", start=0, by=[label], cuts=cuts)

@@ -12,7 +12,7 @@ from flaresight.models.logistic import (
     fit_logistic,
     fit_logistic_batch,
 )
-from flaresight.models.tuning import NO_FOLD
+from flaresight.models.tuning import GRID_VALUE, NO_FOLD
 from flaresight.operators.splitting import distinct_rows
 from flaresight.operators.validation import drop_null_rows
 from flaresight.plans.flares import STRONG, WEAK
@@ -23,8 +23,6 @@ ROW_KEY = ("row_id",)
 TEST_SHARE = 0.2
 MAX_ITER = 10
 REG_PARAMS = tuple(tenths / 10 for tenths in range(1, 10))
-# Grid values are reported as decimals, so that they can be compared and joined on exactly.
-GRID_VALUE = "decimal(2,1)"
 
 
 def coefficient_table(flares: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def fold_scores(flares: DataFrame, reg_params: Sequence[float] = REG_PARAMS) ->
 
 
 def learn_verdicts(reviewed: DataFrame) -> LogisticModel:
-    """Fit the reviewers' verdicts on their five measures. Repeated and conflicting rows all count."""
+    """Fit the label sheet's verdicts on its measures. Repeated and conflicting rows all count."""
     usable = drop_null_rows(reviewed, MEASURES).where(F.col("label").isin(WEAK, STRONG))
     columns = [*MEASURES, "label"]
     return fit_logistic(distinct_rows(usable, columns), MEASURES, columns, weight="n_copies")

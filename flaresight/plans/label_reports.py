@@ -55,7 +55,7 @@ def repeated_ids(catalogue: DataFrame, reviewed: DataFrame) -> DataFrame:
 
 
 def verdict_agreement(catalogue: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Count flare ids by the rules' verdict and the reviewers': strong, weak, mixed or none."""
+    """Count flare ids by the rules' verdict and the sheet's: strong, weak, mixed or none."""
 
     def verdict(label: Column) -> Column:
         return (

@@ -66,7 +66,7 @@ def at_flare_day(posts: DataFrame, offset: int = OFFSET_DAYS) -> DataFrame:
 def count_matching_posts(
     flares: DataFrame, posts: DataFrame, offset: int = OFFSET_DAYS
 ) -> DataFrame:
-    """The flares that match any post, with ``n_posts`` and ``n_videos``. Flares are not shuffled."""
+    """The flares that match a post, with ``n_posts`` and ``n_videos``. Flares are not shuffled."""
     per_day = (
         at_flare_day(posts, offset)
         .groupBy(*CALENDAR_KEY)
@@ -98,8 +98,8 @@ def join_calendar_offset(
     if mode not in MATCH_MODES:
         raise ValueError(f"mode must be one of {MATCH_MODES}, not {mode!r}")
     if mode == "date":
-        keyed, keys = posts.withColumn("flare_date", F.date_add("post_date", offset)), ["flare_date"]
-        flares = flares.drop(*CALENDAR_KEY)
+        keyed = posts.withColumn("flare_date", F.date_add("post_date", offset))
+        flares, keys = flares.drop(*CALENDAR_KEY), ["flare_date"]
     else:
         keyed, keys = at_flare_day(posts, offset), CALENDAR_KEY
     return sized_join(keyed, flares, flares.count() if flare_rows is None else flare_rows, keys)
@@ -110,7 +110,8 @@ def real_date_matches(
 ) -> DataFrame:
     """Pair each distinct date of a reviewed strong flare with the posts ``offset`` days earlier."""
     strong_ids = reviewed_strong(reviewed).select("flareid").distinct()
-    flares = materialize(dates.select("flareid", "flare_date").distinct().join(strong_ids, "flareid"))
+    distinct_dates = dates.select("flareid", "flare_date").distinct()
+    flares = materialize(distinct_dates.join(strong_ids, "flareid"))
     pairs = join_calendar_offset(
         flares, posts.select("line_id", "post_date", "urllink"), offset, mode="date"
     )
@@ -165,10 +166,10 @@ def offset_sweep(flares: DataFrame, posts: DataFrame, offsets: Sequence[int]) ->
 
     keys = ["match_mode", *CALENDAR_KEY]
     counts = count_both_sides(positions(flares, "flare_date"), positions(posts, "post_date"), keys)
-    none = F.lit(0).cast("bigint")
+    none, flare_day = F.lit(0).cast("bigint"), F.col("day") + F.col("offset_days")
     sides = F.array(
         F.struct("day", "n_flares", none.alias("n_posts")),
-        F.struct((F.col("day") + F.col("offset_days")).alias("day"), none.alias("n_flares"), "n_posts"),
+        F.struct(flare_day.alias("day"), none.alias("n_flares"), "n_posts"),
     )
     met = (
         counts.withColumn("offset_days", F.explode(F.lit(list(offsets))))
@@ -208,15 +209,17 @@ def latest_flare_before(flares: DataFrame, posts: DataFrame) -> DataFrame:
     def month_no(day: Column) -> Column:
         return 12 * F.year(day) + F.month(day)
 
+    touched_months = F.sequence(month_no(flare_date), month_no(F.col("until")))
     spans = (
         daily.withColumn("year_starts", year_starts.agg(F.collect_list("first")).scalar())
         .withColumn("until", next_date)
-        .withColumn("month_no", F.explode(F.sequence(month_no(flare_date), month_no(F.col("until")))))
+        .withColumn("month_no", F.explode(touched_months))
         .select("flare.*", "flare_date", "until", "month_no")
     )
     post_date = F.col("post_date")
     in_span = (post_date > flare_date) & (post_date <= F.col("until"))
+    in_month = month_no(post_date) == F.col("month_no")
     # At most one row per day and one per month of the calendar.
-    ruled = posts.join(F.broadcast(spans), (month_no(post_date) == F.col("month_no")) & in_span, "left")
+    ruled = posts.join(F.broadcast(spans), in_month & in_span, "left")
     days_between = F.datediff(post_date, flare_date).alias("days_between")
     return ruled.select("line_id", "post_date", "row_id", "flareid", "flare_date", days_between)

@@ -84,9 +84,10 @@ def best_candidates(month_log: DataFrame) -> DataFrame:
 
 
 def month_counts(month_log: DataFrame) -> DataFrame:
-    """Per run and month: test rows predicted so, labelled so and both, with precision and recall."""
+    """Per run and month: test rows predicted so, labelled so and both; precision and recall."""
     usable = drop_null_rows(month_log.where(F.col("split") == "test"), ["label", "prediction"])
-    confusion = _once(usable, "label", "prediction").groupBy("run_id", "label", "prediction").count()
+    tested = _once(usable, "label", "prediction")
+    confusion = tested.groupBy("run_id", "label", "prediction").count()
     predicted, actual = F.col("prediction") == F.col("month"), F.col("label") == F.col("month")
     tallies = {"n_predicted": predicted, "n_actual": actual, "n_correct": predicted & actual}
     return (
@@ -115,7 +116,7 @@ def calibration_bins(month_log: DataFrame) -> DataFrame:
         (F.array_position(probabilities, confidence) == F.col("label")).cast("int").alias("hit"),
         (-F.ln(F.greatest(of_label, F.lit(SMALLEST_PROBABILITY)))).alias("loss"),
     )
-    bin_no = F.least((F.col("confidence") * CONFIDENCE_BINS).cast("int"), F.lit(CONFIDENCE_BINS - 1))
+    bin_no = F.least(F.col("confidence") * CONFIDENCE_BINS, F.lit(CONFIDENCE_BINS - 1)).cast("int")
     return rows.groupBy("run_id", bin_no.alias("bin_no")).agg(
         F.count("*").alias("n"),
         F.avg("confidence").alias("mean_confidence"),

@@ -32,8 +32,9 @@ def posts_per_date(posts: DataFrame) -> DataFrame:
             F.count_distinct("urllink").alias("n_posts")
         )
     )
-    span = counts.agg(F.min("calendar_date").alias("first"), F.max("calendar_date").alias("last"))
-    days = span.select(F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))).alias("day"))
+    day = F.unix_date("calendar_date")
+    span = counts.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
     calendar = days.select(F.date_from_unix_date("day").alias("calendar_date"))
     return calendar.join(counts, "calendar_date", "left").fillna(0)
 

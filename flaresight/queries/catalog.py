@@ -43,6 +43,6 @@ def has_equivalent_sql(name: str) -> bool:
 
 
 def equivalent_sql(name: str) -> str:
-    """DuckDB SQL over the input tables. In the files, ``${other}`` stands for another file's rows."""
+    """DuckDB SQL over the input tables. In a file, ``${other}`` stands for another one's rows."""
     text = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda mention: f"(\n{equivalent_sql(mention[1])})", text)

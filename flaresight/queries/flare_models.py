@@ -45,7 +45,7 @@ def logistic_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_catalogue_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a reviewer would call each flare strong, from a saved and reloaded model."""
+    """Each flare's chance of being labelled strong by hand, from a saved and reloaded model."""
     model, output = scratch_path(spark, "model"), scratch_path(spark, "scores")
     jobs.train_on_reviews(spark, table_path(data_dir, "reviewed_flares"), model)
     return jobs.score_catalogue(spark, table_path(data_dir, "flare_catalogue"), model, output).rows

@@ -53,7 +53,7 @@ def repeated_flare_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewed_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the reviewers' verdicts compare with the rules'."""
+    """How the verdicts of the hand-kept label sheet compare with those of the rules."""
     reviewed = read_table(spark, data_dir, "reviewed_flares")
     return label_reports.verdict_agreement(_catalogue(spark, data_dir), reviewed)
 

@@ -11,7 +11,7 @@ from flaresight.queries.running import run_job
 from flaresight.sources.tables import read_table, table_path
 
 SWEPT_OFFSETS = range(-7, 8)
-CORRELATED_LAGS = range(-10, 11)
+LAGS = range(-10, 11)
 
 
 def _catalogue_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +41,8 @@ def match_real_dates(
     """Reviewed strong flares paired with posts on true dates, across month and year ends."""
     catalogue, lines = _catalogue_and_lines(spark, data_dir)
     reviewed = read_table(spark, data_dir, "reviewed_flares")
-    return matching.real_date_matches(reviewed, flare_dates(catalogue), calendar_posts(lines), offset)
+    dates, posts = flare_dates(catalogue), calendar_posts(lines)
+    return matching.real_date_matches(reviewed, dates, posts, offset)
 
 
 def unmatched_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def daily_flares_and_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def flare_post_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely daily sightings follow strong flares, at delays of up to ten days either way."""
     catalogue, lines = _catalogue_and_lines(spark, data_dir)
-    return series.lag_correlation(labelled_flares(catalogue), calendar_posts(lines), CORRELATED_LAGS)
+    return series.lag_correlation(labelled_flares(catalogue), calendar_posts(lines), LAGS)
 
 
 def post_response_by_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,11 @@ def bagged_month_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_models.leak_free_bagging(_matches(spark, data_dir))
 
 
+def bagging_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of each sampling rate and forest size on each fold of the distinct records."""
+    return month_models.bagging_fold_scores(records.distinct_records(_matches(spark, data_dir)))
+
+
 def job_month_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test records' month probabilities from the tuned kernel classifier, with its scores."""
     return run_job(jobs.month_svm, spark, data_dir, "match_lines")

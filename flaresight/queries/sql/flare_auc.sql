@@ -6,6 +6,7 @@ WITH ranked AS (
 )
 SELECT run_id, candidate, fold,
        count(*) FILTER (label = 1) AS n_strong, count(*) FILTER (label = 0) AS n_weak,
-       (sum(mean_rank * label) - n_strong * (n_strong + 1) / 2) / nullif(n_strong * n_weak, 0) AS auc
+       (sum(mean_rank * label) - n_strong * (n_strong + 1) / 2)
+           / nullif(n_strong * n_weak, 0) AS auc
 FROM ranked
 GROUP BY run_id, candidate, fold

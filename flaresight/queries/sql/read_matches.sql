@@ -1,7 +1,8 @@
 WITH fields AS (
     SELECT line_id, list_transform(
         json_extract(CASE WHEN json_valid(line) THEN line END,
-                     ['$.ftpcs', '$.fdur', '$.fpeakcountps', '$.flenergy', '$.fhenergy', '$.imonth']),
+                     ['$.ftpcs', '$.fdur', '$.fpeakcountps',
+                      '$.flenergy', '$.fhenergy', '$.imonth']),
         lambda field: CASE
             WHEN json_type(field) = 'DOUBLE' THEN TRY_CAST(trunc(field::DOUBLE) AS BIGINT)
             WHEN regexp_full_match(field ->> '$', ' *[+-]?[0-9]+ *')

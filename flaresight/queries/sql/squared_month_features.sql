@@ -6,7 +6,8 @@ WITH records AS (
                    fhenergy, fhenergy ** 2]) AS term
     FROM records
 ), standardised AS (
-    SELECT *, coalesce((term - avg(term) OVER same) / nullif(stddev_samp(term) OVER same, 0), 0) AS z
+    SELECT *,
+           coalesce((term - avg(term) OVER same) / nullif(stddev_samp(term) OVER same, 0), 0) AS z
     FROM terms
     WINDOW same AS (PARTITION BY place)
 )

@@ -36,7 +36,7 @@ def _new_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path on shared storage, kept until the application or :func:`scratch_scope` ends."""
+    """A new path on shared storage, kept until the application or :func:`scratch_scope` ends."""
     folder = _new_folder(spark)
     if _scope_folder.get() is None:
         file_system, location = locate(spark, folder)

@@ -57,13 +57,13 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A few rows, such as coefficients or scores, as a table that needs no Python worker."""
     arrow_schema = as_arrow_schema(schema)
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)).coalesce(1)
 
 
 def sql_over_views(
     spark: SparkSession, views: Mapping[str, DataFrame], query: str, result_name: str | None = None
 ) -> DataFrame:
-    """Name tables for SQL, replacing earlier ones, run ``query``, and name its result on request."""
+    """Name tables, replacing earlier ones, run ``query``, and name its result on request."""
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     result = spark.sql(query)

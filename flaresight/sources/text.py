@@ -22,7 +22,9 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("n"), F.max("place").alias("end"))
+    blocks = lines.groupBy("file", "block").agg(
+        F.count("*").alias("n"), F.max("place").alias("end")
+    )
     # This window sees one row per file split, no more than the file listing of the scan.
     last_line_id = F.sum("n").over(Window.orderBy("file", "block"))
     shifts = blocks.select("file", "block", (last_line_id - F.col("end")).alias("shift"))

@@ -1,6 +1,7 @@
 """Downloading pages across the cluster, at a bounded overall rate."""
 
 import http.client
+import math
 import time
 import urllib.error
 import urllib.request
@@ -56,7 +57,9 @@ def fetch_pages(
 
     Every evaluation of the result downloads again, so write it to a table before using it.
     """
-    tasks = urls.sparkSession.sparkContext.defaultParallelism
+    # All connections start at once, so there are no more of them than one second allows requests.
+    cores = urls.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(min(cores, policy.requests_per_second / policy.connections_per_task))
     seconds_per_request = tasks * policy.connections_per_task / policy.requests_per_second
     arrow_schema = as_arrow_schema(_FETCH_SCHEMA)
 
@@ -86,8 +89,8 @@ def fetch_pages(
                     fetched = list(connections.map(fetch, wanted))
                     yield pa.RecordBatch.from_pylist(fetched, arrow_schema)
 
-    fetches = urls.select("url").repartition(tasks, "url").mapInArrow(fetch_partition, _FETCH_SCHEMA)
-    return fetches.select(
+    dealt = urls.select("url").repartition(tasks, "url")
+    return dealt.mapInArrow(fetch_partition, _FETCH_SCHEMA).select(
         F.xxhash64("url", "micros").alias("fetch_id"),
         "url",
         F.timestamp_micros("micros").alias("fetched_at"),

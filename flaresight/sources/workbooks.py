@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from flaresight.sources.xlsx import UNREADABLE, read_first_sheet
+from flaresight.sources.xlsx import UNREADABLE, read_sheet
 
 SHEET_ROW_SCHEMA = """
     row_no int, datemode int,
@@ -32,9 +32,12 @@ def read_workbook_folder(spark: SparkSession, path: str, kind: str | None = None
 
 
 def scan_workbooks(
-    workbooks: DataFrame, columns: Collection[int] | None = None, header_rows: int = 1
+    workbooks: DataFrame,
+    columns: Collection[int] | None = None,
+    sheet: int = 0,
+    header_rows: int = 1,
 ) -> DataFrame:
-    """One row per row of each workbook's first sheet: ``row_no``, ``datemode`` and ``cells``.
+    """One row per row of each workbook's ``sheet``: ``row_no``, ``datemode`` and ``cells``.
 
     The workbook's other columns are repeated on its rows. An unreadable file gives a single row
     that has only a ``reason``. Spark cannot prune inside a file, so name the ``columns`` needed.
@@ -45,10 +48,10 @@ def scan_workbooks(
 
     def sheet_rows(content: bytes | None) -> list[tuple]:
         try:
-            sheet = read_first_sheet(content or b"", wanted)
+            datemode, rows = read_sheet(content or b"", sheet, wanted)
         except UNREADABLE as error:
             return [(None, None, None, f"unreadable file: {error!r}")]
-        return [(no, sheet.datemode, cells, None) for no, cells in sheet.rows if no > header_rows]
+        return [(no, datemode, cells, None) for no, cells in rows if no > header_rows]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,7 +66,7 @@ def scan_workbooks(
 
 
 def sheet_cells(sheet_rows: DataFrame) -> DataFrame:
-    """One row per cell that has a value, with exactly one of ``number_value`` and ``text_value``."""
+    """One row per cell that has a value: either a ``number_value`` or a ``text_value``."""
     cells = sheet_rows.select("workbook_id", "row_no", "datemode", F.inline("cells"))
     return cells.select("workbook_id", "row_no", "col_no", "datemode", "number_value", "text_value")
 

@@ -1,4 +1,4 @@
-"""The cell values of the first sheet of one ``.xlsx`` file. Runs inside tasks."""
+"""The cell values of one sheet of one ``.xlsx`` file. Runs inside tasks."""
 
 import io
 import posixpath
@@ -28,14 +28,14 @@ Cell = tuple[int, float | None, str | None]
 
 
 class Sheet(NamedTuple):
-    """A date system, and each row that has values as its number and (column, number, text) cells."""
+    """A date system, and the number and (column, number, text) cells of each non-blank row."""
 
     datemode: int
     rows: list[tuple[int, list[Cell]]]
 
 
-def read_first_sheet(content: bytes, columns: Collection[int] | None = None) -> Sheet:
-    """Read the first sheet in tab order, keeping only ``columns`` if they are given."""
+def read_sheet(content: bytes, sheet: int = 0, columns: Collection[int] | None = None) -> Sheet:
+    """Read a sheet by its place in tab order, keeping only ``columns`` if they are given."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book_part = _parts_of_kind(_relations(archive, ""), "officeDocument")[0]
         book = ElementTree.fromstring(archive.read(book_part))
@@ -52,7 +52,7 @@ def read_first_sheet(content: bytes, columns: Collection[int] | None = None) ->
             for item in _elements(archive, part, "si")
         ]
         uses_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-        rows = _elements(archive, _parts_of_kind(tabs, "worksheet")[0], "row")
+        rows = _elements(archive, _parts_of_kind(tabs, "worksheet")[sheet], "row")
         return Sheet(int(uses_1904), list(_numbered_rows(rows, shared, columns)))
 
 

@@ -1,19 +1,25 @@
-"""Running a stream batch by batch, and the append-only tables that batches write."""
+"""Running a stream batch by batch, and dropping its repeats."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flaresight.sources.folders import child_names, publish
+from flaresight.operators.ordering import PARTITIONS_SETTING, shuffle_partitions
 from flaresight.sources.scratch import scratch_scope
-from flaresight.sources.tables import local_table
 
 # The most tasks over which the copies of one key are spread while they are being dropped.
 DEDUPLICATION_LANES = 256
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -28,35 +34,30 @@ class RunningStream:
         return self.read()
 
 
-@dataclass(frozen=True)
-class AppendTable:
-    """A folder with one subfolder per batch. A batch that is replayed after a stop adds nothing."""
-
-    spark: SparkSession
-    path: str
-    file_format: str = "parquet"
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch's rows, all or none."""
-        writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
-        publish(self.spark, f"{self.path}/batch={batch_id}", writer.save)
-
-    def read(self, schema: str) -> DataFrame:
-        """The rows of all stored batches."""
-        empty = local_table(self.spark, [], schema)
-        if not child_names(self.spark, self.path):
-            return empty
-        return self.spark.read.load(self.path, self.file_format, schema).select(*empty.columns)
-
+def start(
+    stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], output: str, every: str
+) -> StreamingQuery:
+    """Run a batch ``every`` interval or, if that is empty, work off what has arrived and stop.
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval or, if that is None, work off what has arrived and stop."""
+    State that is never dropped must not live on the heap, so it goes to RocksDB unless the session
+    has chosen a store itself.
+    """
+    settings = stream.sparkSession.conf
+    defaults = STATE_SETTINGS | {PARTITIONS_SETTING: str(shuffle_partitions(stream))}
+    unset = [key for key in defaults if settings.get(key, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    try:
+        for key in unset:
+            settings.set(key, defaults[key])
+        return sink(writer.trigger(**trigger)).start()
+    finally:
+        for key in unset:
+            settings.unset(key)
 
 
 def start_batches(
-    stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` for every batch. It may be called again for the last one."""
 
@@ -64,13 +65,13 @@ def start_batches(
         batch.persist()
         try:
             # Stateful operators commit only if the batch is computed, even when no write is left.
-            batch.count()
+            batch.write.format("noop").mode("append").save()
             with scratch_scope(batch.sparkSession):
                 handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    return start(stream.writeStream.foreachBatch(run), output, every)
+    return start(stream, lambda writer: writer.foreachBatch(run), output, every)
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

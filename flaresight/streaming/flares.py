@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from flaresight.operators.validation import rejected
 from flaresight.plans.flares import STRONG, check_catalogue, labelled_flares
 from flaresight.schemas import FLARE_FEATURES
+from flaresight.sources.append_table import AppendTable
 from flaresight.sources.merge_table import MergeTable
-from flaresight.streaming.batches import AppendTable, RunningStream, start_batches
+from flaresight.streaming.batches import RunningStream, start_batches
 
 LABEL_SCHEMA = """
     flareid bigint, row_id bigint, received_at timestamp, label int,
@@ -26,7 +27,7 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def track_labels(catalogue: DataFrame, output: str, every: str | None = None) -> RunningStream:
+def track_labels(catalogue: DataFrame, output: str, every: str = "") -> RunningStream:
     """Keep each flare's current label, its number of versions, and whether it ever was strong."""
     spark = catalogue.sparkSession
     labels = MergeTable(spark, f"{output}/labels", LABEL_SCHEMA, _merge_versions)
@@ -37,4 +38,4 @@ def track_labels(catalogue: DataFrame, output: str, every: str | None = None) ->
         history = {"n_versions": F.lit(1), "ever_strong": F.col("label") == STRONG}
         labels.apply(f"batch-{batch_id}", labelled_flares(rows).withColumns(history))
 
-    return RunningStream(start_batches(catalogue, output, handle, every), labels.read)
+    return RunningStream(start_batches(catalogue, handle, output, every), labels.read)

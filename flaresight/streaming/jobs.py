@@ -35,14 +35,16 @@ def stream_daily_counts(
     spark: SparkSession, posts: str, output: str, every: str = "", files_per_batch: int = 0
 ) -> None:
     """Keep running counts of sightings per day."""
-    count_daily_posts(read_feed(spark, posts, "post_lines", files_per_batch), output, every).finish()
+    feed = read_feed(spark, posts, "post_lines", files_per_batch)
+    count_daily_posts(feed, output, every).finish()
 
 
 def stream_link_queue(
     spark: SparkSession, links: str, output: str, every: str = "", files_per_batch: int = 0
 ) -> None:
     """Hand each collected url to the scraper once."""
-    queue_new_links(read_feed(spark, links, "post_links", files_per_batch), output, every).finish()
+    feed = read_feed(spark, links, "post_links", files_per_batch)
+    queue_new_links(feed, output, every).finish()
 
 
 def stream_fetch_waits(

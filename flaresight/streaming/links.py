@@ -9,28 +9,22 @@ from flaresight.operators.ordering import last_per_key
 from flaresight.operators.projection import stack
 from flaresight.operators.validation import drop_null_rows
 from flaresight.plans.pages import answered
+from flaresight.sources.append_table import AppendTable
 from flaresight.sources.merge_table import MergeTable
 from flaresight.sources.scratch import materialize
-from flaresight.streaming.batches import (
-    AppendTable,
-    RunningStream,
-    first_occurrences,
-    start,
-    start_batches,
-)
+from flaresight.streaming.batches import RunningStream, first_occurrences, start, start_batches
 
 EVENT_SCHEMA = "url string, micros bigint, link_id bigint, fetch_id bigint"
 SERVED_SCHEMA = "link_id bigint, fetch_id bigint, wait bigint"
 MAX_WAIT_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
-def queue_new_links(links: DataFrame, output: str, every: str | None = None) -> RunningStream:
+def queue_new_links(links: DataFrame, output: str, every: str = "") -> RunningStream:
     """Append each url to the scraper's queue when it is first seen, and never again."""
     usable = drop_null_rows(links, ["url"]).select("url", "link_id", "collected_at")
-    writer = first_occurrences(usable, ["url"]).writeStream.format("parquet")
-    query = start(writer.option("path", f"{output}/queue"), output, every)
-    reader = links.sparkSession.read.schema(usable.schema)
-    return RunningStream(query, lambda: reader.parquet(f"{output}/queue"))
+    new, queue = first_occurrences(usable, ["url"]), f"{output}/queue"
+    query = start(new, lambda writer: writer.format("parquet").option("path", queue), output, every)
+    return RunningStream(query, lambda: links.sparkSession.read.schema(new.schema).parquet(queue))
 
 
 def _soonest(served: DataFrame) -> DataFrame:
@@ -38,7 +32,7 @@ def _soonest(served: DataFrame) -> DataFrame:
 
 
 def watch_link_fetches(
-    links: DataFrame, pages: DataFrame, output: str, every: str | None = None
+    links: DataFrame, pages: DataFrame, output: str, every: str = ""
 ) -> RunningStream:
     """Keep, for each link, the first fetch of its url that returned a page within a day.
 
@@ -50,7 +44,7 @@ def watch_link_fetches(
     served = MergeTable(spark, f"{output}/served", SERVED_SCHEMA, _soonest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, batch.sortWithinPartitions("micros"))
+        log.append(batch_id, batch.distinct().sortWithinPartitions("micros"))
         size, first, last = batch.agg(F.count("*"), F.min("micros"), F.max("micros")).first()
         if not size:
             return
@@ -71,4 +65,5 @@ def watch_link_fetches(
         links.select("url", F.unix_micros("collected_at").alias("micros"), "link_id"),
         answered(pages).select("url", F.unix_micros("fetched_at").alias("micros"), "fetch_id"),
     )
-    return RunningStream(start_batches(drop_null_rows(events, ["url"]), output, handle, every), read)
+    query = start_batches(drop_null_rows(events, ["url"]), handle, output, every)
+    return RunningStream(query, read)

@@ -9,13 +9,9 @@ from flaresight.operators.validation import accepted, rejected
 from flaresight.plans.pages import drop_dead_pages, parse_pages
 from flaresight.plans.posts import calendar_posts
 from flaresight.schemas import POST_FIELDS
+from flaresight.sources.append_table import AppendTable
 from flaresight.sources.merge_table import MergeTable
-from flaresight.streaming.batches import (
-    AppendTable,
-    RunningStream,
-    first_occurrences,
-    start_batches,
-)
+from flaresight.streaming.batches import RunningStream, first_occurrences, start_batches
 
 POST_SCHEMA = """
     fetch_id bigint, url string, metadata string, location string, isvideo int, urllink string
@@ -25,7 +21,7 @@ DAILY_SCHEMA = "post_date date, n_lines bigint, n_posts bigint, n_late bigint"
 LATE_AFTER_DAYS = 7
 
 
-def extract_arriving_posts(pages: DataFrame, output: str, every: str | None = None) -> RunningStream:
+def extract_arriving_posts(pages: DataFrame, output: str, every: str = "") -> RunningStream:
     """Append the post of every new fetch as JSON lines. A fetch delivered again adds nothing."""
     posts = AppendTable(pages.sparkSession, f"{output}/posts", "json")
     quarantine = AppendTable(pages.sparkSession, f"{output}/quarantine")
@@ -35,7 +31,7 @@ def extract_arriving_posts(pages: DataFrame, output: str, every: str | None = No
         posts.append(batch_id, accepted(fetches))
 
     parsed = drop_dead_pages(parse_pages(pages)).select("fetch_id", "url", *POST_FIELDS, "reason")
-    query = start_batches(first_occurrences(parsed, ["fetch_id"]), output, handle, every)
+    query = start_batches(first_occurrences(parsed, ["fetch_id"]), handle, output, every)
     return RunningStream(query, lambda: posts.read(POST_SCHEMA))
 
 
@@ -44,7 +40,7 @@ def _add_days(counts: DataFrame) -> DataFrame:
     return counts.groupBy("post_date").agg(*totals)
 
 
-def count_daily_posts(posts: DataFrame, output: str, every: str | None = None) -> RunningStream:
+def count_daily_posts(posts: DataFrame, output: str, every: str = "") -> RunningStream:
     """Keep exact counts of lines, distinct posts and late lines for each post date."""
     days = MergeTable(posts.sparkSession, f"{output}/days", DAILY_SCHEMA, _add_days)
     dated = calendar_posts(posts)
@@ -58,4 +54,4 @@ def count_daily_posts(posts: DataFrame, output: str, every: str | None = None) -
     def handle(rows: DataFrame, batch_id: int) -> None:
         days.apply(f"batch-{batch_id}", rows)
 
-    return RunningStream(start_batches(increments, output, handle, every), days.read)
+    return RunningStream(start_batches(increments, handle, output, every), days.read)

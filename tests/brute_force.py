@@ -107,7 +107,8 @@ def _cells(archive: zipfile.ZipFile):
         address, kind, stored = cell.getAttribute("r"), cell.getAttribute("t"), _texts(cell, "v")
         letters = address.rstrip("0123456789")
         number = float(stored) if stored and kind in ("", "n", "b") else None
-        text = strings[int(stored)] if kind == "s" else stored if kind == "str" else _texts(cell, "t")
+        own_text = stored if kind == "str" else _texts(cell, "t")
+        text = strings[int(stored)] if kind == "s" else own_text
         if number is not None or text:
             yield {
                 "row_no": int(address[len(letters) :]),

@@ -85,7 +85,8 @@ def match_json(**fields) -> str:
 
 
 def match_lines(lines: list[str | None], written_at: datetime = at(), first: int = 1) -> list[dict]:
-    return [{"line_id": no, "written_at": written_at, "line": x} for no, x in enumerate(lines, first)]
+    numbered = enumerate(lines, first)
+    return [{"line_id": no, "written_at": written_at, "line": line} for no, line in numbered]
 
 
 def payload(**media) -> str:

@@ -24,6 +24,12 @@ def column(result, name: str) -> list:
     return sorted(row[name] for row in records(result))
 
 
+def only_value(series):
+    """The value that all rows of a pandas column share."""
+    (value,) = series.unique()
+    return value
+
+
 def _sort_key(value):
     if isinstance(value, list):
         return 1, [_sort_key(item) for item in value]

@@ -7,6 +7,7 @@ import math
 from datetime import date, timedelta
 from random import Random
 
+from flaresight.schemas import MEASURES
 from tests import builders as make
 
 BIG = 2**63
@@ -92,7 +93,7 @@ ODD_PAGES = [
     make.page_html().replace("og:title", "title"),
     make.page_html().replace("<script>", "<script> "),
     make.page_html().replace("<body>", "<meta property='card:TITLE'>"),
-    make.page_html().replace("<body>", "<META\nCONTENT = 'a > b &amp;lt; &nbsp;' PROPERTY=x:Title>"),
+    make.page_html().replace("<body>", "<META\nCONTENT = 'a > &amp;lt; &nbsp;' PROPERTY=x:Title>"),
     "<!-- <title>Not</title> --><script>'<title>Not</title>'</script>" + make.page_html(),
     "<script>window._sharedData = broken;</script>" + make.page_html(),
     "<p>text</p>" * 20_000 + make.page_html(),
@@ -113,10 +114,11 @@ def _catalogue(random: Random) -> list[dict]:
         {"day": "2004-02-29"},
         {"day": "9999-12-31"},
         {"date_serial": make.serial("9999-12-31") + 1},
-        *({name: value} for name in ("dursec", "totalpeakcnts", "hpeakenergy") for value in odd_numbers),
+        *({name: value} for name in MEASURES[::2] for value in odd_numbers),
         *({"date_serial": value, "datemode": mode} for value in odd_serials for mode in (0, 1)),
     ]
-    bands = [(3.0, 6.0), (5.9, 11.9), (6.0, 11.0), (5.0, 12.0), (12.0, 25.0), (25.0, 49.0), (25.0, 50.0)]
+    bands = [(3.0, 6.0), (5.9, 11.9), (6.0, 11.0), (5.0, 12.0)]
+    bands += [(12.0, 25.0), (25.0, 49.0), (25.0, 50.0)]
     usual_fields = [
         {
             "flareid": random.choice([7, random.randint(1, 150), random.randint(1, 150)]),
@@ -156,7 +158,9 @@ def _post_lines(random: Random) -> list[dict]:
             line_id,
             line,
             hashtag=random.choice(["glow", "Glow", None]),
-            scraped_at=make.at(random.randint(2015, 2018), days=random.choice([-1e-5, 0, 75.9, 76])),
+            scraped_at=make.at(
+                random.randint(2015, 2018), days=random.choice([-1e-5, 0, 75.9, 76])
+            ),
         )
         for line_id, line in zip(random.sample(range(2**60), 400), ODD_POST_LINES + usual)
     ]
@@ -178,9 +182,10 @@ def _pages(random: Random) -> list[dict]:
         )
         for _ in range(240)
     ]
+    statuses = [200, 404, 503]
     rows = [make.fetch(-no, f"odd-{no}", html) for no, html in enumerate(ODD_PAGES, start=1)]
     rows += [
-        make.fetch(no, _url(random), html, 6 * random.randint(0, 30), random.choice([200, 404, 503]))
+        make.fetch(no, _url(random), html, 6 * random.randint(0, 30), random.choice(statuses))
         for no, html in enumerate(usual)
     ]
     return rows + random.sample(rows, 40)
@@ -213,11 +218,14 @@ def _workbooks() -> list[dict]:
             [None, None, "a note"],
         ]
     )
-    links = make.xlsx([["https://photos.example.com/0", "x"], [5], [" new "], [None, "x"], [" new "]])
+    links = make.xlsx(
+        [["https://photos.example.com/0", "x"], [5], [" new "], [None, "x"], [" new "]]
+    )
+    from_1904 = make.xlsx([cells(500, date=1), cells(8, low=3, high=6)], date1904="true")
     return [
         make.workbook(1, "flares", flares, hours=17_544),
         make.workbook(2, "flares", flares),
-        make.workbook(3, "flares", make.xlsx([cells(500, date=1), cells(8, low=3, high=6)], "true")),
+        make.workbook(3, "flares", from_1904),
         make.workbook(4, "flares", flares[:200]),
         make.workbook(5, "flares", make.xlsx([]), hours=5),
         make.workbook(6, "links", links, hours=-900),

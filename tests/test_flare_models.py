@@ -21,11 +21,11 @@ from flaresight.queries import flare_models, flares
 from flaresight.schemas import FLARE_FEATURES, MEASURES
 from flaresight.sources.tables import local_table
 from tests.brute_force import table_rows
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, only_value, run_sql
 
 
 def valid_flares(data_dir):
-    return run_sql("valid_flares", data_dir).select(["row_id", *FLARE_FEATURES, "label"]).to_pandas()
+    return run_sql("label_flares", data_dir).to_pandas()
 
 
 def objective(points, labels, intercept, coefficients, ridge) -> float:
@@ -130,7 +130,7 @@ def test_classifier_learns_the_rule_labels(spark, large_dir):
     result = flare_models.job_classify_flares(spark, large_dir)
     assert_same_rows(result.drop("prediction", "accuracy"), flares.split_flares(spark, large_dir))
     for _, part in result.toPandas().groupby("split"):
-        assert list(part.accuracy.unique()) == pytest.approx([(part.prediction == part.label).mean()])
+        assert only_value(part.accuracy) == pytest.approx((part.prediction == part.label).mean())
         assert part.accuracy.min() >= 0.85
 
 
@@ -139,7 +139,7 @@ def test_tuned_classifier_on_held_out_flares(spark, large_dir):
     test = rows[rows.split == "test"]
     assert rows.reg_param.nunique() == 1
     assert (rows.prediction == (rows.probability > 0.5)).all()
-    assert list(test.rmse.unique() ** 2) == pytest.approx([(test.prediction != test.label).mean()])
+    assert only_value(test.rmse) ** 2 == pytest.approx((test.prediction != test.label).mean())
     assert test.rmse.max() <= 0.42
     assert area(test) >= 0.93
 
@@ -151,8 +151,8 @@ def test_exported_model_on_held_out_flares(spark, data_dir):
 
 
 def test_cross_validation_covers_the_catalogue(spark, data_dir):
-    scores, rows = flare_models.logistic_cv_scores(spark, data_dir).toPandas(), valid_flares(data_dir)
-    per_penalty = scores.groupby("reg_param")
+    scores = flare_models.logistic_cv_scores(spark, data_dir).toPandas()
+    per_penalty, rows = scores.groupby("reg_param"), valid_flares(data_dir)
     assert set(per_penalty.n.sum()) == {len(rows)}
     assert set(per_penalty.n_strong.sum()) == {rows.label.sum()}
     assert scores.n.between(0.16 * len(rows), 0.24 * len(rows)).all()
@@ -161,7 +161,8 @@ def test_cross_validation_covers_the_catalogue(spark, data_dir):
 
 
 def test_saved_model_scores_as_the_exact_minimiser_does(spark, data_dir):
-    sheet = [[row[n] for n in (*MEASURES, "label")] for row in table_rows(data_dir, "reviewed_flares")]
+    reviewed = table_rows(data_dir, "reviewed_flares")
+    sheet = [[row[name] for name in (*MEASURES, "label")] for row in reviewed]
     usable = np.array([row for row in sheet if None not in row], dtype=float)
     intercept, coefficients = exact_fit(usable[:, :-1], usable[:, -1], 1.0)
     scored = flare_models.score_catalogue_saved_model(spark, data_dir).toPandas()

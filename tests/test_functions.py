@@ -167,7 +167,8 @@ def test_heading_comes_from_the_last_qualifying_meta_tag(spark):
     first = '<meta property="og:title" content="first">'
     cases = {
         first + "<meta content=last property=x:TITLE>": "last",
-        first + "<meta property='title:subtitle' content='no'><meta name=og:title content=no>": "first",
+        first + "<meta property='title:subtitle' content='no'>": "first",
+        first + "<meta name=og:title content=no>": "first",
         first + '<meta property="card:title">': None,
         first + '<meta property="card:title" content="&nbsp;"/>': "",
         first + '<!-- <meta property="og:title" content="no"> -->': "first",
@@ -184,7 +185,7 @@ def test_payload_comes_from_the_first_script_that_starts_with_the_variable(spark
 
     cases = {
         script("window._sharedData = 1;") + script("window._sharedData = 2;"): "1",
-        script(" window._sharedData = 1;") + script('window._sharedData = "<b>&amp;";'): '"<b>&amp;"',
+        script(" window._sharedData = 1;") + script("window._sharedData = <b>&amp;;"): "<b>&amp;",
         script("WINDOW._sharedData = 1;"): "",
         f"<!--{script('window._sharedData = 1;')}-->": "",
     }

@@ -52,7 +52,7 @@ def csv_rows(folder: str) -> list[dict]:
 
 
 @pytest.mark.parametrize("job", ONE_SHOT_JOBS)
-def test_existing_output_is_refused_and_strict_mode_fails_on_bad_input(spark, odd_dir, tmp_path, job):
+def test_existing_output_and_in_strict_mode_bad_input_are_refused(spark, odd_dir, tmp_path, job):
     inputs = paths(odd_dir, *ONE_SHOT_JOBS[job])
     with pytest.raises(FileExistsError):
         job(spark, *inputs, str(tmp_path))
@@ -63,7 +63,7 @@ def test_existing_output_is_refused_and_strict_mode_fails_on_bad_input(spark, od
 
 def test_failing_catalogue_rows_keep_their_values(spark, tmp_path, output):
     rows = [make.flare(1), make.flare(2, dursec=None, peakcpers=2.5, energy_band="12-25")]
-    (catalogue,) = paths(make.write_tables(tmp_path / "in", flare_catalogue=rows), "flare_catalogue")
+    catalogue = table_path(make.write_tables(tmp_path, flare_catalogue=rows), "flare_catalogue")
     with pytest.raises(BadInputError, match="dursec: missing"):
         flares.check_catalogue_rows(spark, catalogue, output, strict=True)
     flares.check_catalogue_rows(spark, catalogue, output)
@@ -87,7 +87,7 @@ def test_tuning_shows_the_first_train_rows(spark, odd_dir, output):
 
 
 def test_extraction_writes_posts_skips_dead_pages_and_quarantines_the_rest(spark, tmp_path, output):
-    htmls = {"live": make.page_html(), "dead": make.page_html("Not found"), "bare": "<title>a</title>"}
+    htmls = {"live": make.page_html(), "dead": make.page_html("Not"), "bare": "<title>a</title>"}
     data = make.write_tables(
         tmp_path / "in",
         post_links=[make.link(no, url) for no, url in enumerate(["live", *htmls, "unknown"])],
@@ -147,7 +147,8 @@ def test_steps_connect_through_their_raw_files(spark, tmp_path, capsys):
 
 def test_command_line_reports_bad_input_and_runs_named_queries(spark, odd_dir, output, capsys):
     catalogue = table_path(odd_dir, "flare_catalogue")
-    assert cli.main(["export-labels", "--catalogue", catalogue, "--output", output, "--strict"]) == 1
+    export = ["export-labels", "--catalogue", catalogue, "--output", output]
+    assert cli.main([*export, "--strict"]) == 1
     assert "Bad input" in capsys.readouterr().err
     assert cli.main(["query", "date_flares", "--data", odd_dir, "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output), run_sql("date_flares", odd_dir))
@@ -172,7 +173,8 @@ def test_all_steps_count_what_the_single_steps_make(spark, any_dir, tmp_path, ou
     strong, dated = (column(run_sql(n, chained), "month") for n in ("strong_flares", "valid_posts"))
     matches = run_sql("catalogue_match_counts", chained).to_pandas()
 
-    months = all_steps.run_all_steps(spark, *paths(any_dir, *ALL_STEPS_INPUTS), output).rows.collect()
+    inputs = paths(any_dir, *ALL_STEPS_INPUTS)
+    months = all_steps.run_all_steps(spark, *inputs, output).rows.collect()
     assert sorted(row.month for row in months) == list(range(1, 13))
     assert sum(row.n_test for row in months) == sum(row.n_predicted for row in months) > 0
     for row in months:
@@ -182,7 +184,7 @@ def test_all_steps_count_what_the_single_steps_make(spark, any_dir, tmp_path, ou
         assert row.n_test <= row.n_distinct == len(own.drop_duplicates(list(MONTH_FEATURES)))
 
 
-def test_a_stopped_run_redoes_only_its_unfinished_steps(spark, odd_dir, tmp_path, output, monkeypatch):
+def test_a_stopped_run_redoes_only_unfinished_steps(spark, odd_dir, tmp_path, output, monkeypatch):
     inputs = paths(odd_dir, *ALL_STEPS_INPUTS)
     uninterrupted = all_steps.run_all_steps(spark, *inputs, str(tmp_path / "whole")).rows
 

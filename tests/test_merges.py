@@ -17,7 +17,8 @@ SCHEMA = "key string, n bigint"
 
 
 def totals(spark, path: str) -> MergeTable:
-    return MergeTable(spark, path, SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    total = F.sum("n").alias("n")
+    return MergeTable(spark, path, SCHEMA, lambda rows: rows.groupBy("key").agg(total))
 
 
 def test_a_delivery_counts_once_before_and_after_a_snapshot(spark, output, monkeypatch):
@@ -43,12 +44,14 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, output):
 
 def test_flare_versions_win_by_time_and_not_by_order_of_merging(spark, output):
     def books(workbook_id: int, hours: int, *rows):
-        return make.frame(spark, "workbooks", [make.workbook(workbook_id, "flares", make.xlsx(rows), hours)])
+        book = make.workbook(workbook_id, "flares", make.xlsx(rows), hours)
+        return make.frame(spark, "workbooks", [book])
 
     cells, flares = make.flare_cells, CurrentFlares(spark, output)
     flares.add_workbooks("later", books(1, 5, cells(1, dursec=11), cells(2, dursec="bad")))
     flares.add_workbooks("tied", books(2, 0, cells(1, dursec=12), cells(3, dursec=13), cells(4)))
-    flares.add_catalogue("base", make.frame(spark, "flare_catalogue", [*map(make.flare, (1, 2, 3))]))
+    catalogue = make.frame(spark, "flare_catalogue", [make.flare(no) for no in (1, 2, 3)])
+    flares.add_catalogue("base", catalogue)
     assert sorted(flares.read().select("flareid", "dursec", "source").collect()) == [
         (1, 11, "workbook"),
         (2, 400, "catalogue"),
@@ -77,7 +80,8 @@ def test_posts_are_inserted_updated_deleted_and_not_revived(spark, output):
         (make.page_html(display_src="late"), 2, []),
     ]
     for no, (html, hours, expected) in enumerate(steps):
-        posts.add_pages(str(no), make.frame(spark, "post_pages", [make.fetch(no, "a", html, hours)]))
+        pages = make.frame(spark, "post_pages", [make.fetch(no, "a", html, hours)])
+        posts.add_pages(str(no), pages)
         posts.table.compact()
         assert column(posts.read(), "urllink") == expected
 
@@ -91,6 +95,8 @@ def test_ledger_resumes_at_the_first_unfinished_load(spark, odd_dir, output, mon
             raise InterruptedError
         return apply(self, year, counts)
 
+    update_match_ledger(spark, *inputs, output, last_year=2014)
+    assert ledger.loads()[-1] == 2014
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(MatchLedger, "apply", apply_until_2016)
         update_match_ledger(spark, *inputs, output)

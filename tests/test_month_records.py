@@ -97,5 +97,6 @@ def test_frequent_matches(spark, any_dir):
     found = month_models.approx_frequent_matches(spark, any_dir).toPandas().set_index(KEY)
     shares = lines / lines.sum()
     assert set(found.n_matches) == {lines.sum()}
-    assert set(lines[shares >= 0.002].index) <= set(found.index) <= set(lines[shares >= 0.001].index)
+    assert set(lines[shares >= 0.002].index) <= set(found.index)
+    assert set(found.index) <= set(lines[shares >= 0.001].index)
     assert (found.n_copies - lines[found.index]).abs().max() <= 0.001 * lines.sum()

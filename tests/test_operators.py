@@ -58,7 +58,9 @@ def test_running_totals_per_group(spark, descending):
     rows = local_table(spark, [(k, x) for k, xs in groups.items() for x in xs], "key string, x int")
     totals = ordering.running_totals(rows, ["x"], {"sum": F.col("x")}, ["key"], descending)
     assert set(totals.collect()) == {
-        (key, x, total, sum(xs)) for key, xs in groups.items() for x, total in zip(xs, accumulate(xs))
+        (key, x, total, sum(xs))
+        for key, xs in groups.items()
+        for x, total in zip(xs, accumulate(xs))
     }
 
 
@@ -68,8 +70,8 @@ def test_one_group_is_numbered_by_many_tasks(spark, as_if_large):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, how):
-    other = local_table(spark, [(0, "a"), (0, "b"), (20_000, "c"), (None, "d")], "key long, x string")
-    rows = skewed(spark)
+    partners = [(0, "a"), (0, "b"), (20_000, "c"), (None, "d")]
+    rows, other = skewed(spark), local_table(spark, partners, "key long, x string")
     assert_same_rows(joins.salted_join(rows, other, ["key"], how), rows.join(other, "key", how))
 
 
@@ -160,7 +162,8 @@ def test_areas_under_the_roc_curve_against_all_pairs(spark):
     rows = local_table(spark, [*listed, ("one label", 1, 0.5)], "g string, label int, score double")
 
     for area, error in ((metrics.area_under_roc, 1e-12), (metrics.approx_area_under_roc, 0.004)):
-        assert dict(area(rows, ["g"]).select("g", "auc").collect()) == pytest.approx(expected, abs=error)
+        areas = dict(area(rows, ["g"]).select("g", "auc").collect())
+        assert areas == pytest.approx(expected, abs=error)
 
 
 def test_smallest_tied_candidate_wins(spark):

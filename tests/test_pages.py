@@ -34,7 +34,8 @@ def test_headings(spark, any_dir):
 
 def test_media_fields(spark, any_dir):
     expected = pick(read_fetches(any_dir), "fetch_id", "urllink", "isvideo", "location", "place")
-    assert_same_rows(with_plain_locations(records(pages.page_media_fields(spark, any_dir))), expected)
+    extracted = with_plain_locations(records(pages.page_media_fields(spark, any_dir)))
+    assert_same_rows(extracted, expected)
 
 
 def test_posts_come_from_each_links_latest_page(spark, any_dir):
@@ -65,7 +66,10 @@ def test_yield_by_hashtag(spark, any_dir):
     for link, page in links_with_pages(any_dir):
         counts[link["hashtag"]].update(["links", *outcomes(page)])
     names = "links unresolved no_title dead no_metadata no_media posts dead_with_post".split()
-    expected = [{"hashtag": tag} | {f"n_{n}": seen[n] for n in names} for tag, seen in counts.items()]
+    expected = [
+        {"hashtag": hashtag} | {f"n_{name}": seen[name] for name in names}
+        for hashtag, seen in counts.items()
+    ]
     assert_same_rows(pages.scrape_yield_by_hashtag(spark, any_dir), expected)
 
 

@@ -1,4 +1,4 @@
-"""Text files, scratch space, published folders and the crawler. The site is made up for the tests."""
+"""Text files, scratch space, published folders and the crawler, whose site is made up."""
 
 import gzip
 import io

@@ -65,11 +65,13 @@ def test_unreadable_files_of_a_folder_give_no_cells_and_are_listed(spark, tmp_pa
         (tmp_path / "in" / name).write_bytes(content)
     assert column(scan_cells(spark, str(tmp_path / "in"), output).rows, "col_no") == [0, 0, 1, 1]
     listed = column(spark.read.parquet(f"{output}/quarantine/workbooks"), "file_name")
-    assert [name.split("/")[-1] for name in listed] == ["bad_end.xlsx", "bad_string.xlsx", "cut.xlsx"]
+    names = [path.split("/")[-1] for path in listed]
+    assert names == ["bad_end.xlsx", "bad_string.xlsx", "cut.xlsx"]
 
 
 def test_cells_of_all_workbooks(spark, any_dir):
-    assert_same_rows(flares.scan_workbooks(spark, any_dir), pick(read_cells(any_dir), *CELL_COLUMNS))
+    expected = pick(read_cells(any_dir), *CELL_COLUMNS)
+    assert_same_rows(flares.scan_workbooks(spark, any_dir), expected)
 
 
 def test_labelled_rows_of_flare_workbooks(spark, any_dir, tmp_path):
