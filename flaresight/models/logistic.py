@@ -29,6 +29,9 @@ from flaresight.sources.tables import local_table
 UNTIL_CONVERGED = 300
 TOLERANCE = 1e-11
 
+# The columns of a training block.
+POINT, LABEL, FOLD, WEIGHT = slice(-3), -3, -2, -1
+
 _MODEL_SCHEMA = """
     features array<string>, intercept double, coefficients array<double>, objective double,
     means array<double>, deviations array<double>
@@ -122,7 +125,7 @@ def fit_logistic_batch(
         if not blocks.n_rows:
             return [LogisticModel(list(features), -math.inf, zeros, 0.0, zeros, zeros)] * len(fits)
         # Centring on a typical value, not the mean, keeps a few huge values from swamping the rest.
-        centre = blocks.sum(lambda block: len(block) * np.median(block[:, :-3], axis=0))
+        centre = blocks.sum(lambda block: len(block) * np.median(block[:, POINT], axis=0))
         centre = np.round(centre / blocks.n_rows)
         sizes, strong, offsets, deviations = _moments(blocks, centre, held_out)
 
@@ -144,8 +147,8 @@ def fit_logistic_batch(
 
 def _unpack(block: np.ndarray, centre: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:
     """A block's design matrix with a leading 1, its labels, and each row's weight in each fit."""
-    design = np.column_stack([np.ones(len(block)), block[:, :-3] - centre])
-    return design, block[:, -3], (block[:, -2] != held_out[:, None]) * block[:, -1]
+    design = np.column_stack([np.ones(len(block)), block[:, POINT] - centre])
+    return design, block[:, LABEL], (block[:, FOLD] != held_out[:, None]) * block[:, WEIGHT]
 
 
 def _moments(blocks: Blocks, centre: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:

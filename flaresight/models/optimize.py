@@ -5,7 +5,6 @@ listed problems at one point each, and every call after the first counts as an i
 that does not lower the objective is halved in the next one; converged problems drop out.
 """
 
-from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -19,6 +18,14 @@ def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * right).sum(axis=1, keepdims=True)
 
 
+def _keep_improvements(best: tuple, tried: tuple, active: np.ndarray, steps: np.ndarray) -> None:
+    """Update the (points, values, ...) of ``best`` where the value fell; else halve the step."""
+    better = tried[1] < best[1][active]
+    for kept, new in zip(best, tried):
+        kept[active[better]] = new[better]
+    steps[active] = np.where(better[:, None], 1.0, steps[active] / 2)
+
+
 def _solve(hessians: np.ndarray, gradients: np.ndarray) -> np.ndarray:
     """Newton directions. Scaling to a unit diagonal first makes the features' units irrelevant."""
     diagonal = np.einsum("pii->pi", hessians)
@@ -41,10 +48,7 @@ def newton(
             break
         trial = points[active] - moves[active]
         measured = evaluate(trial, active)
-        better = measured[0] < values[active]
-        for kept, tried in zip((points, values, gradients, hessians), (trial, *measured)):
-            kept[active[better]] = tried[better]
-        steps[active] = np.where(better[:, None], 1.0, steps[active] / 2)
+        _keep_improvements((points, values, gradients, hessians), (trial, *measured), active, steps)
     return points, values
 
 
@@ -52,33 +56,32 @@ def lbfgs(
     evaluate: Evaluate, curvature: np.ndarray, max_iter: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """L-BFGS from zero on (values, gradients). ``curvature`` bounds each Hessian's diagonal."""
-    points = np.zeros_like(curvature)
-    steps, stretch = np.ones((len(points), 1)), np.ones((len(points), 1))
-    active = np.arange(len(points))
+    points, active = np.zeros_like(curvature), np.arange(len(curvature))
+    steps, stretch = np.ones((2, len(points), 1))
     values, gradients = evaluate(points, active)
-    history = deque(maxlen=LBFGS_MEMORY)
+    history = []
     for _ in range(max_iter):
-        moves = steps * _two_loop(gradients, history, stretch / curvature)
-        active = active[(_dot(moves, gradients)[:, 0] > tolerance * values)[active]]
-        if not active.size:
+        guess = stretch[active] / curvature[active]
+        moves = steps[active] * _two_loop(gradients[active], history, guess)
+        going = _dot(moves, gradients[active])[:, 0] > tolerance * values[active]
+        if not going.any():
             break
-        trial = points[active] - moves[active]
+        active, moved = active[going], -moves[going]
+        trial = points[active] + moved
         measured = evaluate(trial, active)
 
-        moved, turned = np.zeros_like(points), np.zeros_like(points)
-        moved[active], turned[active] = -moves[active], measured[1] - gradients[active]
+        turned = measured[1] - gradients[active]
         bend = _dot(moved, turned)
-        history.append((moved, turned, np.divide(1, bend, np.zeros_like(bend), where=bend > 0)))
-        np.divide(bend, _dot(turned, turned / curvature), stretch, where=bend > 0)
-
-        better = measured[0] < values[active]
-        for kept, tried in zip((points, values, gradients), (trial, *measured)):
-            kept[active[better]] = tried[better]
-        steps[active] = np.where(better[:, None], 1.0, steps[active] / 2)
+        weight = np.divide(1, bend, np.zeros_like(bend), where=bend > 0)
+        history = [tuple(part[going] for part in pair) for pair in history[1 - LBFGS_MEMORY :]]
+        history.append((moved, turned, weight))
+        expected_bend = _dot(turned, turned / curvature[active])
+        stretch[active] = np.divide(bend, expected_bend, stretch[active], where=bend > 0)
+        _keep_improvements((points, values, gradients), (trial, *measured), active, steps)
     return points, values
 
 
-def _two_loop(gradients: np.ndarray, history: deque, inverse_diagonal: np.ndarray) -> np.ndarray:
+def _two_loop(gradients: np.ndarray, history: list, inverse_diagonal: np.ndarray) -> np.ndarray:
     """The two-loop recursion of Nocedal (1980), for all problems at once."""
     direction, shares = gradients.copy(), []
     for moved, turned, weight in reversed(history):

@@ -8,6 +8,7 @@ hinge loss. All candidates, folds and classes are trained in the same passes ove
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ LANDMARKS = 256
 MAX_ITER = 50
 TOLERANCE = 1e-3
 
+# The columns of a training block.
+POINT, LABEL, FOLD = slice(-2), -2, -1
+
 # The margins of all classes, by candidate and then by held-out fold.
 Machines = list[dict[int, KernelMap]]
 
@@ -138,7 +142,7 @@ def _principal_maps(
     widths = [len(kernel_map.offsets) for kernel_map in maps]
 
     def measure(block: np.ndarray) -> np.ndarray:
-        distances = squared_distances(block[:, :-2], landmarks)
+        distances = squared_distances(block[:, POINT], landmarks)
         mapped = (kernel_map.apply(distances) for kernel_map in maps)
         return np.concatenate([(values.T @ values).ravel() for values in mapped])
 
@@ -147,6 +151,27 @@ def _principal_maps(
     return [(m.then(axes), np.maximum(squares, 0)) for m, (squares, axes) in zip(maps, spectra)]
 
 
+class _Trial(NamedTuple):
+    """Binary machines on one kernel map: the weights, class and skipped fold of each."""
+
+    kernel_map: KernelMap
+    weights: np.ndarray
+    targets: np.ndarray
+    skipped_folds: np.ndarray
+
+    def measure(self, block: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Each machine's squared hinge loss on a block, followed by the gradient of that loss."""
+        mapped = self.kernel_map.apply(distances)
+        width, padded_width = mapped.shape[1], self.weights.shape[1]
+        signs = np.where(block[:, LABEL] == self.targets[:, None], 1.0, -1.0)
+        slack = np.maximum(1 - signs * (self.weights[:, :width] @ mapped.T), 0)
+        slack *= block[:, FOLD] != self.skipped_folds[:, None]
+        sums = np.zeros((len(slack), 1 + padded_width))
+        sums[:, 0] = np.einsum("pn,pn->p", slack, slack)
+        sums[:, 1 : 1 + width] = -2 * ((slack * signs) @ mapped)
+        return sums
+
+
 def _train(
     blocks: Blocks,
     landmarks: np.ndarray,
@@ -156,40 +181,40 @@ def _train(
     max_iter: int,
 ) -> Machines:
     """Solve one problem per candidate, held-out fold and class, all padded to one width."""
-    sigmas = sorted({candidate["sigma"] for candidate in grid})
+    sigmas = sorted({params["sigma"] for params in grid})
     maps, squares = zip(*_principal_maps(blocks, landmarks, sigmas))
     cases = [
         (sigmas.index(params["sigma"]), params["c"], fold, target)
         for params, fold, target in product(grid, held_out, seen)
     ]
     map_nos, costs, skipped_folds, targets = map(np.array, zip(*cases))
-    width = max(map(len, squares))
-    padded_squares = np.array([np.pad(values, (0, width - len(values))) for values in squares])
 
     def evaluate(points: np.ndarray, problems: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by_map = {no: np.flatnonzero(map_nos[problems] == no) for no in set(map_nos[problems])}
+        trials = [
+            _Trial(maps[no], points[own], targets[problems[own]], skipped_folds[problems[own]])
+            for no, own in by_map.items()
+        ]
+
         def measure(block: np.ndarray) -> np.ndarray:
-            distances = squared_distances(block[:, :-2], landmarks)
-            sums = np.zeros((len(problems), width + 1))
-            for map_no in np.unique(map_nos[problems]):
-                own, mapped = map_nos[problems] == map_no, maps[map_no].apply(distances)
-                signs = np.where(block[:, -2] == targets[problems[own], None], 1.0, -1.0)
-                slack = np.maximum(1 - signs * (points[own, : mapped.shape[1]] @ mapped.T), 0)
-                slack *= block[:, -1] != skipped_folds[problems[own], None]
-                sums[own, : mapped.shape[1]] = -2 * ((slack * signs) @ mapped)
-                sums[own, -1] = np.einsum("pn,pn->p", slack, slack)
-            return sums
-
-        sums = costs[problems, None] * blocks.sum(measure)
-        return sums[:, -1] + np.square(points).sum(axis=1) / 2, sums[:, :-1] + points
+            distances = squared_distances(block[:, POINT], landmarks)
+            return np.vstack([trial.measure(block, distances) for trial in trials])
+
+        in_order = np.argsort(np.concatenate(list(by_map.values())))
+        sums = costs[problems, None] * blocks.sum(measure)[in_order]
+        return sums[:, 0] + np.square(points).sum(axis=1) / 2, sums[:, 1:] + points
 
+    width = max(map(len, squares))
+    padded_squares = np.array([np.pad(values, (0, width - len(values))) for values in squares])
     curvature = 1 + 2 * costs[:, None] * padded_squares[map_nos]
     weights, _ = lbfgs(evaluate, curvature, max_iter, TOLERANCE)
-    by_candidate = weights.reshape(len(grid), len(held_out), len(seen), width)
-    candidate_maps = (maps[sigmas.index(candidate["sigma"])] for candidate in grid)
-    return [
-        {fold: used.then(w[:, : len(used.offsets)].T) for fold, w in zip(held_out, by_fold)}
-        for used, by_fold in zip(candidate_maps, by_candidate)
-    ]
+
+    machines = []
+    for params, by_fold in zip(grid, weights.reshape(len(grid), len(held_out), len(seen), width)):
+        used = maps[sigmas.index(params["sigma"])]
+        unpadded = by_fold[:, :, : len(used.offsets)]
+        machines.append({fold: used.then(own.T) for fold, own in zip(held_out, unpadded)})
+    return machines
 
 
 def _out_of_fold_margins(
@@ -207,12 +232,13 @@ def _tally_folds(
     """Per candidate and fold, the held-out rows and how many of them are predicted rightly."""
 
     def measure(block: np.ndarray) -> np.ndarray:
-        distances, row_folds = squared_distances(block[:, :-2], landmarks), block[:, -1].astype(int)
+        distances = squared_distances(block[:, POINT], landmarks)
+        row_folds = block[:, FOLD].astype(int)
         tallies = np.zeros((len(machines), folds, 2))
         tallies[:, :, 0] = np.bincount(row_folds, minlength=folds)
         for candidate, by_fold in enumerate(machines):
             predicted = seen[_out_of_fold_margins(distances, row_folds, by_fold).argmax(axis=1)]
-            tallies[candidate, :, 1] = np.bincount(row_folds, predicted == block[:, -2], folds)
+            tallies[candidate, :, 1] = np.bincount(row_folds, predicted == block[:, LABEL], folds)
         return tallies
 
     return blocks.sum(measure)
@@ -235,7 +261,8 @@ def _calibrate(
     blocks: Blocks, landmarks: np.ndarray, seen: np.ndarray, by_fold: dict[int, KernelMap]
 ) -> np.ndarray:
     def held_out(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distances = squared_distances(block[:, :-2], landmarks)
-        return _out_of_fold_margins(distances, block[:, -1], by_fold), block[:, -2, None] == seen
+        distances = squared_distances(block[:, POINT], landmarks)
+        margins = _out_of_fold_margins(distances, block[:, FOLD], by_fold)
+        return margins, block[:, LABEL, None] == seen
 
     return fit_calibration(blocks, held_out, len(seen))

@@ -20,6 +20,7 @@ from flaresight.functions.numbers import uniform
 from flaresight.models.trees import between
 from flaresight.operators.features import assemble_features
 from flaresight.operators.joins import sized_join
+from flaresight.operators.validation import first_missing
 from flaresight.sources.scratch import materialize
 from flaresight.sources.tables import as_arrow_schema
 
@@ -94,8 +95,10 @@ class Trunk:
         return 1 + sum(tier.new_cells for tier in self.tiers)
 
     def route(self, rows: DataFrame) -> DataFrame:
-        """Add the ``_cell`` that each row falls in."""
-        routed = rows.withColumn("_cell", F.lit("root"))
+        """Add the ``_cell`` that each row falls in. A null feature is an error."""
+        complete = first_missing({name: F.col(name) for name in self.target.features}).isNull()
+        root = F.when(complete, "root").otherwise(F.raise_error("A tree's feature is null"))
+        routed = rows.withColumn("_cell", root)
         for tier in self.tiers:
             routed = materialize(tier.descend(routed, self.target.features))
         return routed

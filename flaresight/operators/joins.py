@@ -14,24 +14,26 @@ from flaresight.operators.projection import stack
 BROADCAST_ROWS = 200_000
 # A key with fewer rows than this is never worth spreading.
 MIN_HOT_ROWS = 2_000
+SLICES_PER_QUARTER = 4
 # The most copies of one row that a single task makes.
 COPIES_PER_CHUNK = 10_000
 
 
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many slices cut each key's rows to a quarter of a task's share; None if no key needs two.
+    """Into how many slices to cut each row's key; None if no key is hot.
 
-    Fewer than four keys per task can be that large, so only so many counts are collected. They are
-    rounded up to powers of two, which leaves a few set lookups per row.
+    A key is hot if it would fill a quarter of a task's share. Fewer than four per task can be, so
+    only so many counts are collected. Each quarter gets several slices, which lets hashing deal
+    them evenly. Their number is a power of two, which leaves a few set lookups per row.
     """
     key, quarters = F.xxhash64(*keys), 4 * shuffle_partitions(rows)
     counts = rows.select(key.alias("key")).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(quarters + 1).collect())
-    slice_rows = max(largest.pop(None, 0) / quarters, MIN_HOT_ROWS)
+    quarter = largest.pop(None, 0) / quarters
     hot = defaultdict(list)
     for key_hash, count in largest.items():
-        if count > slice_rows:
-            hot[2 ** math.ceil(math.log2(count / slice_rows))].append(key_hash)
+        if count > max(quarter, MIN_HOT_ROWS):
+            hot[2 ** math.ceil(math.log2(SLICES_PER_QUARTER * count / quarter))].append(key_hash)
     cases = [F.when(key.isin(hashes), slices) for slices, hashes in hot.items()]
     return F.coalesce(*cases, F.lit(1)) if cases else None
 
@@ -59,7 +61,8 @@ def sized_join(
     """Broadcast ``other`` if its count of ``other_rows`` is small, and salt the join if not."""
     if other_rows <= BROADCAST_ROWS:
         return skewed.join(F.broadcast(other), list(keys), how)
-    return salted_join(skewed, other, keys, how)
+    # Spark's size estimate overlooks the copies that salting makes, so rule a broadcast out.
+    return salted_join(skewed, other.hint("merge"), keys, how)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

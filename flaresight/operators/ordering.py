@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,26 @@ def _with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFram
     return Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)
 
 
+def _carried_totals(
+    per_range: DataFrame, names: Sequence[str], by: Sequence[str], descending: bool
+) -> DataFrame:
+    """Turn each range's sums into those of the ranges before it, and add those of all ranges.
+
+    A group has one row per range here. Without groups, that is few enough to add up directly.
+    """
+    if not by:
+        sums = per_range.toArrow().to_pandas().sort_values("_range", ascending=not descending)
+        for name in names:
+            sums[f"{name}_overall"] = sums[name].sum()
+            sums[name] = sums[name].cumsum() - sums[name]
+        return per_range.sparkSession.createDataFrame(pa.table(sums.reset_index(drop=True)))
+    all_ranges = Window.partitionBy(*by)
+    ranges_so_far = all_ranges.orderBy(F.desc("_range") if descending else F.asc("_range"))
+    overall = {f"{name}_overall": F.sum(name).over(all_ranges) for name in names}
+    before = {name: F.sum(name).over(ranges_so_far) - F.col(name) for name in names}
+    return per_range.withColumns(overall | before)
+
+
 def running_totals(
     rows: DataFrame,
     order_by: Sequence[str],
@@ -60,16 +81,8 @@ def running_totals(
     cuts = cut_points(rows, order_by[0]) if cuts is None else cuts
     direction = F.desc if descending else F.asc
     ranged = _with_range(rows, order_by[0], cuts).withColumns(dict(totals))
-
-    # These two windows hold one row per range.
-    all_ranges = Window.partitionBy(*by)
-    ranges_so_far = all_ranges.orderBy(direction("_range"))
-    carried = (
-        ranged.groupBy(*by, "_range")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .withColumns({f"{name}_overall": F.sum(name).over(all_ranges) for name in totals})
-        .withColumns({name: F.sum(name).over(ranges_so_far) - F.col(name) for name in totals})
-    )
+    per_range = ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in totals))
+    carried = _carried_totals(per_range, list(totals), by, descending)
     rows_so_far = (
         Window.partitionBy(*by, "_range")
         .orderBy(F.col("_is_row").asc_nulls_first(), *map(direction, order_by))

@@ -99,14 +99,10 @@ def rule_breakdown(flares: DataFrame, thresholds: Thresholds = Thresholds()) ->
     )
     size = F.col("rank_overall")
     touches_middle = size.between(2 * (F.col("rank") - F.col("n")), 2 * F.col("rank"))
-    groups = (
-        ranked.where(touches_middle)
-        .groupBy(*group)
-        .agg(
-            F.max(size).alias("n_flares"),
-            F.max(F.col("seconds_overall") / size).alias("mean_dursec"),
-            F.avg("totalpeakcnts").alias("median_totalpeakcnts"),
-        )
+    groups = ranked.groupBy(*group).agg(
+        F.max(size).alias("n_flares"),
+        F.max_by(F.col("seconds") / size, "rank").alias("mean_dursec"),
+        F.avg(F.when(touches_middle, F.col("totalpeakcnts"))).alias("median_totalpeakcnts"),
     )
     share = F.col("n_flares") / F.sum("n_flares").over(Window.partitionBy(*BAND))
     return groups.select(

@@ -196,10 +196,9 @@ def latest_flare_before(flares: DataFrame, posts: DataFrame) -> DataFrame:
     """
     flare_date = F.col("flare_date")
     largest_first = F.struct("totalpeakcnts", F.bitwise_not("row_id"))
-    daily = flares.groupBy("flare_date").agg(
-        F.max_by(F.struct("row_id", "flareid"), largest_first).alias("flare")
-    )
-    year_starts = flares.groupBy(F.year(flare_date)).agg(F.min(flare_date).alias("first"))
+    largest = F.max_by(F.struct("row_id", "flareid"), largest_first)
+    daily = materialize(flares.groupBy("flare_date").agg(largest.alias("flare")))
+    year_starts = daily.groupBy(F.year(flare_date)).agg(F.min(flare_date).alias("first"))
     next_date = F.coalesce(
         F.lead(flare_date).over(Window.partitionBy(F.year(flare_date)).orderBy(flare_date)),
         F.array_min(F.filter("year_starts", lambda start: start > flare_date)),

@@ -79,7 +79,7 @@ def test_crawl_fetches_each_url_once_retries_and_resumes(spark, tmp_path, output
 
     urls = ["fine", "fine", "gone", "busy", "slow", None]
     links = make.frame(spark, "post_links", [make.link(no, url) for no, url in enumerate(urls)])
-    first = sorted(crawl(links, output, UNTHROTTLED, site, urls_per_commit=2).collect())
+    first = sorted(crawl(links, output, UNTHROTTLED, site, urls_per_batch=2).collect())
     assert [link.http_status for link in first] == [200, 200, 404, 200, None, None]
     assert sorted(requests.read_text().split()) == ["busy", "busy", "fine", "gone", "slow", "slow"]
 
