@@ -22,6 +22,11 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def json_text(value: Column) -> Column:
+    """A variant written as JSON, or null for JSON's ``null``."""
+    return F.when(~F.is_variant_null(value), F.to_json(value))
+
+
 def json_integer(value: Column) -> Column:
     """A variant that is a JSON integer as a bigint. Fractions, strings and booleans give null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

@@ -21,6 +21,7 @@ from flaresight.models.blocks import Blocks, training_blocks
 from flaresight.models.optimize import newton
 from flaresight.models.tuning import NO_FOLD, Search, choose
 from flaresight.operators.metrics import area_under_roc
+from flaresight.operators.ordering import cut_points
 from flaresight.operators.projection import select_features
 from flaresight.operators.splitting import FOLDS, SEED, random_folds
 from flaresight.sources.tables import local_table
@@ -214,11 +215,15 @@ def cross_validate(
 
     terms = F.lit(np.ravel([[model.intercept, *model.coefficients] for model in models]))
     case = F.col("fold") * len(reg_params) + F.col("candidate")
-    scored = folded.withColumn("candidate", F.explode(F.lit(list(range(len(reg_params))))))
-    scored = scored.withColumn("score", _log_odds(terms, features, case * (1 + len(features))))
+    score = _log_odds(terms, features, case * (1 + len(features)))
+    every_candidate = folded.withColumn("candidate", F.explode(F.lit(list(range(len(reg_params))))))
+    # One candidate per row has the same spread of scores, which is all that balancing needs.
+    any_candidate = folded.withColumn("candidate", F.pmod(F.hash(*keys), F.lit(len(reg_params))))
+    cuts = cut_points(any_candidate.withColumn("score", score), "score")
+    scored = every_candidate.withColumn("score", score)
     areas = {
         (area.fold, area.candidate): (area.n_strong + area.n_weak, area.n_strong, area.auc)
-        for area in area_under_roc(scored, ["fold", "candidate"]).collect()
+        for area in area_under_roc(scored, ["fold", "candidate"], cuts).collect()
     }
     scores = local_table(
         rows.sparkSession,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from flaresight.sources.tables import local_table
 from flaresight.sources.xlsx import UNREADABLE, read_sheet
 
 SHEET_ROW_SCHEMA = """
@@ -21,8 +22,12 @@ def read_workbook_folder(spark: SparkSession, path: str, kind: str | None = None
 
     A file keeps its ``workbook_id`` from run to run for as long as its path and content stay.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    return files.select(
+    reader = spark.read.options(pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile").withColumn("path", F.input_file_name())
+    # A scan passes over files of length zero, which must still be reported as unreadable.
+    listed = local_table(spark, [(name,) for name in files.inputFiles()], "path string")
+    empty = listed.join(files, "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path", "content").alias("workbook_id"),
         F.lit(kind).cast("string").alias("kind"),
         F.col("path").alias("file_name"),

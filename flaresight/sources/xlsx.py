@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import string
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
@@ -23,6 +24,10 @@ UNREADABLE = (
 # The size of a sheet, as the file format limits it.
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
+# XML up to this size is parsed in one go, which is much faster than streaming it.
+MAX_TREE_BYTES = 4 << 20
+
+_LETTER_VALUES = {letter: place % 26 + 1 for place, letter in enumerate(string.ascii_letters)}
 
 Cell = tuple[int, float | None, str | None]
 
@@ -74,7 +79,11 @@ def _parts_of_kind(relations: dict[str, tuple[str, str]], wanted: str) -> list[s
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the ``name`` elements of a part, so that its XML tree is never held whole."""
+    """The ``name`` elements of a part. A large one is streamed, so its tree is never held whole."""
+    if archive.getinfo(part).file_size <= MAX_TREE_BYTES:
+        root = ElementTree.fromstring(archive.read(part))
+        yield from root.iter(_namespace(root) + name)
+        return
     suffix = "}" + name
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
@@ -83,9 +92,13 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
                 element.clear()
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
+
+
 def _rich_text(item: ElementTree.Element) -> str:
     """A string item's plain text or its runs joined. Phonetic guides are not part of it."""
-    namespace = item.tag[: item.tag.index("}") + 1]
+    namespace = _namespace(item)
     runs = (item, *item.findall(namespace + "r"))
     return "".join(run.findtext(namespace + "t", "") for run in runs)
 
@@ -98,7 +111,7 @@ def _numbered_rows(
     for row in rows:
         row_no = int(row.get("r", row_no + 1))
         col_no, cells, has_values = -1, [], False
-        namespace = row.tag.removesuffix("row")
+        namespace = _namespace(row)
         for cell in row.findall(namespace + "c"):
             address = cell.get("r")
             col_no = _column_number(address) if address else col_no + 1
@@ -115,8 +128,8 @@ def _numbered_rows(
 
 def _column_number(address: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + _LETTER_VALUES[letter]
     return number - 1
 
 

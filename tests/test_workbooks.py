@@ -3,10 +3,13 @@
 import re
 from collections import defaultdict
 
+import pytest
+
 from flaresight.jobs.flares import scan_cells
 from flaresight.plans.sheets import FLARE_LAYOUT
 from flaresight.queries import flares, merges
 from flaresight.schemas import FLARE_FEATURES, REVIEW_FIELDS
+from flaresight.sources import xlsx
 from flaresight.sources.workbooks import scan_workbooks, sheet_cells
 from tests import builders as make
 from tests.brute_force import pick, read_cells, table_rows
@@ -30,7 +33,9 @@ def labelled_sheet_rows(data_dir: str, scratch) -> list[dict]:
     return [listed[row["row_id"]] | row for row in records(valid)]
 
 
-def test_every_kind_of_cell(spark):
+@pytest.mark.parametrize("max_tree_bytes", [0, xlsx.MAX_TREE_BYTES])
+def test_every_kind_of_cell(spark, monkeypatch, max_tree_bytes):
+    monkeypatch.setattr(xlsx, "MAX_TREE_BYTES", max_tree_bytes)
     shared = "<si><t> padded </t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>x</t></rPh></si>"
     rows = (
         '<row r="1"><c r="A1"><v>1</v></c></row>'
@@ -54,7 +59,8 @@ def test_unreadable_files_of_a_folder_give_no_cells_and_are_listed(spark, tmp_pa
     good = make.xlsx([[1, "a"]])
     files = {
         "good.xlsx": good,
-        "nested/again.xlsx": good,
+        "nested/sent again é.XLSX": good,
+        "empty.xlsx": b"",
         "cut.xlsx": good[:-40],
         "bad_end.xlsx": make.xlsx(make.sheet_xml([[1], [2]]) + "<row>"),
         "bad_string.xlsx": make.xlsx('<row r="2"><c t="s"><v>5</v></c></row>'),
@@ -66,7 +72,7 @@ def test_unreadable_files_of_a_folder_give_no_cells_and_are_listed(spark, tmp_pa
     assert column(scan_cells(spark, str(tmp_path / "in"), output).rows, "col_no") == [0, 0, 1, 1]
     listed = column(spark.read.parquet(f"{output}/quarantine/workbooks"), "file_name")
     names = [path.split("/")[-1] for path in listed]
-    assert names == ["bad_end.xlsx", "bad_string.xlsx", "cut.xlsx"]
+    assert names == ["bad_end.xlsx", "bad_string.xlsx", "cut.xlsx", "empty.xlsx"]
 
 
 def test_cells_of_all_workbooks(spark, any_dir):
