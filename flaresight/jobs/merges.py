@@ -61,7 +61,7 @@ class LinkList:
     """One row per url to scrape, with how often it was collected and when it was first seen."""
 
     SCHEMA = "url string, n_links bigint, n_sheet_links bigint, first_seen timestamp"
-    RECEIPT_SCHEMA = "workbook_id bigint, file_name string, reason string"
+    QUARANTINE_SCHEMA = "workbook_id bigint, file_name string, reason string"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = MergeTable(spark, path, self.SCHEMA, self._add_up)
@@ -74,12 +74,15 @@ class LinkList:
 
     def add_workbooks(self, name: str, workbooks: DataFrame) -> bool:
         """Merge link workbooks as the delivery ``name``, except those that are already in."""
-        known = self.table.receipts(self.RECEIPT_SCHEMA).select("workbook_id")
+        known = self.table.attachments("workbooks", "workbook_id bigint")
         sheets = materialize(parse_link_sheets(workbooks).join(known, "workbook_id", "left_anti"))
         seen = accepted(sheets).withColumnRenamed("received_at", "first_seen")
-        counts = {"n_links": F.lit(0), "n_sheet_links": F.lit(1)}
-        receipt = sheets.select("workbook_id", "file_name", "reason").distinct()
-        return self.table.apply(name, seen.withColumns(counts), receipt)
+        return self.table.apply(
+            name,
+            seen.withColumns({"n_links": F.lit(0), "n_sheet_links": F.lit(1)}),
+            workbooks=sheets.select("workbook_id").distinct(),
+            quarantine=rejected(sheets, "workbook_id", "file_name"),
+        )
 
     def read(self) -> DataFrame:
         """The current list."""
@@ -87,7 +90,7 @@ class LinkList:
 
     def quarantine(self) -> DataFrame:
         """The delivered files that could not be read."""
-        return rejected(self.table.receipts(self.RECEIPT_SCHEMA))
+        return self.table.attachments("quarantine", self.QUARANTINE_SCHEMA)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

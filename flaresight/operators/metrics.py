@@ -20,10 +20,22 @@ def rmse(label: str = "label") -> Column:
     return F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(label), 2)))
 
 
-def prediction_counts(rows: DataFrame, by: Sequence[str], label: str = "label") -> DataFrame:
-    """Per group and ``prediction``: ``n`` rows, of which ``n_correct`` are right."""
-    return rows.groupBy(*by, "prediction").agg(
-        F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col(label)).alias("n_correct")
+def prediction_counts(rows: DataFrame, by: Sequence[str], name: str = "class") -> DataFrame:
+    """Per group and class: the rows predicted so, labelled so and both."""
+    confusion = rows.groupBy(*by, "label", "prediction").count()
+    predicted, actual = F.col("prediction") == F.col(name), F.col("label") == F.col(name)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        confusion.withColumn(name, F.explode(F.array_distinct(F.array("label", "prediction"))))
+        .groupBy(*by, name)
+        .agg(
+            rows_where(predicted).alias("n_predicted"),
+            rows_where(actual).alias("n_actual"),
+            rows_where(predicted & actual).alias("n_correct"),
+        )
     )
 
 

@@ -86,14 +86,8 @@ def best_candidates(month_log: DataFrame) -> DataFrame:
 def month_counts(month_log: DataFrame) -> DataFrame:
     """Per run and month: test rows predicted so, labelled so and both; precision and recall."""
     usable = drop_null_rows(month_log.where(F.col("split") == "test"), ["label", "prediction"])
-    tested = _once(usable, "label", "prediction")
-    confusion = tested.groupBy("run_id", "label", "prediction").count()
-    predicted, actual = F.col("prediction") == F.col("month"), F.col("label") == F.col("month")
-    tallies = {"n_predicted": predicted, "n_actual": actual, "n_correct": predicted & actual}
     return (
-        confusion.withColumn("month", F.explode(F.array_distinct(F.array("label", "prediction"))))
-        .groupBy("run_id", "month")
-        .agg(*(F.sum(F.when(c, F.col("count")).otherwise(0)).alias(n) for n, c in tallies.items()))
+        metrics.prediction_counts(_once(usable, "label", "prediction"), ["run_id"], "month")
         .withColumn("month_precision", F.try_divide("n_correct", "n_predicted"))
         .withColumn("month_recall", F.try_divide("n_correct", "n_actual"))
     )

@@ -33,10 +33,10 @@ class MergeTable:
         folder = f"{self.path}/deliveries"
         return {n.partition("-")[2]: f"{folder}/{n}" for n in child_names(self.spark, folder)}
 
-    def apply(self, name: str, rows: DataFrame, receipt: DataFrame | None = None) -> bool:
+    def apply(self, name: str, rows: DataFrame, **attachments: DataFrame) -> bool:
         """Merge a delivery, unless one of this name is already in. Returns whether it was new.
 
-        A ``receipt`` is stored in the same atomic step, to record what the delivery was made of.
+        ``attachments`` are other tables about the delivery, stored in the same atomic step.
         """
         if not name.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"A delivery's name may hold letters, digits, - and _, not {name!r}")
@@ -46,8 +46,8 @@ class MergeTable:
 
         def write(folder: str) -> None:
             self.merge(rows.to(StructType.fromDDL(self.schema))).write.parquet(f"{folder}/rows")
-            if receipt is not None:
-                receipt.write.parquet(f"{folder}/receipt")
+            for kind, table in attachments.items():
+                table.write.parquet(f"{folder}/{kind}")
 
         count = len(merged) + 1
         publish(self.spark, f"{self.path}/deliveries/{count:09d}-{name}", write)
@@ -66,9 +66,9 @@ class MergeTable:
         rows = read_folders(self.spark, folders, self.schema)
         return self.merge(rows) if len(folders) > 1 else rows
 
-    def receipts(self, schema: str) -> DataFrame:
-        """The receipts of all merged deliveries."""
-        folders = [f"{folder}/receipt" for folder in self.deliveries().values()]
+    def attachments(self, kind: str, schema: str) -> DataFrame:
+        """The attachments of one kind, from all merged deliveries."""
+        folders = [f"{folder}/{kind}" for folder in self.deliveries().values()]
         return read_folders(self.spark, [f for f in folders if exists(self.spark, f)], schema)
 
     def compact(self) -> None:

@@ -35,8 +35,9 @@ def test_a_delivery_counts_once_before_and_after_a_snapshot(spark, output, monke
 def test_a_stopped_merge_leaves_the_previous_table(spark, output):
     table, rows = totals(spark, output), local_table(spark, [("a", 1)], SCHEMA)
     table.apply("first", rows)
+    failing = spark.range(1).select(F.raise_error("stopped").cast("int").alias("n"))
     with pytest.raises(Exception, match="stopped"):
-        table.apply("second", rows, spark.range(1).select(F.raise_error("stopped").cast("int")))
+        table.apply("second", rows, written_after_the_rows=failing)
     assert table.read().collect() == [("a", 1)]
     table.apply("second", rows)
     assert table.read().collect() == [("a", 2)]
