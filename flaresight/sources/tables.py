@@ -1,5 +1,6 @@
 """Parquet tables with declared schemas, and SQL over named tables."""
 
+import threading
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from flaresight.schemas import TABLES
 # Parsing a row of these tables costs far more than shuffling it.
 PARSED_TABLES = frozenset({"workbooks", "post_pages", "post_lines", "match_lines"})
 
+_views_lock = threading.Lock()
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
@@ -64,9 +67,11 @@ def sql_over_views(
     spark: SparkSession, views: Mapping[str, DataFrame], query: str, result_name: str | None = None
 ) -> DataFrame:
     """Name tables, replacing earlier ones, run ``query``, and name its result on request."""
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    result = spark.sql(query)
-    if result_name:
-        result.createOrReplaceTempView(result_name)
+    # Names are shared by the whole session, so no other thread may rebind them in between.
+    with _views_lock:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        result = spark.sql(query)
+        if result_name:
+            result.createOrReplaceTempView(result_name)
     return result

@@ -1,9 +1,11 @@
 """Running a stream batch by batch, and dropping its repeats."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -42,18 +46,25 @@ def start(
     State that is never dropped must not live on the heap, so it goes to RocksDB unless the session
     has chosen a store itself.
     """
-    settings = stream.sparkSession.conf
     defaults = STATE_SETTINGS | {PARTITIONS_SETTING: str(shuffle_partitions(stream))}
-    unset = [key for key in defaults if settings.get(key, None) is None]
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
-    try:
-        for key in unset:
-            settings.set(key, defaults[key])
+    with _session_defaults(stream.sparkSession, defaults):
         return sink(writer.trigger(**trigger)).start()
-    finally:
-        for key in unset:
-            settings.unset(key)
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream copies the session's settings as it starts."""
+    with _settings_lock:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start_batches(

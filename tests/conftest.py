@@ -1,9 +1,11 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from flaresight.queries.catalog import all_queries
 from flaresight.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
@@ -17,9 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # On tables this small, the JVM's optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -63,3 +64,22 @@ def empty_dir(spark, tmp_path_factory):
 def any_dir(request):
     """The supplied tables, and then the odd ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """A future Arrow table for each (query ``name``, ``folder`` fixture) that the module tests.
+
+    A query over small tables mostly waits, so they run side by side.
+    """
+
+    def run(name: str, folder: str):
+        return all_queries()[name](spark, folder).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }

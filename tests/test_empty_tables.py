@@ -15,6 +15,7 @@ GRID_ROWS = {
 }
 
 
+@pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", all_queries())
-def test_query_over_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == GRID_ROWS.get(name, 0)
+def test_query_over_empty_tables(results, name, folder):
+    assert results[name, folder].result().num_rows == GRID_ROWS.get(name, 0)

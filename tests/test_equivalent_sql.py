@@ -8,6 +8,9 @@ from tests.compare import assert_same_rows, run_sql
 STATED_IN_SQL = [name for name in all_queries() if has_equivalent_sql(name)]
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_agrees_with_its_sql(spark, any_dir, name):
-    assert_same_rows(all_queries()[name](spark, any_dir), run_sql(name, any_dir))
+def test_query_agrees_with_its_sql(request, results, name, folder):
+    expected = run_sql(name, request.getfixturevalue(folder))
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, folder].result(), expected)
