@@ -4,10 +4,10 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flaresight.operators.ordering import shuffle_partitions
+from flaresight.operators.ordering import cut_points, running_totals, shuffle_partitions
 from flaresight.operators.projection import stack
 
 # A table of narrow rows is broadcast only when it has been counted and has at most this many.
@@ -88,30 +88,21 @@ def join_next_event(
 
     Both tables have ``key`` and a bigint ``time``. The result adds ``event_id``, the smallest
     among simultaneous events, and ``wait``; rows with no such event are left out. Rows and events
-    are never paired in bulk: their distinct instants are sorted together in buckets of length
-    ``within``, and each bucket also sees the first event of the next one.
+    are never paired in bulk: the next event is a running minimum, taken backwards over each key's
+    distinct instants. Both tables are read several times.
     """
-    bucket = F.col(time) - F.pmod(F.col(time), F.lit(within))
-    event = F.struct(time, event_id)
-    per_instant = events.groupBy(key, time).agg(F.min(event_id).alias(event_id))
-    own = per_instant.select(key, time, bucket.alias("_bucket"), event.alias("_event"))
-    borrowed = (
-        per_instant.groupBy(key, (bucket - within).alias("_bucket"))
-        .agg(F.min(event).alias("_event"))
-        .withColumn(time, F.col("_event")[time])
+    both = stack(rows.select(key, time), events.select(key, time, event_id))
+    instants = both.groupBy(key, time).agg(F.min(event_id).alias(event_id))
+    event = F.when(F.isnotnull(event_id), F.struct(time, event_id))
+    upcoming = running_totals(
+        instants,
+        [time],
+        {"_next": event},
+        [key],
+        descending=True,
+        cuts=cut_points(both, time),
+        combine=F.min,
     )
-    instants = rows.select(key, time).distinct().withColumn("_bucket", bucket)
-
-    latest_first = (
-        Window.partitionBy(key, "_bucket")
-        .orderBy(F.desc(time), F.col("_event").isNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = (
-        stack(own, borrowed, instants)
-        .withColumn("_next", F.last("_event", ignorenulls=True).over(latest_first))
-        .where(F.col("_event").isNull())
-        .select(key, time, f"_next.{event_id}", (F.col("_next")[time] - F.col(time)).alias("wait"))
-        .where(F.col("wait") <= within)
-    )
-    return salted_join(rows, answers, [key, time])
+    wait = F.col("_next")[time] - F.col(time)
+    answers = upcoming.select(key, time, f"_next.{event_id}", wait.alias("wait"))
+    return salted_join(rows, answers.where(F.col("wait") <= within), [key, time])

@@ -1,7 +1,7 @@
 """Ordered computations in which no task sorts a whole table or a whole group."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from flaresight.operators.projection import stack
 
+Aggregate = Callable[[str], Column]
+
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -41,22 +43,24 @@ def _with_range(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFram
 
 
 def _carried_totals(
-    per_range: DataFrame, names: Sequence[str], by: Sequence[str], descending: bool
+    per_range: DataFrame, by: Sequence[str], descending: bool, combine: Aggregate
 ) -> DataFrame:
-    """Turn each range's sums into those of the ranges before it, and add those of all ranges.
+    """Turn each range's totals into those of the ranges before it, and add those of all ranges.
 
     A group has one row per range here. Without groups, that is few enough to add up directly.
     """
-    if not by:
+    names = per_range.drop(*by, "_range").columns
+    if not by and combine is F.sum:
         sums = per_range.toArrow().to_pandas().sort_values("_range", ascending=not descending)
         for name in names:
             sums[f"{name}_overall"] = sums[name].sum()
             sums[name] = sums[name].cumsum() - sums[name]
         return per_range.sparkSession.createDataFrame(pa.table(sums.reset_index(drop=True)))
     all_ranges = Window.partitionBy(*by)
-    ranges_so_far = all_ranges.orderBy(F.desc("_range") if descending else F.asc("_range"))
-    overall = {f"{name}_overall": F.sum(name).over(all_ranges) for name in names}
-    before = {name: F.sum(name).over(ranges_so_far) - F.col(name) for name in names}
+    in_order = all_ranges.orderBy(F.desc("_range") if descending else F.asc("_range"))
+    earlier_ranges = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    overall = {f"{name}_overall": combine(name).over(all_ranges) for name in names}
+    before = {name: combine(name).over(earlier_ranges) for name in names}
     return per_range.withColumns(overall | before)
 
 
@@ -67,11 +71,12 @@ def running_totals(
     by: Sequence[str] = (),
     descending: bool = False,
     cuts: Sequence[float] | None = None,
+    combine: Aggregate = F.sum,
 ) -> DataFrame:
     """Add exact running sums within each ``by`` group, the current row included.
 
     Each entry of ``totals`` gives two columns: the running sum under its name, and the sum over the
-    whole group under ``<name>_overall``.
+    whole group under ``<name>_overall``. ``combine`` may also be ``F.min`` or ``F.max``.
 
     ``order_by`` must be unique within a group and start with a numeric column that is never null.
     That column is cut into ranges, and each range is summed on its own, starting from one extra
@@ -79,16 +84,16 @@ def running_totals(
     may come from a cheaper table with the same column. ``rows`` is read more than once.
     """
     cuts = cut_points(rows, order_by[0]) if cuts is None else cuts
-    direction = F.desc if descending else F.asc
     ranged = _with_range(rows, order_by[0], cuts).withColumns(dict(totals))
-    per_range = ranged.groupBy(*by, "_range").agg(*(F.sum(name).alias(name) for name in totals))
-    carried = _carried_totals(per_range, list(totals), by, descending)
+    per_range = ranged.groupBy(*by, "_range").agg(*(combine(name).alias(name) for name in totals))
+    carried = _carried_totals(per_range, by, descending, combine)
+
     rows_so_far = (
         Window.partitionBy(*by, "_range")
-        .orderBy(F.col("_is_row").asc_nulls_first(), *map(direction, order_by))
+        .orderBy(F.asc_nulls_first("_is_row"), *map(F.desc if descending else F.asc, order_by))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {name: F.sum(name).over(rows_so_far) for name in totals}
+    running = {name: combine(name).over(rows_so_far) for name in totals}
     overall = {f"{name}_overall": F.first(f"{name}_overall").over(rows_so_far) for name in totals}
     return (
         stack(ranged.withColumn("_is_row", F.lit(True)), carried)
