@@ -1,7 +1,5 @@
 """Job inputs. A path may hold the Parquet table, or the raw files that the table is made from."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +8,20 @@ from flaresight.operators.ordering import add_row_index
 from flaresight.operators.validation import enforce_schema
 from flaresight.plans.sheets import parse_flare_sheets, parse_link_sheets, parse_review_sheets
 from flaresight.schemas import REVIEW_FIELDS, TABLES
-from flaresight.sources.folders import first_file_name
+from flaresight.sources.folders import leading_bytes
 from flaresight.sources.scratch import materialize
 from flaresight.sources.tables import read_parquet
 from flaresight.sources.text import scan_lines
-from flaresight.sources.workbooks import read_workbook_folder
+from flaresight.sources.workbooks import read_workbook_folder, workbook_files
+
+PARQUET_MAGIC = b"PAR1"
 
 # Kept with rows that come from workbooks, so that a quarantine can point into the file.
 SHEET_ORIGIN = "file_name string, row_no int, sheet_problem string"
 
 
-def _suffix(spark: SparkSession, path: str) -> str:
-    return posixpath.splitext(first_file_name(spark, path) or "")[1].lower()
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return leading_bytes(spark, path, len(PARQUET_MAGIC)) == PARQUET_MAGIC
 
 
 def _as_table(sheet_rows: DataFrame, table: str, id_column: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def _as_table(sheet_rows: DataFrame, table: str, id_column: str | None = None) -
 
 
 def _load_lines(spark: SparkSession, path: str, table: str, time_column: str) -> DataFrame:
-    if _suffix(spark, path) == ".parquet":
+    if _is_parquet(spark, path):
         return read_parquet(spark, path, table)
     lines = scan_lines(spark, path).withColumnRenamed("modified_at", time_column)
     return enforce_schema(lines, TABLES[table])
@@ -40,14 +40,14 @@ def _load_lines(spark: SparkSession, path: str, table: str, time_column: str) ->
 
 def load_workbooks(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
     """The ``workbooks`` table, or ``.xlsx`` files that are all of one ``kind``."""
-    if _suffix(spark, path) == ".parquet":
+    if _is_parquet(spark, path):
         return read_parquet(spark, path, "workbooks")
     return read_workbook_folder(spark, path, kind)
 
 
 def load_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """The ``flare_catalogue`` table, or flare workbooks."""
-    if _suffix(spark, path) == ".parquet":
+    if _is_parquet(spark, path):
         return read_parquet(spark, path, "flare_catalogue")
     sheet_rows = parse_flare_sheets(read_workbook_folder(spark, path, "flares"))
     return _as_table(sheet_rows, "flare_catalogue", "row_id")
@@ -55,10 +55,9 @@ def load_catalogue(spark: SparkSession, path: str) -> DataFrame:
 
 def load_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The ``reviewed_flares`` table, label workbooks, or a CSV export of labelled flares."""
-    suffix = _suffix(spark, path)
-    if suffix == ".parquet":
+    if _is_parquet(spark, path):
         return read_parquet(spark, path, "reviewed_flares")
-    if suffix == ".csv":
+    if not workbook_files(spark, path).inputFiles():
         typed = {name: parse_integer(F.col(name)) for name in REVIEW_FIELDS}
         rows = spark.read.csv(path, header=True).withColumns(typed)
         return enforce_schema(rows, TABLES["reviewed_flares"])
@@ -68,7 +67,7 @@ def load_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 def load_links(spark: SparkSession, path: str) -> DataFrame:
     """The ``post_links`` table, or link workbooks."""
-    if _suffix(spark, path) == ".parquet":
+    if _is_parquet(spark, path):
         return read_parquet(spark, path, "post_links")
     sheet_rows = parse_link_sheets(read_workbook_folder(spark, path, "links"))
     collected = sheet_rows.withColumnRenamed("received_at", "collected_at")

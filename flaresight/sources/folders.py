@@ -1,7 +1,8 @@
 """Folder operations on any file system that the cluster's Hadoop configuration knows."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,21 +42,32 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not is_hidden(name))
 
 
-def first_file_name(spark: SparkSession, path: str) -> str | None:
-    """The name of some visible file at or under ``path``, found without listing all of them."""
+def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of some visible, non-empty file that ``path`` names or holds; empty if it has none.
+
+    Only as much is listed as it takes to find one such file.
+    """
     file_system, location = locate(spark, path)
-    if not file_system.exists(location):
+
+    def children(folder) -> Iterator:
+        statuses = file_system.listStatusIterator(folder)
+        while statuses.hasNext():
+            if not is_hidden((status := statuses.next()).getPath().getName()):
+                yield status
+
+    def files(statuses: Iterable) -> Iterator:
+        for status in statuses:
+            if status.isDirectory():
+                yield from files(children(status.getPath()))
+            elif status.getLen():
+                yield status.getPath()
+
+    if not (matches := file_system.globStatus(location)):
         raise FileNotFoundError(f"The input path does not exist: {path}")
-    statuses = file_system.listStatusIterator(location)
-    while statuses.hasNext():
-        status = statuses.next()
-        name = status.getPath().getName()
-        if is_hidden(name):
-            continue
-        found = name if status.isFile() else first_file_name(spark, status.getPath().toString())
-        if found:
-            return found
-    return None
+    if (file := next(files(matches), None)) is None:
+        return b""
+    with closing(file_system.open(file)) as stream:
+        return bytes(stream.readNBytes(count))
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
@@ -76,7 +88,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> b
     """
     if is_published(spark, path):
         return False
-    attempt = f"{posixpath.dirname(path.rstrip('/'))}/_attempt-{uuid4().hex}"
+    attempt = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_attempt-{uuid4().hex}")
     write(attempt)
     file_system, marker = locate(spark, f"{attempt}/{FINISHED_MARKER}")
     file_system.create(marker).close()

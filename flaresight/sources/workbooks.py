@@ -17,15 +17,22 @@ SHEET_ROW_SCHEMA = """
 """
 
 
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.xlsx`` files at or under a path, as Spark's binary file source gives them."""
+    reader = spark.read.options(pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
+    return reader.load(path, "binaryFile").withColumn("path", F.input_file_name())
+
+
 def read_workbook_folder(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
     """One ``.xlsx`` file, or all under a folder, in the shape of the ``workbooks`` table.
 
     A file keeps its ``workbook_id`` from run to run for as long as its path and content stay.
     """
-    reader = spark.read.options(pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True)
-    files = reader.load(path, "binaryFile").withColumn("path", F.input_file_name())
+    files = workbook_files(spark, path)
+    if not (names := files.inputFiles()):
+        raise FileNotFoundError(f"There is no .xlsx file at {path}")
     # A scan passes over files of length zero, which must still be reported as unreadable.
-    listed = local_table(spark, [(name,) for name in files.inputFiles()], "path string")
+    listed = local_table(spark, [(name,) for name in names], "path string")
     empty = listed.join(files, "path", "left_anti")
     return files.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path", "content").alias("workbook_id"),

@@ -106,6 +106,18 @@ def test_fit_depends_neither_on_the_layout_nor_on_how_sums_are_merged(spark, mon
     assert by_tree.coefficients == pytest.approx(model.coefficients, rel=1e-9)
 
 
+def test_blocks_that_are_lost_during_a_fit_are_rebuilt_exactly(spark, monkeypatch):
+    rows, add_up = planted(spark, 4_000), blocks.Blocks.sum
+    model = fit_logistic(rows, ["a", "b"], ["id"], max_iter=2)
+
+    def add_up_after_loss(self, measure):
+        self.table.unpersist(blocking=True).persist()
+        return add_up(self, measure)
+
+    monkeypatch.setattr(blocks.Blocks, "sum", add_up_after_loss)
+    assert fit_logistic(rows, ["a", "b"], ["id"], max_iter=2) == model
+
+
 def test_fold_scores_equal_those_of_separate_fits(spark):
     rows = planted(spark)
     scores = cross_validate(rows, ["a", "b"], ["id"], [0.01, 5.0], max_iter=10).scores

@@ -11,6 +11,7 @@ import pytest
 
 from flaresight import cli
 from flaresight.jobs import all_steps, flare_models, flares, matching, month_models, posts
+from flaresight.jobs.inputs import load_catalogue, load_post_lines
 from flaresight.operators.validation import BadInputError
 from flaresight.queries.matching import match_real_dates
 from flaresight.schemas import MONTH_FEATURES, POST_FIELDS, REVIEW_FIELDS
@@ -145,6 +146,16 @@ def test_steps_connect_through_their_raw_files(spark, tmp_path, capsys):
     assert "Train and test scores" in capsys.readouterr().out
 
 
+def test_inputs_are_told_apart_by_content_and_a_wrong_one_is_an_error(spark, odd_dir, tmp_path):
+    (tmp_path / "000000_0").write_bytes(Path(table_path(odd_dir, "post_lines")).read_bytes())
+    (tmp_path / "notes.txt").write_text("no workbook")
+    lines = load_post_lines(spark, f"{tmp_path}/0*")
+    assert_same_rows(lines, table_rows(odd_dir, "post_lines"))
+    for name in ("notes.txt", "absent"):
+        with pytest.raises(FileNotFoundError):
+            load_catalogue(spark, str(tmp_path / name))
+
+
 def test_command_line_reports_bad_input_and_runs_named_queries(spark, odd_dir, output, capsys):
     catalogue = table_path(odd_dir, "flare_catalogue")
     export = ["export-labels", "--catalogue", catalogue, "--output", output]

@@ -2,8 +2,11 @@
 
 import re
 from collections import defaultdict
+from contextlib import suppress
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from flaresight.jobs.flares import scan_cells
 from flaresight.plans.sheets import FLARE_LAYOUT
@@ -75,6 +78,17 @@ def test_unreadable_files_of_a_folder_give_no_cells_and_are_listed(spark, tmp_pa
     assert names == ["bad_end.xlsx", "bad_string.xlsx", "cut.xlsx", "empty.xlsx"]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.randoms(use_true_random=True))
+def test_a_damaged_file_is_read_rightly_or_called_unreadable(random):
+    intact = make.xlsx([[1, "a"]])
+    damaged = bytearray(intact)
+    for place in random.sample(range(len(damaged)), 2):
+        damaged[place] = random.randrange(256)
+    with suppress(*xlsx.UNREADABLE):
+        assert xlsx.read_sheet(bytes(damaged)) == xlsx.read_sheet(intact)
+
+
 def test_cells_of_all_workbooks(spark, any_dir):
     expected = pick(read_cells(any_dir), *CELL_COLUMNS)
     assert_same_rows(flares.scan_workbooks(spark, any_dir), expected)
