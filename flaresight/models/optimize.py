@@ -12,15 +12,21 @@ import numpy as np
 Evaluate = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 LBFGS_MEMORY = 10
+# A value that rises by less than this share has only been summed inexactly.
+SUM_ERROR = 1e-13
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * right).sum(axis=1, keepdims=True)
 
 
+def _diagonals(matrices: np.ndarray) -> np.ndarray:
+    return matrices.diagonal(axis1=1, axis2=2).copy()
+
+
 def _keep_improvements(best: tuple, tried: tuple, active: np.ndarray, steps: np.ndarray) -> None:
     """Update the (points, values, ...) of ``best`` where the value fell; else halve the step."""
-    better = tried[1] < best[1][active]
+    better = tried[1] < best[1][active] * (1 + SUM_ERROR)
     for kept, new in zip(best, tried):
         kept[active[better]] = new[better]
     steps[active] = np.where(better[:, None], 1.0, steps[active] / 2)
@@ -28,7 +34,7 @@ def _keep_improvements(best: tuple, tried: tuple, active: np.ndarray, steps: np.
 
 def _solve(hessians: np.ndarray, gradients: np.ndarray) -> np.ndarray:
     """Newton directions. Scaling to a unit diagonal first makes the features' units irrelevant."""
-    diagonal = np.einsum("pii->pi", hessians)
+    diagonal = _diagonals(hessians)
     scale = np.where(diagonal > 0, diagonal, 1.0) ** -0.5
     balanced = hessians * scale[:, :, None] * scale[:, None, :]
     inverse = np.linalg.pinv(balanced, rcond=1e-13, hermitian=True)
@@ -38,17 +44,23 @@ def _solve(hessians: np.ndarray, gradients: np.ndarray) -> np.ndarray:
 def newton(
     evaluate: Evaluate, start: np.ndarray, max_iter: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Damped Newton steps on (values, gradients, Hessians). Returns the points and their values."""
+    """Damped Newton steps on (values, gradients, Hessians). Returns the points and their values.
+
+    A few rows with enormous features can hold all steps back until their own loss has vanished. So
+    a problem has not converged, however little a step promises, while its curvature is collapsing.
+    """
     points, steps = start.copy(), np.ones((len(start), 1))
     values, gradients, hessians = evaluate(points, np.arange(len(start)))
+    collapsing = np.zeros(len(start), dtype=bool)
     for _ in range(max_iter):
         moves = steps * _solve(hessians, gradients)
-        active = np.flatnonzero(_dot(moves, gradients)[:, 0] > tolerance * values)
+        active = np.flatnonzero(collapsing | (_dot(moves, gradients)[:, 0] > tolerance * values))
         if not active.size:
             break
-        trial = points[active] - moves[active]
+        trial, curvature = points[active] - moves[active], _diagonals(hessians)
         measured = evaluate(trial, active)
         _keep_improvements((points, values, gradients, hessians), (trial, *measured), active, steps)
+        collapsing = (_diagonals(hessians) < curvature / 2).any(axis=1)
     return points, values
 
 

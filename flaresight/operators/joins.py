@@ -47,6 +47,8 @@ def salted_join(
     apply when ``other`` has just been grouped by the keys, which is the usual case for a lookup.
     ``skewed`` is read twice, and its rows should differ from each other, for instance by an id.
     """
+    if skewed.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise TypeError(f"The keys {keys} must have the same types on both sides to hash alike")
     slices = _slices_per_key(skewed, keys)
     if slices is None:
         return skewed.join(other, list(keys), how)

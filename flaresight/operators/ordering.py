@@ -31,6 +31,7 @@ def cut_points(rows: DataFrame, column: str, parts: int | None = None) -> list[f
     parts = parts or range_count(rows)
     shares = [part / parts for part in range(1, parts)]
     cuts = rows.approxQuantile(column, shares, min(0.5 / parts, 0.01)) if shares else []
+    # Adding zero turns -0.0 into 0.0, which Spark treats as the same value.
     return sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
 
 
@@ -51,11 +52,12 @@ def _carried_totals(
     """
     names = per_range.drop(*by, "_range").columns
     if not by and combine is F.sum:
-        sums = per_range.toArrow().to_pandas().sort_values("_range", ascending=not descending)
+        sums = per_range.fillna(0).toArrow().to_pandas()
+        sums = sums.sort_values("_range", ascending=not descending, ignore_index=True)
         for name in names:
             sums[f"{name}_overall"] = sums[name].sum()
             sums[name] = sums[name].cumsum() - sums[name]
-        return per_range.sparkSession.createDataFrame(pa.table(sums.reset_index(drop=True)))
+        return per_range.sparkSession.createDataFrame(pa.table(sums))
     all_ranges = Window.partitionBy(*by)
     in_order = all_ranges.orderBy(F.desc("_range") if descending else F.asc("_range"))
     earlier_ranges = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,12 +4,18 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from flaresight.queries.catalog import all_queries
 from flaresight.session import build_session
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

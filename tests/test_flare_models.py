@@ -88,6 +88,13 @@ def test_every_point_of_the_penalty_path_is_a_minimum(spark, any_dir):
         assert [fit.objective * len(rows), reached] == pytest.approx([lowest, lowest])
 
 
+def test_one_enormous_value_does_not_stall_the_fit(spark):
+    rows = planted(spark)
+    outlier = local_table(spark, [(-1, 9e18, 1e9, 3.0, 1)], rows.schema.toDDL())
+    with_outlier = fit_logistic(rows.union(outlier), ["a", "b"], ["id"])
+    assert with_outlier.objective == pytest.approx(fit_logistic(rows, ["a", "b"], ["id"]).objective)
+
+
 def test_standardised_fit_agrees_with_spark_ml(spark):
     rows, features = planted(spark), ["a", "b", "same"]
     model = fit_logistic(rows, features, ["id"], Penalty(0.3, standardized=True))

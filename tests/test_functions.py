@@ -14,7 +14,7 @@ from flaresight.functions import dates, headings, json_values, markup, numbers
 from flaresight.functions.entities import decode_entities
 from flaresight.plans.flares import Thresholds, with_label
 from flaresight.sources.tables import local_table
-from tests.builders import at, page_html, payload
+from tests.builders import at, heading, page_html, payload
 
 
 def evaluate(spark, function, types: str, inputs) -> list:
@@ -137,7 +137,7 @@ def test_every_named_entity_is_decoded(spark):
 FRAGMENTS = "& &amp &amp; &not &notin; it; lt; &#65 &#x1F30C; &#150; &#0; &#xD800; ; = x é".split()
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=60))
 def test_entities_are_decoded_once_as_the_standard_library_does(spark, texts):
     assert evaluate(spark, decode_entities, "string", texts) == [html.unescape(t) for t in texts]
@@ -204,11 +204,23 @@ def test_media_fields(spark):
     check(spark, markup.media_fields, "string", cases)
 
 
-@pytest.mark.parametrize("filler", ["<p class='a'>b</p>", "<!-- c -->", "< ", "&amp;", "x"])
-def test_very_long_pages_are_read_to_their_end(spark, filler):
+@pytest.mark.parametrize(
+    "around, filler",
+    [
+        ("{}", "<p class='a'>b</p>"),
+        ("{}", "<!-- c -->"),
+        ("{}", "< &amp;"),
+        ("<!--{}-->", " - <"),
+        ("<script>{}</script>", "a</b"),
+        ("<meta {}>", "a='b' "),
+    ],
+)
+def test_very_long_pages_are_read_to_their_end(spark, around, filler):
     def fields(page):
         media = markup.media_fields(markup.script_payload(page))
-        return F.array(markup.page_title(page), media["urllink"])
+        metadata = markup.meta_title(markup.title_tags(page))
+        return F.array(markup.page_title(page), metadata, media["urllink"])
 
-    page = filler * 300_000 + page_html(display_src="image")
-    assert evaluate(spark, fields, "string", [page]) == [["Photo by Sam", "image"]]
+    page = around.format(filler * 300_000) + page_html(display_src="image")
+    expected = ["Photo by Sam", heading("Mar 10, 2015"), "image"]
+    assert evaluate(spark, fields, "string", [page]) == [expected]

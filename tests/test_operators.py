@@ -43,7 +43,7 @@ def as_if_large(spark):
         spark.conf.unset(key)
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=6)
 @given(st.sets(st.integers(-(2**63), 2**63 - 1) | st.integers(2**62, 2**62 + 50)))
 def test_row_index_has_no_gaps(spark, ids):
     rows = local_table(spark, [(value,) for value in ids], "id bigint")
@@ -81,6 +81,11 @@ def test_salted_join_spreads_the_hot_key(spark, as_if_large):
     assert largest_task_share(joins.salted_join(rows, other, ["key"])) < 0.22
 
 
+def test_salted_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        joins.salted_join(skewed(spark), local_table(spark, [(0,)], "key int"), ["key"])
+
+
 def test_sized_join_broadcasts_only_what_is_small(spark, as_if_large, capsys):
     rows, other = skewed(spark), spark.range(10).select(F.col("id").alias("key"))
     for size, broadcasts in ((10, True), (joins.BROADCAST_ROWS + 1, False)):

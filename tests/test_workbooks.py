@@ -78,7 +78,7 @@ def test_unreadable_files_of_a_folder_give_no_cells_and_are_listed(spark, tmp_pa
     assert names == ["bad_end.xlsx", "bad_string.xlsx", "cut.xlsx", "empty.xlsx"]
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.randoms(use_true_random=True))
 def test_a_damaged_file_is_read_rightly_or_called_unreadable(random):
     intact = make.xlsx([[1, "a"]])
