@@ -5,7 +5,7 @@ Both inputs are first reduced to counts per date, so all later work is bounded b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flaresight.operators.projection import stack
@@ -25,18 +25,16 @@ def flares_per_date(flares: DataFrame) -> DataFrame:
     )
 
 
-def posts_per_date(posts: DataFrame) -> DataFrame:
-    """Distinct posts for every ``calendar_date`` from the first post to the last, without gaps."""
-    counts = materialize(
-        posts.groupBy(F.col("post_date").alias("calendar_date")).agg(
-            F.count_distinct("urllink").alias("n_posts")
-        )
-    )
+def _posts_per_date(posts: DataFrame, count: Column) -> DataFrame:
+    by_date = posts.groupBy(F.col("post_date").alias("calendar_date"))
+    return materialize(by_date.agg(count.alias("n_posts")))
+
+
+def _span(daily: DataFrame) -> tuple[int, int]:
+    """The first and last date as days since 1970; an empty range if there are no rows."""
     day = F.unix_date("calendar_date")
-    span = counts.agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
-    calendar = days.select(F.date_from_unix_date("day").alias("calendar_date"))
-    return calendar.join(counts, "calendar_date", "left").fillna(0)
+    first, last = daily.agg(F.min(day), F.max(day)).first()
+    return (0, -1) if first is None else (first, last)
 
 
 def shifted(daily: DataFrame, shifts: Sequence[int]) -> DataFrame:
@@ -57,24 +55,46 @@ def daily_series(flares: DataFrame, posts: DataFrame, lookback: int = NEARBY_DAY
             F.sum(F.when(~same_day, F.col("n_strong"))).alias("n_strong_before"),
         )
     )
-    series = posts_per_date(posts).join(activity, "calendar_date", "left").fillna(0)
-    return series.select("calendar_date", "n_flares", "n_strong", "n_posts", "n_strong_before")
+    daily = _posts_per_date(posts, F.count_distinct("urllink"))
+    first, last = _span(daily)
+    calendar = posts.sparkSession.range(first, last + 1).select(
+        F.date_from_unix_date(F.col("id").cast("int")).alias("calendar_date")
+    )
+    return (
+        calendar.join(daily, "calendar_date", "left")
+        .join(activity, "calendar_date", "left")
+        .fillna(0)
+        .select("calendar_date", "n_flares", "n_strong", "n_posts", "n_strong_before")
+    )
 
 
 def lag_correlation(flares: DataFrame, posts: DataFrame, lags: Sequence[int]) -> DataFrame:
-    """The Pearson correlation of daily posts with the strong flares ``lag_days`` earlier."""
-    earlier = shifted(flares_per_date(flares), lags)
-    days = posts_per_date(posts).withColumn("shift", F.explode(F.lit(list(lags))))
-    paired = days.join(earlier, ["calendar_date", "shift"], "left").fillna(0)
-    every_lag = local_table(flares.sparkSession, [(lag,) for lag in lags], "shift int")
-
-    both_vary = (F.min("n_posts") < F.max("n_posts")) & (F.min("n_strong") < F.max("n_strong"))
-    spread = F.stddev_pop("n_posts") * F.stddev_pop("n_strong")
-    correlation = F.when(both_vary, F.try_divide(F.covar_pop("n_posts", "n_strong"), spread))
+    """The Pearson correlation of daily posts with the strong flares ``lag_days`` earlier.
+
+    It is computed from exact sums, to which a day without posts or flares adds nothing.
+    """
+    daily = _posts_per_date(posts, F.count_distinct("urllink"))
+    first, last = _span(daily)
+    n_days = F.lit(last - first + 1).cast("bigint")
+    in_span = F.unix_date("calendar_date").between(first, last)
+    both = stack(
+        daily.withColumn("shift", F.explode(F.lit(list(lags)))),
+        shifted(flares_per_date(flares), lags).where(in_span),
+        local_table(flares.sparkSession, [(lag,) for lag in lags], "shift int"),
+    )
+    paired = both.groupBy("shift", "calendar_date").agg(
+        *(F.sum(name).cast("decimal(18)").alias(name) for name in ("n_posts", "n_strong"))
+    )
+
+    def comoment(x: str, y: str) -> Column:
+        return (n_days * F.sum(F.col(x) * F.col(y)) - F.sum(x) * F.sum(y)).cast("double")
+
+    spread = F.sqrt(comoment("n_posts", "n_posts") * comoment("n_strong", "n_strong"))
+    correlation = F.try_divide(comoment("n_posts", "n_strong"), spread)
     return (
-        stack(paired, every_lag)
+        paired.fillna(0)
         .groupBy(F.col("shift").alias("lag_days"))
-        .agg(F.count("calendar_date").alias("n_days"), correlation.alias("correlation"))
+        .agg(n_days.alias("n_days"), correlation.alias("correlation"))
     )
 
 
@@ -83,18 +103,18 @@ def response_by_band(flares: DataFrame, posts: DataFrame, reach: int = NEARBY_DA
 
     Only flares from the first post's date to the last one's take part.
     """
-    daily = materialize(posts.groupBy(F.col("post_date").alias("calendar_date")).count())
+    daily = _posts_per_date(posts, F.count("*"))
     nearby = (
         shifted(daily, [shift for shift in range(-reach, reach + 1) if shift])
         .groupBy(F.col("calendar_date").alias("flare_date"))
         .agg(
-            F.sum(F.when(F.col("shift") > 0, F.col("count"))).alias("before"),
-            F.sum(F.when(F.col("shift") < 0, F.col("count"))).alias("after"),
+            F.sum(F.when(F.col("shift") > 0, F.col("n_posts"))).alias("before"),
+            F.sum(F.when(F.col("shift") < 0, F.col("n_posts"))).alias("after"),
         )
     )
-    first, last = (daily.agg(bound("calendar_date")).scalar() for bound in (F.min, F.max))
+    in_span = F.unix_date("flare_date").between(*_span(daily))
     band = ["lpeakenergy", "hpeakenergy", "label"]
-    per_date = flares.where(F.col("flare_date").between(first, last)).groupBy(*band, "flare_date")
+    per_date = flares.where(in_span).groupBy(*band, "flare_date")
     weight = F.col("count").cast("double")
     return (
         per_date.count()

@@ -186,8 +186,8 @@ def test_payload_comes_from_the_first_script_that_starts_with_the_variable(spark
     cases = {
         script("window._sharedData = 1;") + script("window._sharedData = 2;"): "1",
         script(" window._sharedData = 1;") + script("window._sharedData = <b>&amp;;"): "<b>&amp;",
-        script("WINDOW._sharedData = 1;"): "",
-        f"<!--{script('window._sharedData = 1;')}-->": "",
+        script("WINDOW._sharedData = 1;"): None,
+        f"<!--{script('window._sharedData = 1;')}-->": None,
     }
     check(spark, markup.script_payload, "string", cases)
 
@@ -199,6 +199,8 @@ def test_media_fields(spark):
         payload(display_src="a", is_video=None, location="x"): ("a", 0, '"x"', None),
         payload(display_src=3): None,
         payload()[:-1]: None,
+        payload(display_src="a").replace("}}]", "}}, 7]"): ("a", 0, None, None),
+        payload(display_src="a").replace("}}]", ', "x": 1, "x": 2}}]'): ("a", 0, None, None),
         '{"entry_data": {"PostPage": []}}': None,
     }
     check(spark, markup.media_fields, "string", cases)
