@@ -85,11 +85,17 @@ def start_batches(
     return start(stream, lambda writer: writer.foreachBatch(run), output, every)
 
 
+def in_lanes(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` and an added ``_lane``, which spreads the copies of a hot key."""
+    laned = stream.withColumn("_lane", F.spark_partition_id() % DEDUPLICATION_LANES)
+    return laned.repartition(*keys, "_lane")
+
+
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row that the stream ever delivers for each key.
 
     A streaming ``dropDuplicates`` sends all copies of a key to one task. Dropping them per lane
     first leaves that task with one copy per lane.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % DEDUPLICATION_LANES)
-    return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    once_per_lane = in_lanes(stream, keys).dropDuplicates([*keys, "_lane"])
+    return once_per_lane.drop("_lane").dropDuplicates(list(keys))

@@ -11,7 +11,7 @@ from flaresight.plans.posts import calendar_posts
 from flaresight.schemas import POST_FIELDS
 from flaresight.sources.append_table import AppendTable
 from flaresight.sources.merge_table import MergeTable
-from flaresight.streaming.batches import RunningStream, first_occurrences, start_batches
+from flaresight.streaming.batches import RunningStream, first_occurrences, in_lanes, start_batches
 
 POST_SCHEMA = """
     fetch_id bigint, url string, metadata string, location string, isvideo int, urllink string
@@ -43,11 +43,14 @@ def _add_days(counts: DataFrame) -> DataFrame:
 def count_daily_posts(posts: DataFrame, output: str, every: str = "") -> RunningStream:
     """Keep exact counts of lines, distinct posts and late lines for each post date."""
     days = MergeTable(posts.sparkSession, f"{output}/days", DAILY_SCHEMA, _add_days)
-    dated = calendar_posts(posts)
     is_late = F.datediff(utc_date(F.col("scraped_at")), "post_date") > LATE_AFTER_DAYS
-    new_posts = first_occurrences(dated.select("post_date", "urllink"), ["post_date", "urllink"])
+    n_late = is_late.cast("int").alias("n_late")
+    dated = calendar_posts(posts).select("post_date", "urllink", n_late)
+    # Both branches read this one shuffle, so a line is parsed once.
+    lines = in_lanes(dated, dated.columns)
+    new_posts = lines.distinct().dropDuplicates(["post_date", "urllink"])
     increments = stack(
-        dated.select("post_date", F.lit(1).alias("n_lines"), is_late.cast("int").alias("n_late")),
+        lines.select("post_date", F.lit(1).alias("n_lines"), "n_late"),
         new_posts.select("post_date", F.lit(1).alias("n_posts")),
     )
 
