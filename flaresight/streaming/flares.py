@@ -1,6 +1,6 @@
 """Labelling flares as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaresight.operators.validation import rejected
@@ -27,10 +27,15 @@ def _merge_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def label_table(spark: SparkSession, output: str) -> MergeTable:
+    """The table that :func:`track_labels` keeps in an output folder."""
+    return MergeTable(spark, f"{output}/labels", LABEL_SCHEMA, _merge_versions)
+
+
 def track_labels(catalogue: DataFrame, output: str, every: str = "") -> RunningStream:
     """Keep each flare's current label, its number of versions, and whether it ever was strong."""
     spark = catalogue.sparkSession
-    labels = MergeTable(spark, f"{output}/labels", LABEL_SCHEMA, _merge_versions)
+    labels = label_table(spark, output)
     quarantine = AppendTable(spark, f"{output}/quarantine")
 
     def handle(rows: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,6 @@
 """Handing arriving links to the scraper, and watching how soon they are fetched."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaresight.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
@@ -31,6 +31,16 @@ def _soonest(served: DataFrame) -> DataFrame:
     return last_per_key(served, ["link_id"], [-F.col("wait"), F.bitwise_not("fetch_id")])
 
 
+def _served_table(spark: SparkSession, output: str) -> MergeTable:
+    return MergeTable(spark, f"{output}/served", SERVED_SCHEMA, _soonest)
+
+
+def served_links(spark: SparkSession, output: str) -> DataFrame:
+    """What :func:`watch_link_fetches` has stored in an output folder, with waits in seconds."""
+    seconds = F.floor(F.col("wait") / MICROS_PER_SECOND).alias("wait_seconds")
+    return _served_table(spark, output).read().select("link_id", "fetch_id", seconds)
+
+
 def watch_link_fetches(
     links: DataFrame, pages: DataFrame, output: str, every: str = ""
 ) -> RunningStream:
@@ -41,7 +51,7 @@ def watch_link_fetches(
     """
     spark = links.sparkSession
     log = AppendTable(spark, f"{output}/events")
-    served = MergeTable(spark, f"{output}/served", SERVED_SCHEMA, _soonest)
+    served = _served_table(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.append(batch_id, batch.distinct().sortWithinPartitions("micros"))
@@ -57,13 +67,9 @@ def watch_link_fetches(
         matched = join_next_event(waiting, fetches, "url", "micros", "fetch_id", MAX_WAIT_MICROS)
         served.apply(f"batch-{batch_id}", matched)
 
-    def read() -> DataFrame:
-        seconds = F.floor(F.col("wait") / MICROS_PER_SECOND).alias("wait_seconds")
-        return served.read().select("link_id", "fetch_id", seconds)
-
     events = stack(
         links.select("url", F.unix_micros("collected_at").alias("micros"), "link_id"),
         answered(pages).select("url", F.unix_micros("fetched_at").alias("micros"), "fetch_id"),
     )
     query = start_batches(drop_null_rows(events, ["url"]), handle, output, every)
-    return RunningStream(query, read)
+    return RunningStream(query, lambda: served_links(spark, output))

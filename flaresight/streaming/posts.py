@@ -1,6 +1,6 @@
 """Extracting posts from arriving pages, and counting arriving posts per day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaresight.functions.dates import utc_date
@@ -40,9 +40,14 @@ def _add_days(counts: DataFrame) -> DataFrame:
     return counts.groupBy("post_date").agg(*totals)
 
 
+def daily_table(spark: SparkSession, output: str) -> MergeTable:
+    """The table that :func:`count_daily_posts` keeps in an output folder."""
+    return MergeTable(spark, f"{output}/days", DAILY_SCHEMA, _add_days)
+
+
 def count_daily_posts(posts: DataFrame, output: str, every: str = "") -> RunningStream:
     """Keep exact counts of lines, distinct posts and late lines for each post date."""
-    days = MergeTable(posts.sparkSession, f"{output}/days", DAILY_SCHEMA, _add_days)
+    days = daily_table(posts.sparkSession, output)
     is_late = F.datediff(utc_date(F.col("scraped_at")), "post_date") > LATE_AFTER_DAYS
     n_late = is_late.cast("int").alias("n_late")
     dated = calendar_posts(posts).select("post_date", "urllink", n_late)
