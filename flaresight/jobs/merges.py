@@ -1,4 +1,8 @@
-"""Stored tables that deliveries keep current: the catalogue, the link list and the posts."""
+"""Stored tables that deliveries keep current: the catalogue, the link list and the posts.
+
+Invalid flare rows and unreadable pages change nothing here. The jobs ``label_workbooks`` and
+``extract_posts`` list them.
+"""
 
 from itertools import pairwise
 

@@ -68,6 +68,7 @@ class LogisticModel:
 
     @property
     def saw_both_labels(self) -> bool:
+        """Whether the model was fitted on strong as well as weak rows."""
         return math.isfinite(self.intercept)
 
     def standardized(self) -> tuple[float, list[float]]:

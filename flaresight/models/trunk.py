@@ -92,6 +92,7 @@ class Trunk:
 
     @property
     def n_cells(self) -> int:
+        """The number of cells that rows are routed to."""
         return 1 + sum(tier.new_cells for tier in self.tiers)
 
     def route(self, rows: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Column expressions on edge cases. The texts and pages are made up for these tests."""
 
 import html
+import json
 import math
 from datetime import date
 from html.entities import html5
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -111,6 +113,28 @@ def test_json_text_must_be_exactly_one_object(spark):
     check(spark, member, "string", good | dict.fromkeys(bad))
 
 
+def test_damaged_json_is_read_as_the_standard_library_reads_it(spark):
+    def damaged(text: str) -> str:
+        start = random.randrange(len(text) + 1)
+        insert = random.choice(["", *'{}[]",:\\ 0.e-\t'])
+        return text[:start] + insert + text[start + random.randint(0, 2) :]
+
+    def expected(text: str):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        kinds = {"a": str, "n": int}
+        return tuple(value[k] if type(value.get(k)) is kind else None for k, kind in kinds.items())
+
+    def members(text):
+        return json_values.read_object(text, {"a": json_values.STRING, "n": json_values.INTEGER})
+
+    random, intact = Random(7), r'{"x": [1, {"y": "z\n"}], "a": "15", "n": 10, "b": null}'
+    texts = [damaged(damaged(intact)) for _ in range(4_000)]
+    check(spark, members, "string", {text: expected(text) for text in texts})
+
+
 def test_only_json_strings_are_read_as_strings(spark):
     def member(text):
         return json_values.read_object(text, {"a": json_values.STRING})["a"]

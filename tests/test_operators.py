@@ -86,7 +86,7 @@ def test_salted_join_refuses_keys_that_would_hash_differently(spark):
         joins.salted_join(skewed(spark), local_table(spark, [(0,)], "key int"), ["key"])
 
 
-def test_sized_join_broadcasts_only_what_is_small(spark, as_if_large, capsys):
+def test_sized_join_broadcasts_only_what_is_small(spark, capsys):
     rows, other = skewed(spark), spark.range(10).select(F.col("id").alias("key"))
     for size, broadcasts in ((10, True), (joins.BROADCAST_ROWS + 1, False)):
         joined = joins.sized_join(rows, other, size, ["key"])

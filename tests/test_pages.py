@@ -1,11 +1,15 @@
-"""Page queries against the standard library's HTML parser."""
+"""Page queries against the standard library's HTML parser. Pages built here are made up."""
 
 from collections import Counter, defaultdict
+from random import Random
 
 from flaresight.functions.headings import MONTH_NAMES
+from flaresight.plans.pages import with_heading, with_media, with_title
 from flaresight.queries import merges, pages, streams
 from flaresight.schemas import POST_FIELDS
-from tests.brute_force import pick, read_fetches, table_rows, with_plain_locations
+from flaresight.sources.tables import local_table
+from tests.brute_force import pick, read_fetches, read_page, table_rows, with_plain_locations
+from tests.builders import payload
 from tests.compare import assert_same_rows, records
 
 
@@ -22,6 +26,43 @@ def decisive_histories(data_dir: str) -> list[list[dict]]:
     return list(histories.values())
 
 
+def test_pages_put_together_at_random(spark):
+    random = Random(6)
+
+    def text() -> str:
+        words = ["a", " ", "Not", "&amp;", "&#78;ot", "&nbsp;", "é", ">", "=", "/", "\n"]
+        return "".join(random.choices(words, k=random.randint(0, 4)))
+
+    def attribute(name: str, value: str) -> str:
+        quotes = ['"', "'", *[""] * value.replace(":", "").isalnum()]
+        return name + random.choice(["=", " = "]) + value.join([random.choice(quotes)] * 2)
+
+    def meta() -> str:
+        named = random.choice(["og:title", "X:TITLE", "title", "title:title", "og:image"])
+        values = {"property": named, "CONTENT": text(), "name": "og:title", "data-content": "x"}
+        chosen = random.sample(sorted(values.items()), random.randint(0, 4))
+        listed = "".join(random.choice(" \n") + attribute(*pair) for pair in chosen)
+        return f"<{random.choice(['meta', 'META', 'metal'])}{listed}{random.choice(['', ' /'])}>"
+
+    def title() -> str:
+        return random.choice(["<title>{}</title>", "<TITLE lang='a>b'>{}</TITLE>"]).format(text())
+
+    def script() -> str:
+        assignment = f"window._sharedData = {payload(display_src=text())};"
+        return f"<script>{random.choice(['', '', ' '])}{assignment}</script>"
+
+    def decoy() -> str:
+        hiding = random.choice(["<!-- {} -->", "<script>{}</script>", "<style>{}</style>"])
+        return hiding.format(random.choice([meta, title])())
+
+    parts = [meta, meta, title, script, decoy, text]
+    htmls = ["".join(part() for part in random.choices(parts, k=7)) for _ in range(2_000)]
+    rows = with_media(with_heading(with_title(local_table(spark, zip(htmls), "html string"))))
+    names = ("html", "title", "state", "n_tags", "metadata", "urllink")
+    expected = pick(({"html": html} | read_page(html) for html in htmls), *names)
+    assert_same_rows(rows.select(*names), expected)
+
+
 def test_titles(spark, any_dir):
     expected = pick(read_fetches(any_dir), "fetch_id", "title", "state")
     assert_same_rows(pages.page_titles(spark, any_dir), expected)
