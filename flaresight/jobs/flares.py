@@ -4,16 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flaresight.jobs.inputs import load_catalogue, load_workbooks
+from flaresight.jobs.inputs import ROW_ORIGIN, load_catalogue, load_workbooks
 from flaresight.jobs.result import JobResult
 from flaresight.operators.ordering import add_row_index, cut_points
 from flaresight.operators.validation import accepted, quarantine, rejected
-from flaresight.plans.flares import CHECKED_FIELDS, bad_cells, check_catalogue, labelled_flares
+from flaresight.plans.flares import bad_cells, check_catalogue, labelled_flares
 from flaresight.plans.sheets import parse_flare_sheets
-from flaresight.schemas import FLARE_FEATURES, REVIEW_FIELDS
+from flaresight.schemas import FLARE_FEATURES, REVIEW_FIELDS, TABLES
 from flaresight.sources.folders import require_new
 from flaresight.sources.scratch import materialize
-from flaresight.sources.tables import write_table
+from flaresight.sources.tables import read_folders, write_table
 from flaresight.sources.text import scan_csv, sink_csv
 from flaresight.sources.workbooks import scan_workbooks, sheet_cells
 
@@ -25,9 +25,14 @@ def screened_catalogue(
     strict: bool,
     fields: Sequence[str] = FLARE_FEATURES,
 ) -> DataFrame:
-    """Load the whole catalogue, after quarantining the rows in which one of ``fields`` fails."""
+    """Load the whole catalogue, after quarantining the rows in which one of ``fields`` fails.
+
+    Only those fields and what locates a row are set aside, which spares a scan of all columns.
+    """
     rows = load_catalogue(spark, catalogue)
-    quarantine(rejected(check_catalogue(rows, fields)), f"{output}/quarantine/catalogue", strict)
+    evidence = [name for name in rows.columns if name in (*fields, "datemode", *ROW_ORIGIN)]
+    bad_rows = rejected(check_catalogue(rows, fields), *evidence)
+    quarantine(bad_rows, f"{output}/quarantine/catalogue", strict)
     return rows
 
 
@@ -36,11 +41,11 @@ def check_catalogue_rows(
 ) -> JobResult:
     """Separate the catalogue's clean rows from its failing ones, and list every bad cell."""
     require_new(spark, output)
-    rows = screened_catalogue(spark, catalogue, output, strict, CHECKED_FIELDS)
-    accepted(check_catalogue(rows)).write.parquet(f"{output}/clean")
-    if strict:
-        return JobResult(bad_cells(rows.limit(0)))
-    cells = bad_cells(spark.read.schema(rows.schema).parquet(f"{output}/quarantine/catalogue"))
+    checked = check_catalogue(load_catalogue(spark, catalogue))
+    quarantine(rejected(checked), f"{output}/quarantine/catalogue", strict)
+    accepted(checked).write.parquet(f"{output}/clean")
+    failing = [] if strict else [f"{output}/quarantine/catalogue"]
+    cells = bad_cells(read_folders(spark, failing, TABLES["flare_catalogue"]))
     return JobResult(cells, {"Bad cells": cells.groupBy("field", "problem").count()})
 
 

@@ -18,6 +18,7 @@ PARQUET_MAGIC = b"PAR1"
 
 # Kept with rows that come from workbooks, so that a quarantine can point into the file.
 SHEET_ORIGIN = "file_name string, row_no int, sheet_problem string"
+ROW_ORIGIN = ("row_id", "file_name", "row_no", "sheet_problem")
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:

@@ -63,22 +63,26 @@ def fetch_pages(
     seconds_per_request = tasks * policy.connections_per_task / policy.requests_per_second
     arrow_schema = as_arrow_schema(_FETCH_SCHEMA)
 
-    def request(url: str) -> tuple[int | None, str | None]:
+    def request(url: str) -> tuple[int | None, str | None, bool]:
+        """The status and page, if any, and whether asking again could give a better answer."""
         next_turn = time.monotonic() + seconds_per_request
         try:
-            return transport(url, policy.timeout_seconds)
-        except (OSError, ValueError, LookupError, http.client.HTTPException):
-            return None, None
+            status, html = transport(url, policy.timeout_seconds)
+            return status, html, status in BUSY_STATUSES
+        except (ValueError, LookupError, http.client.InvalidURL):
+            return None, None, False
+        except (OSError, http.client.HTTPException):
+            return None, None, True
         finally:
             time.sleep(max(0.0, next_turn - time.monotonic()))
 
     def fetch(url: str) -> dict:
-        status, html = request(url)
+        status, html, worth_retrying = request(url)
         for retry in range(policy.attempts - 1):
-            if status is not None and status not in BUSY_STATUSES:
+            if not worth_retrying:
                 break
             time.sleep(policy.backoff_seconds * 2**retry)
-            status, html = request(url)
+            status, html, worth_retrying = request(url)
         return {"url": url, "micros": time.time_ns() // 1000, "http_status": status, "html": html}
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,6 +79,9 @@ def test_classifying_exports_rule_labels_without_predictions(spark, odd_dir, out
     expected = pick(records(run_sql("valid_flares", odd_dir)), *REVIEW_FIELDS)
     assert_same_rows(csv_rows(f"{output}/labelled_flares"), expected)
     assert column(result.reports["Train and test scores"], "split") == ["test", "train"]
+    invalid = [row for row in records(run_sql("catalogue_rows", odd_dir)) if not row["is_valid"]]
+    set_aside = spark.read.parquet(f"{output}/quarantine/catalogue")
+    assert column(set_aside, "row_id") == column(invalid, "row_id")
 
 
 def test_tuning_shows_the_first_train_rows(spark, odd_dir, output):

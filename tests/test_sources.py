@@ -88,6 +88,17 @@ def test_crawl_fetches_each_url_once_retries_and_resumes(spark, tmp_path, output
     assert requests.read_text().split()[6:] == ["slow"]
 
 
+def test_an_unusable_address_is_not_tried_again(spark, tmp_path):
+    def site(url: str, timeout: float) -> tuple[int, str]:
+        with (tmp_path / "requests.log").open("a") as log:
+            log.write(url)
+        raise ValueError(url)
+
+    fetched = fetch_pages(local_table(spark, [("junk",)], "url string"), UNTHROTTLED, site)
+    assert fetched.select("url", "http_status", "html").collect() == [("junk", None, None)]
+    assert (tmp_path / "requests.log").read_text() == "junk"
+
+
 def test_the_rate_limit_holds_for_all_tasks_together(spark):
     count = 10 * spark.sparkContext.defaultParallelism
     urls = spark.range(count).selectExpr("string(id) AS url")
