@@ -24,10 +24,15 @@ from flaresight.sources.scratch import materialize, scratch_scope
 
 # The lengths, in bytes, of the word beginnings that may be cues.
 STEM_LENGTHS = range(4, 9)
-# A cue is in this many toxic examples or more, which are at least this share of those that have it.
+# A text counts for at most so many uses of one word, and of all words with one beginning.
+MAX_WORD_USES, MAX_USES = 2, 8
+# A cue is in this many toxic examples or more, and those have at least this share of its uses.
 MIN_EXAMPLES, MIN_PRECISION = 3, 0.6
-# The log-likelihood ratio that a cue needs, where a text counts for at most so many uses.
-MIN_EVIDENCE, MAX_USES = 16.0, 3
+# The log-likelihood ratio that a cue needs beyond the log of the number of examples, since more
+# examples hold more words that could pass by luck.
+MIN_EVIDENCE = 7.5
+# Cues within this many words of each other make one passage, however long the text around it is.
+PASSAGE_WORDS = 200
 MAX_CUES = 20_000
 # Examples that agree in one of so many min-hashes, of runs of so many words, count as near copies.
 SIGNATURES, SIGNATURE_WORDS = 4, 8
@@ -60,25 +65,25 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _count_cues(examples: pa.RecordBatch) -> list:
-    """For each possible cue in a slice: the texts that have it and its uses, toxic ones and all."""
+    """For each possible cue in a slice: its toxic texts, its uses in those, and all its uses."""
     words = Spans.of_texts(examples["text"]).words(LETTERS)
     distinct, codes = words.distinct()
+    pairs, word_uses = np.unique(codes * len(examples) + words.owners, return_counts=True)
+    (codes, owners), word_uses = np.divmod(pairs, len(examples)), word_uses.clip(max=MAX_WORD_USES)
     is_toxic, found = examples["label"].to_numpy(zero_copy_only=False), []
     for of_word in _possible_cues(distinct).T:
         numbers, cues = pd.factorize(of_word)
-        having = np.flatnonzero(of_word[codes])
-        pairs = np.sort(numbers[codes[having]] << 32 | words.owners[having])
-        offsets = run_offsets(pairs)
-        cue, toxic = pairs[offsets[:-1]] >> 32, is_toxic[pairs[offsets[:-1]] & (2**32 - 1)]
-        uses = np.minimum(np.diff(offsets), MAX_USES)
-        counts = [np.bincount(cue, part, len(cues)) for part in (toxic, None, uses * toxic, uses)]
+        places, pairs = pd.factorize(numbers[codes] * len(examples) + owners)
+        cue, toxic = pairs // len(examples), is_toxic[pairs % len(examples)]
+        uses = np.bincount(places, word_uses).clip(max=MAX_USES)
+        counts = [np.bincount(cue, part, len(cues)) for part in (toxic, uses * toxic, uses)]
         found.append(np.vstack([cues, np.array(counts, dtype=np.int64)])[:, cues != 0])
     return list(np.hstack(found))
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Cues, each with a weight that grows as fewer harmless examples have it."""
+    """Cues, each with a weight that grows as harmless examples use it less."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -88,24 +93,27 @@ class Lexicon:
         return pd.Index(self.cues)
 
     def evidence(self, texts: Spans) -> np.ndarray:
-        """A row for each text: 1, its strongest cue, all its cues, and those per thousand words."""
+        """A row for each text: 1, its strongest cue, its worst passage, and all its cues."""
         words = texts.words(LETTERS)
         distinct, codes = words.distinct()
         possible = _possible_cues(distinct)
         found = self._index.get_indexer(possible.ravel()).reshape(possible.shape)
         weights = np.append(self.weights, 0)[found].max(axis=1)[codes]
         hits = np.flatnonzero(weights)
-        owners, strongest = np.searchsorted(words.offsets, hits, "right") - 1, np.zeros(len(texts))
-        np.maximum.at(strongest, owners, weights[hits])
-        total = np.bincount(owners, weights[hits], len(texts))
-        measures = np.log1p([strongest, total, 1000 * total / np.maximum(words.counts, 100)])
-        return np.column_stack([np.ones(len(texts)), *measures])
+        weights, owners = weights[hits], np.searchsorted(words.offsets, hits, "right") - 1
+        ends = np.searchsorted(hits, np.minimum(hits + PASSAGE_WORDS, words.offsets[owners + 1]))
+        before = np.cumulative_sum(weights, include_initial=True)
+        strongest, worst, total = measures = np.zeros((3, len(texts)))
+        np.maximum.at(strongest, owners, weights)
+        np.maximum.at(worst, owners, before[ends] - before[:-1])
+        np.add.at(total, owners, weights)
+        return np.column_stack([np.ones(len(texts)), *np.log1p(measures)])
 
 
 def _learn_lexicon(examples: DataFrame) -> Lexicon:
     toxic, count = examples.agg(F.count_if("label"), F.count("*")).first()
     base_rate = (toxic + 0.5) / (count + 1)
-    names = ("toxic_texts", "texts", "toxic_uses", "uses")
+    names = ("toxic_texts", "toxic_uses", "uses")
     schema = ", ".join(f"{name} bigint" for name in ("cue", *names))
     counted = map_slices(examples.select("label", "text"), _count_cues, schema)
     counts = counted.groupBy("cue").agg(*(F.sum(name).alias(name) for name in names))
@@ -115,16 +123,18 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
         uses * (F.log(F.greatest(uses, F.lit(1)) / F.col("uses")) - math.log(expected))
         for uses, expected in ((toxic_uses, base_rate), (other_uses, 1 - base_rate))
     )
-    precision = F.col("toxic_texts") / (F.col("texts") + 1)
+    precision = toxic_uses / (F.col("uses") + 1)
     cues = (
         counts.where(F.col("toxic_texts") >= MIN_EXAMPLES)
-        .where((precision >= max(MIN_PRECISION, base_rate)) & (evidence >= MIN_EVIDENCE))
+        .where(precision >= max(MIN_PRECISION, base_rate))
+        .where(evidence >= MIN_EVIDENCE + math.log1p(count))
         .orderBy(evidence.desc(), "cue")
         .limit(MAX_CUES)
         .select("cue", (-F.log1p(-precision)).alias("weight"))
         .toArrow()
     )
-    return Lexicon(cues["cue"].to_numpy(), cues["weight"].to_numpy())
+    # Weights in steps of 1/1024 add up exactly, so a score does not depend on the texts around it.
+    return Lexicon(cues["cue"].to_numpy(), np.round(cues["weight"].to_numpy() * 1024) / 1024)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -137,7 +147,7 @@ def _fit_coefficients(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
     def measure(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], batch["label"], *lexicon.evidence(Spans.of_texts(batch["text"])).T]
 
-    schema = "doc_id bigint, label boolean, one double, strongest double, total double, rate double"
+    schema = "doc_id bigint, label boolean, one double, most double, worst double, total double"
     measured = map_slices(examples, measure, schema).toArrow().sort_by("doc_id").to_pandas()
     labels, inputs = measured["label"].to_numpy(float), measured.iloc[:, 2:].to_numpy(float)
 
