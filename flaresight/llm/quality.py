@@ -30,8 +30,8 @@ NOTICES = (
     "all rights reserved|copyright|©|licen[sc]ed under|released under|privacy policy"
     "|terms of (use|service)|uses? cookies|enable javascript"
 )
-# Examples are cut into chains of at most this many lines, which bounds their size.
-CHAIN_LINES = 32
+# Examples are cut into runs of at most so many lines, and so many runs make a training chain.
+RUN_LINES, RUNS_PER_CHAIN = 4, 4
 FEATURE_COUNT = 13
 
 _SYMBOLS = byte_class(b"#*$%&|<>")
@@ -109,11 +109,11 @@ class Lines:
         )
 
 
-def _training_chains(examples: pa.RecordBatch) -> list:
+def _labelled_runs(examples: pa.RecordBatch) -> list:
     lines = Lines(examples["text"])
     owners = lines.spans.owners
     is_good = examples["label"].to_numpy(zero_copy_only=False)[owners]
-    offsets = run_offsets(owners, ranges(0, lines.spans.counts) // CHAIN_LINES)
+    offsets = run_offsets(owners, ranges(0, lines.spans.counts) // RUN_LINES)
     return [
         examples["doc_id"].take(owners[offsets[:-1]]),
         lines.numbers[offsets[:-1]],
@@ -126,18 +126,20 @@ def fit_line_labeller(docs: DataFrame, labels: DataFrame, max_examples: int = 3_
     """Learn to tell boilerplate (1) from content (0) from ``labels`` (``doc_id``, ``quality``).
 
     Lines are labelled weakly: all lines of a document of quality 0 are boilerplate, and so are the
-    notices and repeated lines of the others. The fit uses at most ``max_examples`` documents, and
-    as many chains of their lines, both chosen by hash. With no examples all lines are content.
+    notices and repeated lines of the others. Real pages have both, so short runs of lines from
+    different documents are joined into the chains that are learnt from. The fit uses at most
+    ``max_examples`` documents and as many chains, chosen by hash. With none, all lines are content.
     """
-    chains = map_slices(
+    runs = map_slices(
         labelled_sample(docs, labels, "quality", max_examples),
-        _training_chains,
+        _labelled_runs,
         "doc_id bigint, line bigint, features array<double>, labels array<boolean>",
     )
-    chosen = chains.orderBy(F.xxhash64("doc_id", "line")).limit(max_examples).toArrow()
+    chosen = runs.orderBy(F.xxhash64("doc_id", "line")).limit(RUNS_PER_CHAIN * max_examples).toArrow()
+    offsets = offsets_of(pc.list_value_length(chosen["labels"]).to_numpy())
     return fit_chain_model(
         pc.list_flatten(chosen["features"]).to_numpy().reshape(-1, FEATURE_COUNT),
-        offsets_of(pc.list_value_length(chosen["labels"]).to_numpy()),
+        np.append(offsets[:-1:RUNS_PER_CHAIN], offsets[-1]),
         pc.list_flatten(chosen["labels"]).to_numpy().astype(np.int64),
     )
 
