@@ -68,8 +68,23 @@ def stratified_folds(
     Rows are dealt in the order of a fixed hash of their ``keys``. Hashes spread evenly, so even a
     label that holds most rows is numbered by all tasks. ``rows`` is read twice.
     """
+    dealt = _in_hash_order(rows, keys, 0, "deal", by=[label])
+    return dealt.select(*rows.columns, (F.col("_place") % folds).cast("int").alias("fold"))
+
+
+def permuted(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Distinct rows among which the values of ``columns`` have changed places, all together."""
+    takers = _in_hash_order(rows, rows.columns, seed, "take").drop(*columns)
+    givers = _in_hash_order(rows, rows.columns, seed, f"give {columns}").select("_place", *columns)
+    return takers.join(givers, "_place").select(*rows.columns)
+
+
+def _in_hash_order(
+    rows: DataFrame, keys: Sequence[str], seed: int, purpose: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``_place``, which numbers each ``by`` group from 0 in the order of a hash of ``keys``."""
     parts = range_count(rows)
     cuts = [part / parts for part in range(1, parts)]
-    hashed = rows.withColumn("_order", uniform(keys, 0, "deal"))
-    dealt = add_row_index(hashed, ["_order", *keys], "_place", start=0, by=[label], cuts=cuts)
-    return dealt.select(*rows.columns, (F.col("_place") % folds).cast("int").alias("fold"))
+    hashed = rows.withColumn("_order", uniform(keys, seed, purpose))
+    numbered = add_row_index(hashed, ["_order", *keys], "_place", start=0, by=by, cuts=cuts)
+    return numbered.drop("_order")

@@ -93,15 +93,16 @@ def with_feature_vectors(records: DataFrame) -> DataFrame:
     return records.withColumns({"features": F.array(*features), "scaled": F.array(*scaled)})
 
 
-def frequent_records(matches: DataFrame, share: float = 0.002) -> DataFrame:
+def frequent_records(matches: DataFrame, splits: int, share: float = 0.002) -> DataFrame:
     """Every record with ``share`` of the lines and none with under half of that, in one pass.
 
-    Only frequent-items sketches are shuffled, to a few merging tasks whose top lists are added up.
+    Each of the input's ``splits`` sends a frequent-items sketch to one of as many merging tasks as
+    each of those gets sketches, and their top lists are added up.
     A sketch that tracks m records miscounts each by under 4 / m of its lines, and a list of k
     leaves out none with over 1 / k of them. Each of these errors is held to an eighth of ``share``.
     """
     listed, tracked = F.lit(math.ceil(8 / share)), F.lit(math.ceil(32 / share))
-    mergers = math.isqrt(matches.sparkSession.sparkContext.defaultParallelism)
+    mergers = math.isqrt(max(splits, 1))
     top_lists = matches.groupBy((F.spark_partition_id() % mergers).alias("merger")).agg(
         F.count("*").alias("n"),
         F.call_function("approx_top_k", F.concat_ws(",", *RECORD), listed, tracked).alias("top"),

@@ -37,7 +37,8 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are copied so often that they dominate the training file."""
-    return records.frequent_records(_matches(spark, data_dir))
+    lines = read_table(spark, data_dir, "match_lines")
+    return records.frequent_records(records.valid_matches(lines), lines.rdd.getNumPartitions())
 
 
 def squared_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,11 @@ def bagged_month_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_models.leak_free_bagging(_matches(spark, data_dir))
 
 
+def month_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures the bagged model relies on, by the test accuracy that shuffling each costs."""
+    return month_models.measure_importance(_matches(spark, data_dir))
+
+
 def bagging_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of each sampling rate and forest size on each fold of the distinct records."""
     return month_models.bagging_fold_scores(records.distinct_records(_matches(spark, data_dir)))

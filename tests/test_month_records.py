@@ -87,7 +87,7 @@ def test_frequent_records_are_found_among_more_than_a_sketch_holds(spark):
         *(f"1L AS {name}" for name in KEY[1:-1]),
         "1 AS imonth",
     )
-    found = frequent_records(rows).collect()
+    found = frequent_records(rows, splits=8).collect()
     assert {row.n_matches for row in found} == {600_000}
     assert {r.ftpcs: r.n_copies for r in found} == pytest.approx({-1: 200_000, -2: 2_000}, abs=300)
 
