@@ -1,8 +1,15 @@
-"""Strict reading of JSON text that respects the JSON type of every value."""
+"""Strict reading of JSON text that respects the JSON type of every value.
+
+Spark can read any value as a string, but then ``7`` and ``"7"`` look alike, and its variants refuse
+repeated keys and round large numbers. So text is first *marked*: each string value gets an ``s`` in
+front, and each number becomes a string with an ``n`` in front. Marking keeps valid text valid and
+malformed text malformed.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
+from secrets import token_hex
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,39 +20,64 @@ from flaresight.functions.numbers import parse_integer, truncate
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The characters with which a JSON number, boolean, list or object can begin.
-OTHER_VALUE_STARTS = "-0123456789tf[{"
+# How a number, boolean, list or object can begin once Spark has read it as a string. A number that
+# is too large for a double comes back as "Infinity" with its quotes.
+OTHER_VALUE_STARTS = '-0123456789tf[{"'
+
+# A member name that no input can know, and so cannot forge.
+_SECRET = f"k{token_hex(8)}"
+
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_UP_TO_STRING_VALUE = rf'(?s)\G((?:[^"]++|"{_CONTENT}"\s*+:)*+)'
+_UP_TO_NUMBER = rf'(?s)\G((?:[^"0-9-]++|"{_CONTENT}")*+)'
+
+
+def marked(text: Column) -> Column:
+    """JSON text in which every string value and number says which of the two it is."""
+    strings = F.regexp_replace(text, f'{_UP_TO_STRING_VALUE}"({_CONTENT})"', '$1"s$2"')
+    return F.regexp_replace(strings, rf"{_UP_TO_NUMBER}({_NUMBER})(?!\s*+:)", '$1"n$2"')
+
+
+def _after(mark: str, value: Column) -> Column:
+    return F.when(value.startswith(mark), F.substr(value, F.lit(2)))
 
 
 def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, or null for any other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The text of a marked value that is a JSON string, or null for any other kind of value."""
+    return _after("s", value)
+
+
+def quoted(text: Column) -> Column:
+    """A text as a JSON string."""
+    return F.regexp_extract(F.to_json(F.array(text)), r'(?s)\A\[(".*")\]\z', 1)
 
 
 def json_text(value: Column) -> Column:
-    """A variant written as JSON, or null for JSON's ``null``."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    """A marked value as plain JSON, with its numbers as they were written."""
+    whole = F.when(value.rlike(r"\A[sn]"), quoted(value)).otherwise(value)
+    string_or_number = f'(?:(")s({_CONTENT}")|"n({_CONTENT})")'
+    return F.regexp_replace(whole, _UP_TO_STRING_VALUE + string_or_number, "$1$2$3$4")
 
 
 def json_integer(value: Column) -> Column:
-    """A variant that is a JSON integer as a bigint. Fractions, strings and booleans give null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """A marked JSON integer as a bigint. Fractions, strings and booleans give null."""
+    return parse_integer(_after("n", value))
 
 
 def lenient_json_integer(value: Column) -> Column:
-    """Any JSON number truncated toward zero, or a string of digits, if it fits a bigint."""
-    kind = F.schema_of_variant(value)
-    fractional = F.when(kind.startswith("DECIMAL"), value.try_cast("bigint")).when(
-        kind == "DOUBLE", truncate(value.try_cast("double"))
-    )
-    return F.coalesce(parse_integer(value.try_cast("string")), fractional)
+    """Any marked JSON number truncated toward zero, or a string of digits, if it fits a bigint."""
+    number = _after("n", value)
+    whole_part = parse_integer(F.substring_index(number, ".", 1))
+    truncated = F.when(number.rlike("[eE]"), truncate(number.try_cast("double")))
+    return F.coalesce(parse_integer(json_string(value)), truncated.otherwise(whole_part))
 
 
 class Member(NamedTuple):
-    """How to read a member of an object: its Spark type, and how to get that from a variant."""
+    """How to read a member of an object: its Spark type, and how to get that from marked text."""
 
     spark_type: str
-    from_variant: Callable[[Column], Column]
+    from_marked: Callable[[Column], Column]
 
 
 STRING = Member("string", json_string)
@@ -57,18 +89,20 @@ def parse_object(text: Column, types: Mapping[str, str]) -> Column:
     """A struct of the named members; null unless the text is one JSON object that has these types.
 
     Spark stops reading after the first value and so overlooks anything that follows it. Reading
-    the text as the first of two list items makes the parser go through to its end.
+    the text as the first of two list items makes the parser go through to its end. The list and its
+    last item bear a secret name, so a text that closes the list or opens another is found out.
     """
-    members = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
+    members = ", ".join(f"`{name}`: {kind}" for name, kind in {**types, _SECRET: "int"}.items())
     parsed = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
-        f"items array<struct<{members}>>, broken string",
+        F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":1}}]}}')),
+        f"{_SECRET} array<struct<{members}>>, broken string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
     )
 
     def only_item(wrapper: Column) -> Column:
-        items = wrapper["items"]
-        return F.when(wrapper["broken"].isNull() & (F.size(items) == 2), F.get(items, 0))
+        items = wrapper[_SECRET]
+        is_whole = wrapper["broken"].isNull() & (F.get(items, 1)[_SECRET] == 1)
+        return F.when(is_whole, F.get(items, 0).dropFields(_SECRET))
 
     return bind(parsed, only_item)
 
@@ -77,20 +111,25 @@ def read_object(text: Column, members: Mapping[str, Member]) -> Column:
     """A struct of ``members``, each null if it is of the wrong kind; null if the text is no object.
 
     Most texts are settled by one quick typed parse. That parse fails on a member of another kind,
-    and turns any value into a string, so doubtful texts are read again as variants.
+    and turns any value into a string, so doubtful texts are marked and read again.
     """
 
-    def convert(variants: Column) -> Column:
-        values = (how.from_variant(variants[name]).alias(name) for name, how in members.items())
-        return F.when(variants.isNotNull(), F.struct(*values))
+    def convert(found: Column) -> Column:
+        values = (how.from_marked(found[name]).alias(name) for name, how in members.items())
+        return F.when(found.isNotNull(), F.struct(*values))
 
     def settle(quick: Column) -> Column:
         surely_strings = (
             ~F.ascii(quick[name]).isin(*map(ord, OTHER_VALUE_STARTS))
             for name, member in members.items()
-            if member is STRING
+            if member.spark_type == "string"
         )
-        careful = bind(parse_object(text, dict.fromkeys(members, "variant")), convert)
+        careful = bind(parse_object(marked(text), dict.fromkeys(members, "string")), convert)
         return F.when(reduce(and_, surely_strings, quick.isNotNull()), quick).otherwise(careful)
 
     return bind(parse_object(text, {name: m.spark_type for name, m in members.items()}), settle)
+
+
+def row_to_json(*columns: Column | str) -> Column:
+    """Columns as one JSON object on one line, null members included."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from flaresight.functions import dates, headings, json_values, markup, numbers
 from flaresight.functions.entities import decode_entities
 from flaresight.plans.flares import Thresholds, with_label
+from flaresight.plans.records import parse_match_lines
 from flaresight.sources.tables import local_table
-from tests.builders import at, heading, page_html, payload
+from tests.builders import at, frame, heading, match_json, match_lines, page_html, payload
 
 
 def evaluate(spark, function, types: str, inputs) -> list:
@@ -110,9 +111,23 @@ def test_json_text_must_be_exactly_one_object(spark):
     good = {' {"b": [1], "a": 1} ': 1, '{"a": 1, "a": 2}': 2}
     bad = ['{"a": 1} x', '{"a": 1},{"a": 1}', '{"a": 1}]}', '[{"a": 1}]', "{'a': 1}", '{"a": 01}']
     bad += ['{"a": 1, "b": NaN}', '{"a": 1, "b": [1,,2]}', '{"a": 1, "b": "cut', '{"A": 1}']
+    bad += ['{"a": 1},null],"x":[0', '{"a": 1}],"items":[{"a": 1}', '{"a": 1},null]}']
     check(spark, member, "string", good | dict.fromkeys(bad))
 
 
+def test_an_optional_member_never_spoils_its_line(spark):
+    usual = match_json(fpeakcountps="?")
+    odd_values = ['{"a": 1, "a": 2}', "1e400", "9" * 2_000]
+    texts = [*(usual.replace('"?"', value) for value in odd_values), usual + ',null],"x":[0']
+    parsed = parse_match_lines(frame(spark, "match_lines", match_lines(texts)))
+    assert sorted(parsed.select("line_id", "ftpcs", "fpeakcountps", "reason").collect()) == [
+        (1, 1, None, None),
+        (2, 1, None, None),
+        (3, 1, None, None),
+        (4, None, None, "not_json"),
+    ]
+
+
 def test_damaged_json_is_read_as_the_standard_library_reads_it(spark):
     def damaged(text: str) -> str:
         start = random.randrange(len(text) + 1)
@@ -139,14 +154,15 @@ def test_only_json_strings_are_read_as_strings(spark):
     def member(text):
         return json_values.read_object(text, {"a": json_values.STRING})["a"]
 
-    others = ["7", "-7.5", "true", "false", "null", "[1]", "{}"]
+    others = ["7", "-7.5", "1e400", "true", "false", "null", "[1]", "{}"]
     quoted = {f'{{"a": "{text}"}}': text for text in [*others, "", "plain"]}
     check(spark, member, "string", quoted | {f'{{"a": {text}}}': None for text in others})
 
 
 def test_lenient_json_integers(spark):
     def convert(text):
-        return json_values.lenient_json_integer(F.parse_json(text))
+        wrapped = F.concat(F.lit('{"a": '), text, F.lit("}"))
+        return json_values.read_object(wrapped, {"a": json_values.LENIENT_INTEGER})["a"]
 
     good = {"7": 7, "-7.9": -7, "1e3": 1000, '" -7 "': -7, "9007199254740993": 2**53 + 1}
     bad = ['"7.9"', '"1e3"', "true", "null", "[7]", "1e19", "9223372036854775808"]
@@ -226,7 +242,16 @@ def test_media_fields(spark):
         payload(display_src="a").replace("}}]", "}}, 7]"): ("a", 0, None, None),
         payload(display_src="a").replace("}}]", ', "x": 1, "x": 2}}]'): ("a", 0, None, None),
         '{"entry_data": {"PostPage": []}}': None,
+        payload() + ',null],"x":[0': None,
+    }
+    locations = {
+        '{"name":"A","id":1,"id":1}': "A",
+        '{"far":1e400,"near":[0.10,"n5","s",{"s:":null}]}': None,
+        '{"name":7}': None,
+        "-12.50": None,
     }
+    for text, place in locations.items():
+        cases[payload(display_src="a", location="?").replace('"?"', text)] = ("a", 0, text, place)
     check(spark, markup.media_fields, "string", cases)
 
 
