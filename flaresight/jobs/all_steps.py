@@ -27,7 +27,7 @@ def run_all_steps(
 ) -> JobResult:
     """Label flares, extract posts, match them and predict months; run again to resume.
 
-    A step's folder appears only once the step is complete, and such a step is not done again.
+    A step's folder is published only once the step is complete, and such a step is not done again.
     """
     labels, posts, matches, months = (f"{output}/{step}" for step in STEPS)
     publish(spark, labels, lambda folder: _label(spark, catalogue, folder, strict))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaresight.jobs.inputs import load_catalogue, load_links, load_pages, load_workbooks
+from flaresight.operators.joins import sized_join
 from flaresight.operators.ordering import cut_points, last_per_key
 from flaresight.operators.validation import accepted, drop_null_rows, rejected
 from flaresight.plans.flares import labelled_flares
@@ -65,10 +66,13 @@ class LinkList:
     """One row per url to scrape, with how often it was collected and when it was first seen."""
 
     SCHEMA = "url string, n_links bigint, n_sheet_links bigint, first_seen timestamp"
-    QUARANTINE_SCHEMA = "workbook_id bigint, file_name string, reason string"
+    ATTACHED = {
+        "workbooks": "workbook_id bigint",
+        "quarantine": "workbook_id bigint, file_name string, reason string",
+    }
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = MergeTable(spark, path, self.SCHEMA, self._add_up)
+        self.table = MergeTable(spark, path, self.SCHEMA, self._add_up, self.ATTACHED)
 
     def add_links(self, name: str, links: DataFrame) -> bool:
         """Merge collected links as the delivery ``name``."""
@@ -78,8 +82,9 @@ class LinkList:
 
     def add_workbooks(self, name: str, workbooks: DataFrame) -> bool:
         """Merge link workbooks as the delivery ``name``, except those that are already in."""
-        known = self.table.attachments("workbooks", "workbook_id bigint")
-        sheets = materialize(parse_link_sheets(workbooks).join(known, "workbook_id", "left_anti"))
+        known = self.table.attachments("workbooks")
+        new = sized_join(workbooks, known, known.count(), ["workbook_id"], "left_anti")
+        sheets = materialize(parse_link_sheets(new))
         seen = accepted(sheets).withColumnRenamed("received_at", "first_seen")
         return self.table.apply(
             name,
@@ -94,7 +99,7 @@ class LinkList:
 
     def quarantine(self) -> DataFrame:
         """The delivered files that could not be read."""
-        return self.table.attachments("quarantine", self.QUARANTINE_SCHEMA)
+        return self.table.attachments("quarantine")
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

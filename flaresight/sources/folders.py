@@ -70,28 +70,68 @@ def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         return bytes(stream.readNBytes(count))
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write one short line as a file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(f"{text}\n".encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The line of :func:`write_note`, or None if it is absent or was not written to its end."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        text = bytes(stream.readAllBytes()).decode()
+    return text[:-1] if text.endswith("\n") else None
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
-    """Whether :func:`publish` has finished ``path``. Anything else found there is an error."""
-    if exists(spark, f"{path}/{FINISHED_MARKER}"):
-        return True
-    if exists(spark, path):
-        raise FileExistsError(f"{path} exists but is not a finished output")
-    return False
+    """Whether :func:`publish` has put all files of ``path`` in place."""
+    return exists(spark, f"{path}/{FINISHED_MARKER}")
+
+
+def _staged(path: str, name: str) -> str:
+    """A place for the attempts at ``path`` and their manifest, which readers pass over."""
+    parent, own_name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, "_staging", own_name.replace("=", "-"), name)
+
+
+def _move(file_system, source, target) -> None:
+    """Move what is at ``source`` and not yet at ``target``, so that a stopped move can go on."""
+    if not file_system.exists(source):
+        return
+    if not file_system.exists(target):
+        if not file_system.rename(source, target):
+            raise OSError(f"Could not rename {source} to {target}")
+    elif file_system.getFileStatus(source).isDirectory():
+        for status in file_system.listStatus(source):
+            _move(file_system, status.getPath(), target.suffix(f"/{status.getPath().getName()}"))
+
+
+def finish_commit(spark: SparkSession, path: str) -> bool:
+    """Put the files of a committed attempt at ``path`` in place. Returns whether there is one."""
+    if (attempt := read_note(spark, _staged(path, "manifest"))) is None:
+        return False
+    _move(*locate(spark, _staged(path, attempt)), locate(spark, path)[1])
+    write_note(spark, f"{path}/{FINISHED_MARKER}", attempt)
+    return True
 
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
-    """Make the folder ``path`` appear whole or not at all. Returns False if it is already there.
+    """Write the folder ``path`` exactly once. Returns False if an earlier run has done so.
 
-    ``write`` fills a hidden folder beside ``path``, which is then renamed. A stopped attempt stays
-    hidden and the next one starts afresh. Like Spark's streaming checkpoints, this needs a file
-    system whose renames are atomic.
+    ``write`` fills a hidden attempt, and one small manifest that names the attempt commits it. A run
+    that stops before then is redone from the start. The files are then moved into place and marked
+    as finished. A run that stops during the move, as it can where a rename copies file by file,
+    leaves no mark, and the next one moves the rest. So no rename needs to be atomic.
     """
-    if is_published(spark, path):
+    if is_published(spark, path) or finish_commit(spark, path):
         return False
-    attempt = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_attempt-{uuid4().hex}")
-    write(attempt)
-    file_system, marker = locate(spark, f"{attempt}/{FINISHED_MARKER}")
-    file_system.create(marker).close()
-    if not file_system.rename(marker.getParent(), locate(spark, path)[1]):
-        raise OSError(f"Could not rename {attempt} to {path}")
-    return True
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists but is not a finished output")
+    attempt = uuid4().hex
+    write(_staged(path, attempt))
+    write_note(spark, _staged(path, "manifest"), attempt)
+    return finish_commit(spark, path)

@@ -1,12 +1,20 @@
 """A stored table that is kept current by merging named deliveries into it."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flaresight.sources.folders import child_names, exists, publish
+from flaresight.sources.folders import (
+    child_names,
+    exists,
+    finish_commit,
+    is_published,
+    publish,
+    read_note,
+    write_note,
+)
 from flaresight.sources.tables import read_folders
 
 MIN_DELIVERIES_PER_SNAPSHOT = 16
@@ -17,68 +25,89 @@ class MergeTable:
     """Parquet folders that together hold one row per key.
 
     ``merge`` reduces rows of ``schema`` to one per key, and must give the same result however its
-    input is ordered or grouped. A delivery is stored as a folder of its own, so it costs what it
-    holds and not what the table holds. Reading merges the latest snapshot with the deliveries
-    since. Folders appear whole and never change, so a stopped merge leaves the table as it was.
-    One writer at a time is assumed.
+    input is ordered or grouped. A delivery is stored as a numbered folder of its own, so it costs
+    what it holds and not what the table holds, and past deliveries are never listed. Reading merges
+    the latest snapshot with the deliveries since. A folder counts only once it is published and
+    never changes, so a stopped merge leaves the table as it was. One writer at a time is assumed.
+
+    ``attached`` gives the schemas of other tables that a delivery may bring along.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-
-    def deliveries(self) -> dict[str, str]:
-        """The folder of each merged delivery by its name, oldest first."""
-        folder = f"{self.path}/deliveries"
-        return {n.partition("-")[2]: f"{folder}/{n}" for n in child_names(self.spark, folder)}
+    attached: Mapping[str, str] = field(default_factory=dict)
 
     def apply(self, name: str, rows: DataFrame, **attachments: DataFrame) -> bool:
-        """Merge a delivery, unless one of this name is already in. Returns whether it was new.
-
-        ``attachments`` are other tables about the delivery, stored in the same atomic step.
-        """
+        """Merge a delivery, unless one of this name is already in. Returns whether it was new."""
         if not name.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"A delivery's name may hold letters, digits, - and _, not {name!r}")
-        merged = self.deliveries()
-        if name in merged:
+        covered, count = self._extent()
+        count += finish_commit(self.spark, self._delivery(count + 1))
+        if self._holds(name):
             return False
 
         def write(folder: str) -> None:
             self.merge(rows.to(StructType.fromDDL(self.schema))).write.parquet(f"{folder}/rows")
             for kind, table in attachments.items():
                 table.write.parquet(f"{folder}/{kind}")
+            write_note(self.spark, f"{folder}/_NAME", name)
 
-        count = len(merged) + 1
-        publish(self.spark, f"{self.path}/deliveries/{count:09d}-{name}", write)
+        count += 1
+        write_note(self.spark, f"{self.path}/numbers/{name}", str(count))
+        publish(self.spark, self._delivery(count), write)
         # Snapshots at doubling intervals keep the total of rewritten rows linear in the input.
-        covered = self._covered()
         if count - covered >= max(covered, MIN_DELIVERIES_PER_SNAPSHOT):
             self.compact()
         return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        covered = self._covered()
-        folders = [f"{folder}/rows" for folder in list(self.deliveries().values())[covered:]]
-        if covered:
-            folders.append(self._snapshot(covered))
+        folders = [f"{folder}/rows" for folder in self._current_folders()]
         rows = read_folders(self.spark, folders, self.schema)
         return self.merge(rows) if len(folders) > 1 else rows
 
-    def attachments(self, kind: str, schema: str) -> DataFrame:
+    def attachments(self, kind: str) -> DataFrame:
         """The attachments of one kind, from all merged deliveries."""
-        folders = [f"{folder}/{kind}" for folder in self.deliveries().values()]
-        return read_folders(self.spark, [f for f in folders if exists(self.spark, f)], schema)
+        folders = [f"{folder}/{kind}" for folder in self._current_folders()]
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        return read_folders(self.spark, present, self.attached[kind])
 
     def compact(self) -> None:
-        """Store the current rows as one snapshot, so that reading them is a plain scan."""
-        if count := len(self.deliveries()):
-            publish(self.spark, self._snapshot(count), self.read().write.parquet)
+        """Store the current rows and attachments as one snapshot, so that reading is a plain scan."""
 
-    def _covered(self) -> int:
-        """How many deliveries the latest snapshot holds."""
-        return max(map(int, child_names(self.spark, f"{self.path}/snapshots")), default=0)
+        def write(folder: str) -> None:
+            self.read().write.parquet(f"{folder}/rows")
+            for kind in self.attached:
+                self.attachments(kind).write.parquet(f"{folder}/{kind}")
+
+        if count := self._extent()[1]:
+            publish(self.spark, self._snapshot(count), write)
+
+    def _holds(self, name: str) -> bool:
+        """Whether the number last noted for a name did go to it, and not to a later delivery."""
+        number = read_note(self.spark, f"{self.path}/numbers/{name}")
+        return bool(number) and read_note(self.spark, f"{self._delivery(int(number))}/_NAME") == name
+
+    def _extent(self) -> tuple[int, int]:
+        """How many deliveries the latest snapshot holds, and by doubling steps how many there are."""
+        snapshots = map(int, reversed(child_names(self.spark, f"{self.path}/snapshots")))
+        covered = next((n for n in snapshots if is_published(self.spark, self._snapshot(n))), 0)
+        count, step = covered, 1
+        while is_published(self.spark, self._delivery(count + step)):
+            count, step = count + step, 2 * step
+        while step := step // 2:
+            count += step * is_published(self.spark, self._delivery(count + step))
+        return covered, count
+
+    def _current_folders(self) -> list[str]:
+        covered, count = self._extent()
+        since = [self._delivery(number) for number in range(covered + 1, count + 1)]
+        return [self._snapshot(covered), *since] if covered else since
+
+    def _delivery(self, number: int) -> str:
+        return f"{self.path}/deliveries/{number:09d}"
 
     def _snapshot(self, covered: int) -> str:
         return f"{self.path}/snapshots/{covered:09d}"
