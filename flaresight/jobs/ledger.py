@@ -1,16 +1,27 @@
-"""Match totals that are kept current from load to load, without reading earlier loads again."""
+"""Match totals that are kept current from load to load, without parsing earlier loads again."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flaresight.functions.dates import utc_date, utc_year_start
 from flaresight.jobs.inputs import load_catalogue, load_post_lines
 from flaresight.jobs.result import JobResult
 from flaresight.operators.projection import stack
+from flaresight.operators.validation import BadInputError
 from flaresight.plans.flares import strong_flares
 from flaresight.plans.matching import CALENDAR_KEY, at_flare_day, count_both_sides
 from flaresight.plans.posts import valid_posts
-from flaresight.sources.folders import child_names, publish
+from flaresight.sources.folders import (
+    child_names,
+    finish_commit,
+    is_published,
+    publish,
+    read_note,
+    write_note,
+)
 from flaresight.sources.scratch import materialize
 from flaresight.sources.tables import read_folders
 
@@ -18,8 +29,9 @@ from flaresight.sources.tables import read_folders
 class MatchLedger:
     """Per yearly load and month, the pairs that the load added and the pairs so far.
 
-    A calendar day's pairs are its flares times its posts, so the only state needed is these two
-    running counts for each day of the year. They are stored with every load, in ``days``.
+    A calendar day's pairs are its flares times its posts, so the only state needed is what each load
+    added to these two counts on each day of the year, in ``days``. That is small, and every change
+    stores it anew as a numbered version, with how many input rows each load had.
     """
 
     SCHEMA = """
@@ -30,72 +42,103 @@ class MatchLedger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path
 
-    def loads(self) -> list[int]:
-        """The years that have been applied, in order."""
-        return sorted(map(int, child_names(self.spark, self.path)))
-
-    def apply(self, year: int, counts: DataFrame) -> bool:
-        """Add a load's ``n_flares`` and ``n_posts`` per calendar day, unless it is already in."""
-        applied = self.loads()
-        if year in applied:
+    def loads(self) -> dict[int, list[int]]:
+        """The years that have been applied, in order, each with its rows of flares and of posts."""
+        version = self._version()
+        listed = read_note(self.spark, f"{self._folder(version)}/_LOADS") if version else "[]"
+        return dict(sorted(json.loads(listed)))
+
+    def apply(self, year: int, counts: DataFrame, input_rows: Sequence[int]) -> bool:
+        """Set a load's ``n_flares`` and ``n_posts`` per calendar day, unless it is already in.
+
+        A load whose ``input_rows`` have grown, by late rows or because its year was not over,
+        replaces its earlier self. One that has lost rows is an error.
+        """
+        finish_commit(self.spark, self._folder(self._version() + 1))
+        loads = self.loads()
+        if loads.get(year) == list(input_rows):
             return False
-        if applied and year < applied[-1]:
-            raise ValueError(f"The load of {year} cannot follow the load of {applied[-1]}")
-
-        pairs = F.col("n_flares") * F.col("n_posts")
-        before = self._read(applied[-1:]).select(F.col("imonth").alias("month"), F.inline("days"))
-        totals = [F.sum(name).alias(name) for name in ("n_flares", "n_posts", "n_before")]
-        # Two rows per day of the year at most, which is not worth a shuffle.
-        months = (
-            stack(before.withColumn("n_before", pairs), counts.withColumn("n_before", F.lit(0)))
-            .coalesce(1)
-            .groupBy(*CALENDAR_KEY)
-            .agg(*totals)
-            .groupBy(F.col("month").alias("imonth"))
-            .agg(
-                F.sum(pairs - F.col("n_before")).alias("n_new"),
-                F.sum(pairs).alias("n_total"),
-                F.collect_list(F.struct("day", "n_flares", "n_posts")).alias("days"),
-            )
-            .withColumn("load_year", F.lit(year))
-        )
-        return publish(self.spark, f"{self.path}/{year}", months.write.parquet)
+        if any(now < before for now, before in zip(input_rows, loads.get(year, ()))):
+            raise BadInputError(f"The load of {year} had {loads[year]} rows and has {input_rows}")
+
+        others = self._state().where(F.col("load_year") != year)
+        others = others.select("load_year", F.col("imonth").alias("month"), F.inline("days"))
+        # One row per load and day of the year, which is not worth a shuffle.
+        months = _by_month(stack(others, counts.withColumn("load_year", F.lit(year))).coalesce(1))
+
+        def write(folder: str) -> None:
+            months.write.parquet(folder)
+            listed = [*(loads | {year: list(input_rows)}).items()]
+            write_note(self.spark, f"{folder}/_LOADS", json.dumps(listed))
+
+        return publish(self.spark, self._folder(self._version() + 1), write)
 
     def read(self) -> DataFrame:
         """One row per load and month that gained a pair."""
-        return self._read(self.loads()).where(F.col("n_new") > 0).drop("days")
+        return self._state().where(F.col("n_new") > 0).drop("days")
+
+    def _state(self) -> DataFrame:
+        version = self._version()
+        return read_folders(self.spark, [self._folder(version)] if version else [], self.SCHEMA)
+
+    def _version(self) -> int:
+        versions = map(int, reversed(child_names(self.spark, self.path)))
+        return next((no for no in versions if is_published(self.spark, self._folder(no))), 0)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:09d}"
+
+
+def _by_month(added: DataFrame) -> DataFrame:
+    """The ledger's rows, from what each load added to each calendar day."""
+    same_day = Window.partitionBy(*CALENDAR_KEY).orderBy("load_year")
+    flares, posts = (F.sum(name).over(same_day) for name in ("n_flares", "n_posts"))
+    pairs_before = (flares - F.col("n_flares")) * (posts - F.col("n_posts"))
+    same_month = Window.partitionBy("imonth").orderBy("load_year")
+    return (
+        added.withColumn("n_new", flares * posts - pairs_before)
+        .groupBy("load_year", F.col("month").alias("imonth"))
+        .agg(
+            F.sum("n_new").alias("n_new"),
+            F.collect_list(F.struct("day", "n_flares", "n_posts")).alias("days"),
+        )
+        .withColumn("n_total", F.sum("n_new").over(same_month))
+    )
 
-    def _read(self, years: list[int]) -> DataFrame:
-        return read_folders(self.spark, [f"{self.path}/{year}" for year in years], self.SCHEMA)
+
+def _with_load(rows: DataFrame, arrival: str) -> DataFrame:
+    return rows.withColumn("load_year", F.year(utc_date(F.col(arrival))))
+
+
+def _in_loads(rows: DataFrame, arrival: str, years: Sequence[int]) -> DataFrame:
+    """The rows of some loads, by a filter with which the scan can skip all earlier ones."""
+    is_recent = F.col(arrival) >= utc_year_start(min(years))
+    return _with_load(rows, arrival).where(is_recent & F.col("load_year").isin(*years))
 
 
 def update_match_ledger(
     spark: SparkSession, catalogue: str, posts: str, ledger: str, last_year: int = 0
 ) -> JobResult:
-    """Apply, in order, the yearly loads of flares and posts that follow the ledger's last one.
+    """Apply, in order, the yearly loads of flares and posts that are new or have gained rows.
 
-    A load is applied only once, so name the ``last_year`` that is complete if a later one is not.
+    Of the other loads only the arrival times are read, to count them, and they may also be absent
+    from the inputs. Loads after ``last_year``, if that is given, wait for a later run.
     """
     book = MatchLedger(spark, ledger)
-    applied = book.loads()
-
-    def pending(rows: DataFrame, arrival: str) -> DataFrame:
-        if applied:
-            rows = rows.where(F.col(arrival) >= utc_year_start(applied[-1] + 1))
-        return rows.where(F.col(arrival) < utc_year_start(last_year + 1)) if last_year else rows
-
-    def with_load(rows: DataFrame, arrival: str) -> DataFrame:
-        return rows.withColumn("load_year", F.year(utc_date(F.col(arrival))))
-
-    flares = strong_flares(pending(load_catalogue(spark, catalogue), "received_at"))
-    keyed_posts = at_flare_day(valid_posts(pending(load_post_lines(spark, posts), "scraped_at")))
-    counts = materialize(
-        count_both_sides(
-            with_load(flares, "received_at"),
-            with_load(keyed_posts, "scraped_at"),
-            ["load_year", *CALENDAR_KEY],
-        )
+    flares, lines = load_catalogue(spark, catalogue), load_post_lines(spark, posts)
+    arrived = count_both_sides(
+        _with_load(flares, "received_at"), _with_load(lines, "scraped_at"), ["load_year"]
     )
-    for year in sorted(counts.agg(F.collect_set("load_year")).first()[0]):
-        book.apply(year, counts.where(F.col("load_year") == year))
+    applied = book.loads()
+    due = {
+        year: sizes
+        for year, *sizes in sorted(arrived.collect())
+        if sizes != applied.get(year) and not 0 < last_year < year
+    }
+    if due:
+        strong = _in_loads(strong_flares(flares), "received_at", list(due))
+        dated = at_flare_day(valid_posts(_in_loads(lines, "scraped_at", list(due))))
+        counts = materialize(count_both_sides(strong, dated, ["load_year", *CALENDAR_KEY]))
+        for year, sizes in due.items():
+            book.apply(year, counts.where(F.col("load_year") == year), sizes)
     return JobResult(book.read(), {"Ledger": book.read().orderBy("load_year", "imonth")})

@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and stopped deliveries. All rows are made up."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 
 from flaresight.jobs.ledger import MatchLedger, update_match_ledger
 from flaresight.jobs.merges import CurrentFlares, CurrentPosts, LinkList
-from flaresight.sources import merge_table
+from flaresight.operators.validation import BadInputError
+from flaresight.sources import folders, merge_table
+from flaresight.sources.append_table import AppendTable
 from flaresight.sources.merge_table import MergeTable
 from flaresight.sources.tables import local_table, table_path
 from tests import builders as make
+from tests.brute_force import table_rows
 from tests.compare import assert_same_rows, column, run_sql
 
 SCHEMA = "key string, n bigint"
@@ -28,7 +32,7 @@ def test_a_delivery_counts_once_before_and_after_a_snapshot(spark, output, monke
         for name in "abacb"
     ]
     assert applied == [True, True, False, True, False]
-    assert len(list(Path(output, "snapshots").iterdir())) == 1
+    assert folders.child_names(spark, f"{output}/snapshots") == ["000000002"]
     assert dict(totals(spark, output).read().collect()) == {"all": 3, "a": 1, "b": 1, "c": 1}
 
 
@@ -43,6 +47,44 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, output):
     assert table.read().collect() == [("a", 2)]
 
 
+def copy_one_file_and_stop(file_system, source, target) -> None:
+    """A rename as an object store does it, stopped after the first file."""
+    source, target = (Path(place.toUri().getPath()) for place in (source, target))
+    first = min(source.rglob("*.parquet")).relative_to(source)
+    (target / first).parent.mkdir(parents=True)
+    shutil.copy(source / first, target / first)
+    raise InterruptedError
+
+
+def test_a_commit_stopped_halfway_is_unseen_and_then_completed(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 4, 1, 4).selectExpr("string(id) AS key", "1L AS n")
+    merged, appended = totals(spark, f"{tmp_path}/merged"), AppendTable(spark, f"{tmp_path}/log")
+    merged.apply("first", rows)
+    appended.append(0, rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "_move", copy_one_file_and_stop)
+        for step in (merged.compact, lambda: merged.apply("b", rows), lambda: appended.append(1, rows)):
+            with pytest.raises(InterruptedError):
+                step()
+    assert (column(merged.read(), "n"), appended.read(SCHEMA).count()) == ([1] * 4, 4)
+
+    for name in ("c", "b"):
+        merged.apply(name, rows)
+    appended.append(1, rows)
+    assert (column(merged.read(), "n"), appended.read(SCHEMA).count()) == ([3] * 4, 8)
+
+
+def test_past_deliveries_are_never_listed(spark, output, monkeypatch):
+    def child_names(session, path: str) -> list[str]:
+        assert path.endswith("snapshots")
+        return folders.child_names(session, path)
+
+    monkeypatch.setattr(merge_table, "child_names", child_names)
+    for name in "abcdea":
+        totals(spark, output).apply(name, local_table(spark, [("all", 1)], SCHEMA))
+    assert totals(spark, output).read().collect() == [("all", 5)]
+
+
 def test_flare_versions_win_by_time_and_not_by_order_of_merging(spark, output):
     def books(workbook_id: int, hours: int, *rows):
         book = make.workbook(workbook_id, "flares", make.xlsx(rows), hours)
@@ -65,6 +107,7 @@ def test_a_workbook_is_counted_once_whatever_delivery_holds_it(spark, output):
     books = [make.workbook(no, "links", make.xlsx([["a"]]), hours=-no) for no in (1, 2)]
     broken, urls = make.workbook(3, "links", b"cut off"), LinkList(spark, output)
     urls.add_workbooks("first", make.frame(spark, "workbooks", [books[0], broken]))
+    urls.table.compact()
     urls.add_workbooks("second", make.frame(spark, "workbooks", [*books, broken]))
     expected = {"url": "a", "n_links": 0, "n_sheet_links": 2, "first_seen": make.at(hours=-2)}
     assert_same_rows(urls.read(), [expected])
@@ -91,21 +134,35 @@ def test_ledger_resumes_at_the_first_unfinished_load(spark, odd_dir, output, mon
     inputs = [table_path(odd_dir, table) for table in ("flare_catalogue", "post_lines")]
     apply, ledger = MatchLedger.apply, MatchLedger(spark, output)
 
-    def apply_until_2016(self, year, counts):
+    def apply_until_2016(self, year, *load):
         if year == 2016:
             raise InterruptedError
-        return apply(self, year, counts)
+        return apply(self, year, *load)
 
     update_match_ledger(spark, *inputs, output, last_year=2014)
-    assert ledger.loads()[-1] == 2014
+    assert max(ledger.loads()) == 2014
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(MatchLedger, "apply", apply_until_2016)
         update_match_ledger(spark, *inputs, output)
-    assert ledger.loads()[-1] == 2015
+    assert max(ledger.loads()) == 2015
 
     update_match_ledger(spark, *inputs, output)
     more = local_table(spark, [(3, 12, 1, 1)], "month int, day int, n_flares long, n_posts long")
-    assert not ledger.apply(2016, more)
-    with pytest.raises(ValueError, match="cannot follow"):
-        ledger.apply(1999, more)
+    assert not ledger.apply(2016, more, ledger.loads()[2016])
+    with pytest.raises(BadInputError, match="The load of 2016 had"):
+        ledger.apply(2016, more, [0, 0])
     assert_same_rows(ledger.read(), run_sql("incremental_match_counts", odd_dir))
+
+
+def test_a_run_in_the_middle_of_a_year_loses_no_later_row(spark, data_dir, tmp_path, output):
+    arrivals = {"flare_catalogue": "received_at", "post_lines": "scraped_at"}
+    so_far = {
+        table: [row for row in table_rows(data_dir, table) if row[time] < make.at(2016, days=180)]
+        for table, time in arrivals.items()
+    }
+    versions = []
+    for folder in (make.write_tables(tmp_path / "in", **so_far), data_dir, data_dir):
+        result = update_match_ledger(spark, *(table_path(folder, name) for name in arrivals), output)
+        versions.append(folders.child_names(spark, output))
+    assert_same_rows(result.rows, run_sql("incremental_match_counts", data_dir))
+    assert versions[0] != versions[1] == versions[2]
