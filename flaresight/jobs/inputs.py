@@ -1,7 +1,10 @@
 """Job inputs. A path may hold the Parquet table, or the raw files that the table is made from."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flaresight.functions.numbers import parse_integer
 from flaresight.operators.ordering import add_row_index
@@ -10,11 +13,12 @@ from flaresight.plans.sheets import parse_flare_sheets, parse_link_sheets, parse
 from flaresight.schemas import REVIEW_FIELDS, TABLES
 from flaresight.sources.folders import leading_bytes
 from flaresight.sources.scratch import materialize
-from flaresight.sources.tables import read_parquet
+from flaresight.sources.tables import input_files, read_parquet
 from flaresight.sources.text import scan_lines
 from flaresight.sources.workbooks import read_workbook_folder, workbook_files
 
 PARQUET_MAGIC = b"PAR1"
+MAX_HEADER_BYTES = 2**16
 
 # Kept with rows that come from workbooks, so that a quarantine can point into the file.
 SHEET_ORIGIN = "file_name string, row_no int, sheet_problem string"
@@ -28,7 +32,10 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 def _as_table(sheet_rows: DataFrame, table: str, id_column: str | None = None) -> DataFrame:
     rows = materialize(sheet_rows.withColumnRenamed("reason", "sheet_problem"))
     if id_column:
-        rows = materialize(add_row_index(rows, ["workbook_id", "row_no"], id_column))
+        names = rows.select("file_name").distinct().orderBy("file_name")
+        files = materialize(names.withColumn("_file", F.monotonically_increasing_id()))
+        in_file_order = rows.join(files, "file_name")
+        rows = materialize(add_row_index(in_file_order, ["_file", "row_no"], id_column))
     return enforce_schema(rows, f"{TABLES[table]}, {SHEET_ORIGIN}")
 
 
@@ -54,14 +61,22 @@ def load_catalogue(spark: SparkSession, path: str) -> DataFrame:
     return _as_table(sheet_rows, "flare_catalogue", "row_id")
 
 
+def _load_label_export(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with one header, which may name an index too. A cell that is no integer is null."""
+    start = leading_bytes(spark, path, MAX_HEADER_BYTES).decode("utf-8-sig", "replace")
+    header = next(csv.reader(start.splitlines()), REVIEW_FIELDS)
+    schema = StructType([StructField(name, StringType()) for name in header])
+    rows = spark.read.schema(schema).csv(path, header=True, enforceSchema=False)
+    typed = rows.withColumns({name: parse_integer(F.col(name)) for name in REVIEW_FIELDS})
+    return enforce_schema(typed, TABLES["reviewed_flares"])
+
+
 def load_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The ``reviewed_flares`` table, label workbooks, or a CSV export of labelled flares."""
     if _is_parquet(spark, path):
         return read_parquet(spark, path, "reviewed_flares")
-    if not workbook_files(spark, path).inputFiles():
-        typed = {name: parse_integer(F.col(name)) for name in REVIEW_FIELDS}
-        rows = spark.read.csv(path, header=True).withColumns(typed)
-        return enforce_schema(rows, TABLES["reviewed_flares"])
+    if not input_files(workbook_files(spark, path))[1]:
+        return _load_label_export(spark, path)
     sheet_rows = parse_review_sheets(read_workbook_folder(spark, path, "reviews"))
     return _as_table(sheet_rows, "reviewed_flares")
 

@@ -39,6 +39,16 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> Da
     return spark.read.schema(schema).parquet(*folders)
 
 
+def input_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The ``path`` of each file of a scan, and their number, straight from Spark's own listing."""
+    spark = scan.sparkSession
+    listed = scan._jdf.inputFiles()
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    table = spark._jsparkSession.createDataset(paths, strings).toDF()
+    return DataFrame(table, spark).toDF("path"), len(listed)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

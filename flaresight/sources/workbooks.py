@@ -1,5 +1,6 @@
 """Spreadsheet files as tables. A file cannot be split, so the work is parallel across files."""
 
+import re
 from collections.abc import Collection, Iterator, Mapping
 
 import pyarrow as pa
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from flaresight.sources.tables import local_table
+from flaresight.sources.folders import locate
+from flaresight.sources.tables import input_files
 from flaresight.sources.xlsx import UNREADABLE, read_sheet
 
 SHEET_ROW_SCHEMA = """
@@ -23,21 +25,29 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(path, "binaryFile").withColumn("path", F.input_file_name())
 
 
+def _relative_path(spark: SparkSession, path: str) -> Column:
+    """A file's ``path`` from the folder that the input ``path`` is or, as a file or glob, lies in."""
+    file_system, root = locate(spark, re.sub(r"[^/]*[*?\[{].*", ".", path))
+    depth = file_system.makeQualified(root).depth() - file_system.getFileStatus(root).isFile()
+    return F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+
+
 def read_workbook_folder(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
     """One ``.xlsx`` file, or all under a folder, in the shape of the ``workbooks`` table.
 
-    A file keeps its ``workbook_id`` from run to run for as long as its path and content stay.
+    ``file_name`` is the path within the folder. A file keeps its ``workbook_id`` for as long as that
+    and its content stay, wherever the folder is moved.
     """
     files = workbook_files(spark, path)
-    if not (names := files.inputFiles()):
+    listed, count = input_files(files)
+    if not count:
         raise FileNotFoundError(f"There is no .xlsx file at {path}")
     # A scan passes over files of length zero, which must still be reported as unreadable.
-    listed = local_table(spark, [(name,) for name in names], "path string")
-    empty = listed.join(files, "path", "left_anti")
+    empty, name = listed.join(files, "path", "left_anti"), _relative_path(spark, path)
     return files.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("path", "content").alias("workbook_id"),
+        F.xxhash64(name, "content").alias("workbook_id"),
         F.lit(kind).cast("string").alias("kind"),
-        F.col("path").alias("file_name"),
+        name.alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         "content",
     )

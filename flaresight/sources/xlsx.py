@@ -2,10 +2,12 @@
 
 import io
 import posixpath
+import re
 import string
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
+from datetime import datetime, timedelta
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -27,6 +29,10 @@ MAX_COLUMNS = 16_384
 # XML up to this size is parsed in one go, which is much faster than streaming it.
 MAX_TREE_BYTES = 4 << 20
 
+# Day 0 of the 1900 and of the 1904 date system.
+EPOCHS = (datetime(1899, 12, 30), datetime(1904, 1, 1))
+
+_ESCAPES = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 _LETTER_VALUES = {letter: place % 26 + 1 for place, letter in enumerate(string.ascii_letters)}
 
 Cell = tuple[int, float | None, str | None]
@@ -58,7 +64,7 @@ def read_sheet(content: bytes, sheet: int = 0, columns: Collection[int] | None =
         ]
         uses_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         rows = _elements(archive, _parts_of_kind(tabs, "worksheet")[sheet], "row")
-        return Sheet(int(uses_1904), list(_numbered_rows(rows, shared, columns)))
+        return Sheet(int(uses_1904), list(_numbered_rows(rows, shared, columns, EPOCHS[uses_1904])))
 
 
 def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -100,11 +106,23 @@ def _rich_text(item: ElementTree.Element) -> str:
     """A string item's plain text or its runs joined. Phonetic guides are not part of it."""
     namespace = _namespace(item)
     runs = (item, *item.findall(namespace + "r"))
-    return "".join(run.findtext(namespace + "t", "") for run in runs)
+    return "".join(_unescaped(run.findtext(namespace + "t", "")) for run in runs)
+
+
+def _unescaped(text: str) -> str:
+    """Characters that XML cannot hold are stored as UTF-16 code units, such as ``_x000D_``."""
+
+    def decoded(units: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", units[0])).decode("utf-16-be", "replace")
+
+    return _ESCAPES.sub(decoded, text)
 
 
 def _numbered_rows(
-    rows: Iterator[ElementTree.Element], shared: list[str], columns: Collection[int] | None
+    rows: Iterator[ElementTree.Element],
+    shared: list[str],
+    columns: Collection[int] | None,
+    epoch: datetime,
 ) -> Iterator[tuple[int, list[Cell]]]:
     """Rows and cells may leave out their address, and then follow the one before."""
     row_no = 0
@@ -118,7 +136,8 @@ def _numbered_rows(
             if not (0 < row_no <= MAX_ROWS and 0 <= col_no < MAX_COLUMNS):
                 raise ValueError(f"row {row_no}, column {col_no} lies outside the sheet")
             wanted = columns is None or col_no in columns
-            if (wanted or not has_values) and (value := _cell_value(cell, namespace, shared)):
+            needed = wanted or not has_values
+            if needed and (value := _cell_value(cell, namespace, shared, epoch)):
                 has_values = True
                 if wanted:
                     cells.append((col_no, *value))
@@ -133,14 +152,24 @@ def _column_number(address: str) -> int:
     return number - 1
 
 
+def _day_number(iso: str, epoch: datetime) -> float:
+    """A date or a time of day in ISO form, as the number that other date cells hold."""
+    dated = iso if "-" in iso[:5] else f"{epoch:%Y-%m-%d}T{iso.removeprefix('T')}"
+    return (datetime.fromisoformat(dated).replace(tzinfo=None) - epoch) / timedelta(days=1)
+
+
 def _cell_value(
-    cell: ElementTree.Element, namespace: str, shared: list[str]
+    cell: ElementTree.Element, namespace: str, shared: list[str], epoch: datetime
 ) -> tuple[float | None, str | None] | None:
     """A cell's (number, text), or None if it is blank, an empty string or an error."""
     kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
     if kind in ("n", "b"):
         return (float(stored), None) if stored else None
-    if kind == "inlineStr":
+    if kind == "d":
+        return (_day_number(stored, epoch), None) if stored else None
+    if kind == "str" and stored:
+        stored = _unescaped(stored)
+    elif kind == "inlineStr":
         stored = "".join(map(_rich_text, cell.findall(namespace + "is")))
     elif kind == "s" and stored:
         stored = shared[int(stored)]

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flaresight.jobs.flares import scan_cells
+from flaresight.jobs.inputs import load_catalogue, load_workbooks
 from flaresight.plans.sheets import FLARE_LAYOUT
 from flaresight.queries import flares, merges
 from flaresight.schemas import FLARE_FEATURES, REVIEW_FIELDS
@@ -46,6 +47,8 @@ def test_every_kind_of_cell(spark, monkeypatch, max_tree_bytes):
         '<c r="F4" t="e"><v>#N/A</v></c><c r="G4"/><c r="H4" t="inlineStr"><is><t/></is></c>'
         '<c r="AB4"><f>1+1</f><v>2</v></c></row>'
         '<row><c t="str"><f>A1</f><v>007</v></c><c><v>0</v></c></row>'
+        '<row><c t="d"><v>1904-01-03T12:00:00Z</v></c><c t="d"><v>06:00:00</v></c>'
+        '<c t="inlineStr"><is><t>a_x000D_b_x005F_x000D_</t></is></c></row>'
     )
     books = make.frame(spark, "workbooks", [make.workbook(9, "any", make.xlsx(rows, "1", shared))])
     assert sorted(sheet_cells(scan_workbooks(books)).collect()) == [
@@ -55,6 +58,9 @@ def test_every_kind_of_cell(spark, monkeypatch, max_tree_bytes):
         (9, 4, 27, 1, 2.0, None),
         (9, 5, 0, 1, None, "007"),
         (9, 5, 1, 1, 0.0, None),
+        (9, 6, 0, 1, 2.5, None),
+        (9, 6, 1, 1, 0.25, None),
+        (9, 6, 2, 1, None, "a\rb_x000D_"),
     ]
 
 
@@ -78,6 +84,21 @@ def test_unreadable_files_of_a_folder_give_no_cells_and_are_listed(spark, tmp_pa
     assert names == ["bad_end.xlsx", "bad_string.xlsx", "cut.xlsx", "empty.xlsx"]
 
 
+def test_rows_are_numbered_by_their_path_within_the_folder(spark, tmp_path):
+    folders = [tmp_path / "here", tmp_path / "moved far" / "away"]
+    files = {name: make.xlsx([make.flare_cells(no)] * 2) for no, name in enumerate(["a", "b/a", "c"])}
+    for folder in folders:
+        (folder / "b").mkdir(parents=True)
+        for name, content in files.items():
+            (folder / f"{name}.xlsx").write_bytes(content)
+    for path in (*map(str, folders), f"{folders[0]}/*"):
+        numbered = load_catalogue(spark, path).select("row_id", "flareid").collect()
+        assert sorted(numbered) == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 2), (6, 2)]
+    here, moved = (load_workbooks(spark, str(folder)).drop("received_at") for folder in folders)
+    assert_same_rows(here, moved)
+    assert column(here, "file_name") == ["a.xlsx", "b/a.xlsx", "c.xlsx"]
+
+
 @settings(max_examples=500)
 @given(st.randoms(use_true_random=True))
 def test_a_damaged_file_is_read_rightly_or_called_unreadable(random):
