@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from flaresight.operators.ordering import PARTITIONS_SETTING, shuffle_partitions
 from flaresight.sources.scratch import scratch_scope
 
-# The most tasks over which the copies of one key are spread while they are being dropped.
-DEDUPLICATION_LANES = 256
+# The most tasks over which the copies of one key are spread.
+LANES = 256
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -87,15 +89,21 @@ def start_batches(
 
 def in_lanes(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by ``keys`` and an added ``_lane``, which spreads the copies of a hot key."""
-    laned = stream.withColumn("_lane", F.spark_partition_id() % DEDUPLICATION_LANES)
+    laned = stream.withColumn("_lane", F.spark_partition_id() % LANES)
     return laned.repartition(*keys, "_lane")
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row that the stream ever delivers for each key.
 
-    A streaming ``dropDuplicates`` sends all copies of a key to one task. Dropping them per lane
-    first leaves that task with one copy per lane.
+    A streaming ``dropDuplicates`` sends all copies of a key to one task. So each task first keeps
+    only one copy out of every batch of thousands of rows that it reads, which needs no state.
     """
-    once_per_lane = in_lanes(stream, keys).dropDuplicates([*keys, "_lane"])
-    return once_per_lane.drop("_lane").dropDuplicates(list(keys))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))

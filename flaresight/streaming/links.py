@@ -9,12 +9,12 @@ from flaresight.operators.ordering import last_per_key
 from flaresight.operators.projection import stack
 from flaresight.operators.validation import drop_null_rows
 from flaresight.plans.pages import answered
-from flaresight.sources.append_table import AppendTable
+from flaresight.sources.day_log import DayLog
 from flaresight.sources.merge_table import MergeTable
 from flaresight.sources.scratch import materialize
 from flaresight.streaming.batches import RunningStream, first_occurrences, start, start_batches
 
-EVENT_SCHEMA = "url string, micros bigint, link_id bigint, fetch_id bigint"
+EVENT_SCHEMA = "url string, day bigint, micros bigint, link_id bigint, fetch_id bigint"
 SERVED_SCHEMA = "link_id bigint, fetch_id bigint, wait bigint"
 MAX_WAIT_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
 
@@ -41,35 +41,50 @@ def served_links(spark: SparkSession, output: str) -> DataFrame:
     return _served_table(spark, output).read().select("link_id", "fetch_id", seconds)
 
 
+def _events_in_reach(
+    batch: DataFrame, size: int, days: set[int], log: DayLog, batch_id: int
+) -> DataFrame:
+    """A batch's events and the earlier ones of the same url within a day, marked by ``is_new``."""
+    history = log.read({day + step for day in days for step in (-1, 0, 1)}, before=batch_id)
+    near = F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1)).alias("day")
+    touched = batch.select("url", near).distinct()
+    earlier = sized_join(history, touched, 3 * size, ["url", "day"], "left_semi")
+    both = stack(earlier.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True)))
+    return both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+
+def _changed_answers(events: DataFrame) -> DataFrame:
+    """The first fetch in time for each link, where the link or that fetch is new."""
+    waiting = drop_null_rows(events.select("link_id", "url", "micros", "is_new"))
+    fetch = F.struct("fetch_id", "is_new").alias("fetch")
+    fetches = drop_null_rows(events, ["fetch_id"]).select("url", "micros", fetch)
+    matched = join_next_event(waiting, fetches, "url", "micros", "fetch", MAX_WAIT_MICROS)
+    return matched.where("is_new OR fetch.is_new").select("link_id", "fetch.fetch_id", "wait")
+
+
 def watch_link_fetches(
     links: DataFrame, pages: DataFrame, output: str, every: str = ""
 ) -> RunningStream:
     """Keep, for each link, the first fetch of its url that returned a page within a day.
 
     A stream-stream join would pair all links and fetches of a popular url. Instead both feeds go
-    into one log, and each batch redoes an as-of join for only the urls and times that it touches.
+    into one log. Each batch does an as-of join for only the days around its own events, url by url,
+    and stores only the answers that it changes. So its work follows the batch and not the history.
     """
     spark = links.sparkSession
-    log = AppendTable(spark, f"{output}/events")
+    log = DayLog(spark, f"{output}/events", EVENT_SCHEMA)
     served = _served_table(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, batch.distinct().sortWithinPartitions("micros"))
-        size, first, last = batch.agg(F.count("*"), F.min("micros"), F.max("micros")).first()
-        if not size:
-            return
-        in_reach = F.col("micros").between(first - MAX_WAIT_MICROS, last + MAX_WAIT_MICROS)
-        history = log.read(EVENT_SCHEMA).where(in_reach)
-        urls = batch.select("url").distinct()
-        touched = materialize(sized_join(history, urls, size, ["url"], "left_semi"))
-        waiting = drop_null_rows(touched.select("link_id", "url", "micros"))
-        fetches = drop_null_rows(touched.select("fetch_id", "url", "micros"))
-        matched = join_next_event(waiting, fetches, "url", "micros", "fetch_id", MAX_WAIT_MICROS)
-        served.apply(f"batch-{batch_id}", matched)
+        size, days = batch.agg(F.count("*"), F.collect_set("day")).first()
+        if size:
+            log.append(batch_id, batch, days)
+            events = materialize(_events_in_reach(batch, size, set(days), log, batch_id))
+            served.apply(f"batch-{batch_id}", _changed_answers(events))
 
     events = stack(
         links.select("url", F.unix_micros("collected_at").alias("micros"), "link_id"),
         answered(pages).select("url", F.unix_micros("fetched_at").alias("micros"), "fetch_id"),
-    )
+    ).withColumn("day", F.floor(F.col("micros") / MAX_WAIT_MICROS))
     query = start_batches(drop_null_rows(events, ["url"]), handle, output, every)
     return RunningStream(query, lambda: served_links(spark, output))

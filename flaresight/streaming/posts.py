@@ -53,7 +53,7 @@ def count_daily_posts(posts: DataFrame, output: str, every: str = "") -> Running
     dated = calendar_posts(posts).select("post_date", "urllink", n_late)
     # Both branches read this one shuffle, so a line is parsed once.
     lines = in_lanes(dated, dated.columns)
-    new_posts = lines.distinct().dropDuplicates(["post_date", "urllink"])
+    new_posts = first_occurrences(lines, ["post_date", "urllink"])
     increments = stack(
         lines.select("post_date", F.lit(1).alias("n_lines"), "n_late"),
         new_posts.select("post_date", F.lit(1).alias("n_posts")),
