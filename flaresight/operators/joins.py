@@ -2,39 +2,51 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flaresight.operators.ordering import cut_points, running_totals, shuffle_partitions
 from flaresight.operators.projection import stack
+from flaresight.sources.scratch import materialize
 
 # A table of narrow rows is broadcast only when it has been counted and has at most this many.
 BROADCAST_ROWS = 200_000
+# The rows of hot keys, which may be wide, are broadcast only if they measure this much at most.
+BROADCAST_BYTES = 32 * 2**20
 # A key with fewer rows than this is never worth spreading.
 MIN_HOT_ROWS = 2_000
+# Hot keys are looked for in one row out of this many. That shapes a join's plan, not its result.
+HOT_KEY_SAMPLING = 32
 SLICES_PER_QUARTER = 4
 # The most copies of one row that a single task makes.
 COPIES_PER_CHUNK = 10_000
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each hot key, and about how many quarters of a task's share it would fill.
+
+    A key is hot if it would fill one. Fewer than four per task can, so only so many are collected.
+    """
+    quarters = 4 * shuffle_partitions(rows)
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(1 / HOT_KEY_SAMPLING, seed=0)
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(quarters + 1))
+    quarter = largest.pop(None, 0) / quarters
+    least = max(quarter, MIN_HOT_ROWS / HOT_KEY_SAMPLING)
+    return {key: count / quarter for key, count in largest.items() if count > least}
+
+
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many slices to cut each row's key; None if no key is hot.
 
-    A key is hot if it would fill a quarter of a task's share. Fewer than four per task can be, so
-    only so many counts are collected. Each quarter gets several slices, which lets hashing deal
-    them evenly. Their number is a power of two, which leaves a few set lookups per row.
+    Each quarter of a task's share gets several slices, which lets hashing deal them evenly. Their
+    number is a power of two, which leaves a few set lookups per row.
     """
-    key, quarters = F.xxhash64(*keys), 4 * shuffle_partitions(rows)
-    counts = rows.select(key.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(quarters + 1).collect())
-    quarter = largest.pop(None, 0) / quarters
     hot = defaultdict(list)
-    for key_hash, count in largest.items():
-        if count > max(quarter, MIN_HOT_ROWS):
-            hot[2 ** math.ceil(math.log2(SLICES_PER_QUARTER * count / quarter))].append(key_hash)
-    cases = [F.when(key.isin(hashes), slices) for slices, hashes in hot.items()]
+    for key_hash, quarters in _hot_keys(rows, keys).items():
+        hot[2 ** math.ceil(math.log2(SLICES_PER_QUARTER * quarters))].append(key_hash)
+    cases = [F.when(F.xxhash64(*keys).isin(hashes), slices) for slices, hashes in hot.items()]
     return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
@@ -67,6 +79,26 @@ def sized_join(
     return salted_join(skewed, other.hint("merge"), keys, how)
 
 
+def look_up_reduced(
+    skewed: DataFrame, wide: DataFrame, key: str, per_key: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A left join with ``per_key(wide)``, an aggregate by ``key``, that shuffles wide rows once.
+
+    Ordinary keys are joined where the aggregate has left them. The few rows of the hot keys are
+    worked out beforehand and, if they are small enough, broadcast, so their partners do not move.
+    """
+    if not (hot := _hot_keys(skewed, [key])):
+        return skewed.join(per_key(wide), key, "left")
+    is_hot = F.xxhash64(key).isin(list(hot))
+    answers = materialize(per_key(wide.where(is_hot)))
+    size = answers.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        crowd = skewed.where(is_hot).join(F.broadcast(answers), key, "left")
+    else:
+        crowd = salted_join(skewed.where(is_hot), answers.hint("merge"), [key], "left")
+    return crowd.union(skewed.where(~is_hot).join(per_key(wide.where(~is_hot)), key, "left"))
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Give each row as often as its ``copies`` column says, without that column.
 

@@ -54,6 +54,20 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Keep Spark from broadcasting small tables and from merging small partitions."""
+    overrides = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    yield
+    for key in overrides:
+        spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     """Tables with odd rows and hot keys."""

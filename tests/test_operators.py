@@ -29,20 +29,6 @@ def largest_task_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Keep Spark from broadcasting small tables and from merging small partitions."""
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    yield
-    for key in overrides:
-        spark.conf.unset(key)
-
-
 @settings(max_examples=6)
 @given(st.sets(st.integers(-(2**63), 2**63 - 1) | st.integers(2**62, 2**62 + 50)))
 def test_row_index_has_no_gaps(spark, ids):

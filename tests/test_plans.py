@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from flaresight.operators import joins
+from flaresight.plans.pages import resolve_links
 from flaresight.queries.catalog import all_queries
+from tests.compare import assert_same_rows
 
 # Queries whose work lies mostly in the plan that they return.
 RELATIONAL = """
@@ -43,10 +47,25 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 def test_filters_do_not_repeat_a_parse(plan_of):
-    quick_and_careful = 2
-    assert plan_of("top_places_by_month").count("from_json(") == quick_and_careful
+    quick_and_careful, payload_post_and_location = 2, 3
+    assert plan_of("top_places_by_month").count("from_json(") == payload_post_and_location
     assert plan_of("post_season_totals").count("from_json(") == quick_and_careful
 
 
 def test_top_rows_are_picked_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("strongest_flares_by_month"))
+
+
+def test_pages_are_shuffled_once_and_a_hot_url_stays_spread(spark, as_if_large, capsys, monkeypatch):
+    links = spark.range(30_000).selectExpr("id AS link_id", "string(if(id % 3 = 0, 0, id)) AS url")
+    fetch = "id AS fetch_id", "string(id % 500) AS url", "id AS fetched_at", "hex(id) AS html"
+    pages = spark.range(1_000).selectExpr(*fetch)
+    resolved = resolve_links(links, pages)
+    resolved.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert ["link_id" in columns for columns in shuffled] == [True, False]
+
+    sizes = resolved.where("url = '0'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == links.rdd.getNumPartitions()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(resolve_links(links, pages), resolved)
