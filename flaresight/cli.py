@@ -53,6 +53,7 @@ COMMANDS = (
     flares.export_labels,
     posts.download_pages,
     posts.queue_unsettled_urls,
+    posts.merge_scrapes,
     posts.date_posts,
     matching.count_catalogue_matches,
     matching.query_flares,

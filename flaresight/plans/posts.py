@@ -1,5 +1,7 @@
 """Dated posts from scraped lines, and summaries of them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from flaresight.functions.headings import (
     month_number,
     number_from_token,
 )
-from flaresight.functions.json_values import INTEGER, STRING, read_object
+from flaresight.functions.json_values import INTEGER, STRING, Member, read_object
 from flaresight.operators.projection import evaluate_once
 from flaresight.operators.validation import accepted, drop_null_rows, first_missing
 
@@ -43,9 +45,13 @@ def parse_heading_dates(posts: DataFrame) -> DataFrame:
     )
 
 
-def parse_post_lines(lines: DataFrame) -> DataFrame:
-    """Every scraped line as a dated post or, with the ``line`` kept, the ``reason`` it is none."""
-    members = {"urllink": STRING, "isvideo": INTEGER, "metadata": STRING}
+def parse_post_lines(lines: DataFrame, more: Mapping[str, Member] | None = None) -> DataFrame:
+    """Every scraped line as a dated post or, with the ``line`` kept, the ``reason`` it is none.
+
+    Any ``more`` members are read in the same parse and added as columns.
+    """
+    more = more or {}
+    members = {"urllink": STRING, "isvideo": INTEGER, "metadata": STRING, **more}
     isvideo = F.col("isvideo")
     fields = (
         lines.withColumn("_post", read_object(F.col("line"), members))
@@ -57,9 +63,9 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
         parse_heading_dates(fields)
         .withColumn("reason", F.coalesce(first_missing(checks), "reason"))
         .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
-        .drop("_post", "metadata")
+        .drop("_post", *{"metadata"} - more.keys())
     )
-    return evaluate_once(parsed, [*DATED_POST_FIELDS, "line", "reason"])
+    return evaluate_once(parsed, [*DATED_POST_FIELDS, *more, "line", "reason"])
 
 
 def valid_posts(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.answered(read_table(spark, data_dir, "post_pages"))
 
 
+def fetch_link_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every link with the page downloaded for it over the network, or the error that came instead."""
+    return run_job(jobs.download_pages, spark, data_dir, "post_links")
+
+
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with the latest page of its url, if there is one."""
     links = read_table(spark, data_dir, "post_links").select("link_id", "url")

@@ -2,12 +2,14 @@
 
 import http.client
 import math
+import socket
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ Transport = Callable[[str, float], tuple[int, str]]
 BUSY_STATUSES = (408, 429, 500, 502, 503, 504)
 URLS_PER_BATCH = 256
 
-_FETCH_SCHEMA = "url string, micros bigint, http_status int, html string"
+_FETCH_SCHEMA = "url string, micros bigint, http_status int, html string, error string"
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,50 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
         return response.status, response.read().decode(charset, errors="replace")
 
 
+class _Fetcher:
+    """The requests of one task. Each connection makes one per ``seconds_per_request`` at most."""
+
+    def __init__(self, policy: FetchPolicy, transport: Transport, seconds_per_request: float):
+        self.policy, self.transport, self.pause = policy, transport, seconds_per_request
+        self.unknown_hosts: dict[str, dict] = {}
+
+    def _request(self, url: str) -> tuple[dict, bool]:
+        """The answer or the ``error``, and whether asking again could give a better one."""
+        next_turn, host = time.monotonic() + self.pause, ""
+        try:
+            host = urlsplit(url).netloc.lower()
+            if host in self.unknown_hosts:
+                return self.unknown_hosts[host], False
+            status, html = self.transport(url, self.policy.timeout_seconds)
+            outcome = {"http_status": status, "html": html}, status in BUSY_STATUSES
+        except (ValueError, http.client.InvalidURL) as error:
+            return {"error": f"unusable address: {error}"}, False
+        except (OSError, LookupError, http.client.HTTPException) as error:
+            if isinstance(getattr(error, "reason", error), socket.gaierror):
+                self.unknown_hosts[host] = {"error": f"unknown host: {host}"}
+                return self.unknown_hosts[host], False
+            outcome = {"error": repr(error)}, not isinstance(error, LookupError)
+        # Only a request that may have reached the site uses up its turn.
+        time.sleep(max(0.0, next_turn - time.monotonic()))
+        return outcome
+
+    def fetch(self, url: str) -> dict:
+        """The last answer for a url, after as many attempts as it is worth."""
+        answer, worth_retrying = self._request(url)
+        for retry in range(self.policy.attempts - 1):
+            if not worth_retrying:
+                break
+            time.sleep(self.policy.backoff_seconds * 2**retry)
+            answer, worth_retrying = self._request(url)
+        return {"url": url, "micros": time.time_ns() // 1000, **answer}
+
+
 def fetch_pages(
     urls: DataFrame, policy: FetchPolicy = FetchPolicy(), transport: Transport = http_get
 ) -> DataFrame:
-    """Fetch each ``url`` into a row of the ``post_pages`` table; a failure leaves the answer null.
+    """Fetch each ``url`` into a row of the ``post_pages`` table, with the ``error`` of a failure.
 
+    A task asks only once for a host that does not resolve, and leaves its urls to a later crawl.
     Every evaluation of the result downloads again, so write it to a table before using it.
     """
     # All connections start at once, so there are no more of them than one second allows requests.
@@ -63,34 +104,13 @@ def fetch_pages(
     seconds_per_request = tasks * policy.connections_per_task / policy.requests_per_second
     arrow_schema = as_arrow_schema(_FETCH_SCHEMA)
 
-    def request(url: str) -> tuple[int | None, str | None, bool]:
-        """The status and page, if any, and whether asking again could give a better answer."""
-        next_turn = time.monotonic() + seconds_per_request
-        try:
-            status, html = transport(url, policy.timeout_seconds)
-            return status, html, status in BUSY_STATUSES
-        except (ValueError, LookupError, http.client.InvalidURL):
-            return None, None, False
-        except (OSError, http.client.HTTPException):
-            return None, None, True
-        finally:
-            time.sleep(max(0.0, next_turn - time.monotonic()))
-
-    def fetch(url: str) -> dict:
-        status, html, worth_retrying = request(url)
-        for retry in range(policy.attempts - 1):
-            if not worth_retrying:
-                break
-            time.sleep(policy.backoff_seconds * 2**retry)
-            status, html, worth_retrying = request(url)
-        return {"url": url, "micros": time.time_ns() // 1000, "http_status": status, "html": html}
-
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fetcher = _Fetcher(policy, transport, seconds_per_request)
         with ThreadPoolExecutor(policy.connections_per_task) as connections:
             for batch in batches:
                 for start in range(0, batch.num_rows, URLS_PER_BATCH):
                     wanted = batch["url"].slice(start, URLS_PER_BATCH).to_pylist()
-                    fetched = list(connections.map(fetch, wanted))
+                    fetched = list(connections.map(fetcher.fetch, wanted))
                     yield pa.RecordBatch.from_pylist(fetched, arrow_schema)
 
     dealt = urls.select("url").repartition(tasks, "url")
@@ -100,4 +120,5 @@ def fetch_pages(
         F.timestamp_micros("micros").alias("fetched_at"),
         "http_status",
         "html",
+        "error",
     )

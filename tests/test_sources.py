@@ -3,11 +3,14 @@
 import gzip
 import io
 import math
+import socket
 import urllib.error
 import urllib.request
+import urllib.response
 from email import message_from_string
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -99,6 +102,35 @@ def test_an_unusable_address_is_not_tried_again(spark, tmp_path):
     assert (tmp_path / "requests.log").read_text() == "junk"
 
 
+def test_every_link_gets_its_page_or_its_error_and_an_unknown_host_is_final(spark, tmp_path, output):
+    def urlopen(request, timeout):
+        with (tmp_path / "requests.log").open("a") as log:
+            log.write(f"{request.host}\n")
+        if request.host == "gone.example":
+            raise urllib.error.URLError(socket.gaierror("no such name"))
+        if request.host == "slow.example":
+            raise TimeoutError("too slow")
+        return urllib.response.addinfourl(io.BytesIO(b"page"), message_from_string(""), "", 200)
+
+    def get_without_network(url: str, timeout: float) -> tuple[int, str]:
+        with mock.patch("urllib.request.urlopen", urlopen):
+            return http_get(url, timeout)
+
+    hosts = ["fine", "fine", "slow", "gone", "gone", "gone"]
+    urls = [*(f"https://{host}.example/{no // 2}" for no, host in enumerate(hosts)), "junk", None]
+    links = make.frame(spark, "post_links", [make.link(no, url) for no, url in enumerate(urls)])
+    one_at_a_time = FetchPolicy(1.0, connections_per_task=1, attempts=2, backoff_seconds=0.0)
+    fetched = sorted(crawl(links, output, one_at_a_time, get_without_network).collect())
+    assert [link[2:] for link in fetched] == [
+        *[(200, "page", None)] * 2,
+        (None, None, "TimeoutError('too slow')"),
+        *[(None, None, "unknown host: gone.example")] * 3,
+        (None, None, "unusable address: Not a web address: 'junk'"),
+        (None, None, None),
+    ]
+    assert (tmp_path / "requests.log").read_text().split().count("gone.example") == 1
+
+
 def test_the_rate_limit_holds_for_all_tasks_together(spark):
     count = 10 * spark.sparkContext.defaultParallelism
     urls = spark.range(count).selectExpr("string(id) AS url")
