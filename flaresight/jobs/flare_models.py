@@ -16,12 +16,13 @@ from flaresight.models.logistic import (
 )
 from flaresight.models.tuning import GRID_VALUE
 from flaresight.operators.metrics import accuracy, rmse
-from flaresight.operators.ordering import preview
+from flaresight.operators.ordering import add_row_index, preview
 from flaresight.operators.splitting import SEED, side, split_train_test, union_splits
 from flaresight.plans.flare_models import MAX_ITER, REG_PARAMS, ROW_KEY, TEST_SHARE, learn_verdicts
 from flaresight.plans.flares import labelled_flares
 from flaresight.schemas import FLARE_FEATURES, REVIEW_FIELDS
 from flaresight.sources.folders import require_new
+from flaresight.sources.scratch import materialize
 from flaresight.sources.tables import write_table
 from flaresight.sources.text import sink_csv
 
@@ -29,9 +30,11 @@ from flaresight.sources.text import sink_csv
 def _split_flares(
     spark: SparkSession, catalogue: str, output: str, strict: bool, seed: int
 ) -> DataFrame:
+    """The labelled flares with their split, stored narrow because each job reads them many times."""
     require_new(spark, output)
     flares = labelled_flares(screened_catalogue(spark, catalogue, output, strict))
-    return split_train_test(flares, ROW_KEY, TEST_SHARE, seed)
+    narrow = flares.select("row_id", *REVIEW_FIELDS)
+    return materialize(split_train_test(narrow, ROW_KEY, TEST_SHARE, seed))
 
 
 def _store_with_metric(predictions: DataFrame, metric: Column, output: str) -> JobResult:
@@ -44,11 +47,20 @@ def _store_with_metric(predictions: DataFrame, metric: Column, output: str) -> J
 
 
 def classify_flares(
-    spark: SparkSession, catalogue: str, output: str, strict: bool = False, seed: int = SEED
+    spark: SparkSession,
+    catalogue: str,
+    output: str,
+    strict: bool = False,
+    seed: int = SEED,
+    index: bool = False,
 ) -> JobResult:
-    """Step 1: export rule-labelled flares, and report how well a classifier learns the labels."""
+    """Step 1: export rule-labelled flares, and report how well a classifier learns the labels.
+
+    With ``index``, the export starts with a column that numbers the rows from 0 in sheet order.
+    """
     flares = _split_flares(spark, catalogue, output, strict, seed)
-    sink_csv(flares.select(*REVIEW_FIELDS), f"{output}/labelled_flares")
+    exported = add_row_index(flares, ROW_KEY, start=0) if index else flares
+    sink_csv(exported.drop("row_id", "split"), f"{output}/labelled_flares")
     model = fit_logistic(side(flares, "train"), FLARE_FEATURES, ROW_KEY, max_iter=MAX_ITER)
     scored = model.transform(flares).select("row_id", "flareid", "label", "split", "prediction")
     return _store_with_metric(scored, accuracy().alias("accuracy"), output)

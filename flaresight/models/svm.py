@@ -5,7 +5,7 @@ one linear machine per class minimises half its squared weights plus ``c`` times
 hinge loss. All candidates, folds and classes are trained in the same passes over the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
@@ -118,16 +118,17 @@ def grid_search(
         shuffled = folded.orderBy(seeded_hash(keys, seed, "landmark"), *keys)
         landmarks = np.array(shuffled.limit(n_landmarks).select(*features).collect(), dtype=float)
         seen = np.sort(folded.agg(F.collect_set(label)).first()[0])
-        held_out = [*range(folds), NO_FOLD] if refit else list(range(folds))
-        machines = _train(blocks, landmarks, seen, grid, held_out, max_iter)
+        sigmas = sorted({params["sigma"] for params in grid})
+        maps = dict(zip(sigmas, _principal_maps(blocks, landmarks, sigmas)))
+        machines = _train(blocks, landmarks, seen, maps, grid, range(folds), max_iter)
 
         tallies = _tally_folds(blocks, landmarks, seen, machines, folds)
         winner, scores = _choose(rows.sparkSession, grid, tallies)
         if not refit:
             return Search(grid[winner], UntrainedClassifier(), scores)
         calibration = _calibrate(blocks, landmarks, seen, machines[winner])
-    margins = machines[winner][NO_FOLD]
-    model = KernelClassifier(features, classes, seen, landmarks, margins, calibration)
+        (final,) = _train(blocks, landmarks, seen, maps, [grid[winner]], [NO_FOLD], max_iter)
+    model = KernelClassifier(features, classes, seen, landmarks, final[NO_FOLD], calibration)
     return Search(grid[winner], model, scores)
 
 
@@ -176,13 +177,14 @@ def _train(
     blocks: Blocks,
     landmarks: np.ndarray,
     seen: np.ndarray,
+    principal_maps: Mapping[float, tuple[KernelMap, np.ndarray]],
     grid: Grid,
     held_out: Sequence[int],
     max_iter: int,
 ) -> Machines:
     """Solve one problem per candidate, held-out fold and class, all padded to one width."""
     sigmas = sorted({params["sigma"] for params in grid})
-    maps, squares = zip(*_principal_maps(blocks, landmarks, sigmas))
+    maps, squares = zip(*map(principal_maps.get, sigmas))
     cases = [
         (sigmas.index(params["sigma"]), params["c"], fold, target)
         for params, fold, target in product(grid, held_out, seen)

@@ -11,7 +11,7 @@ import pytest
 
 from flaresight import cli
 from flaresight.jobs import all_steps, flare_models, flares, matching, month_models, posts
-from flaresight.jobs.inputs import load_catalogue, load_post_lines
+from flaresight.jobs.inputs import load_catalogue, load_post_lines, load_reviews
 from flaresight.operators.validation import BadInputError
 from flaresight.queries.matching import match_real_dates
 from flaresight.schemas import MONTH_FEATURES, POST_FIELDS, REVIEW_FIELDS
@@ -30,6 +30,7 @@ ONE_SHOT_JOBS = {
     flare_models.tune_logistic: ["flare_catalogue"],
     posts.date_posts: ["post_lines"],
     posts.extract_posts: ["post_links", "post_pages"],
+    posts.merge_scrapes: ["post_lines", "post_links", "post_pages"],
     matching.match_flares: ["reviewed_flares", "flare_catalogue", "post_lines"],
     month_models.load_matches: ["match_lines"],
     month_models.month_bagging: ["match_lines"],
@@ -84,6 +85,13 @@ def test_classifying_exports_rule_labels_without_predictions(spark, odd_dir, out
     assert column(set_aside, "row_id") == column(invalid, "row_id")
 
 
+def test_an_indexed_export_is_read_back_as_labels(spark, odd_dir, output):
+    flare_models.classify_flares(spark, *paths(odd_dir, "flare_catalogue"), output, index=True)
+    expected, export = records(run_sql("label_flares", odd_dir)), f"{output}/labelled_flares"
+    assert_same_rows(csv_rows(export), pick(expected, "row_index", *REVIEW_FIELDS))
+    assert_same_rows(load_reviews(spark, export), pick(expected, *REVIEW_FIELDS))
+
+
 def test_tuning_shows_the_first_train_rows(spark, odd_dir, output):
     result = flare_models.tune_logistic(spark, *paths(odd_dir, "flare_catalogue"), output)
     shown = [row.row_id for row in result.reports["First train rows"].collect()]
