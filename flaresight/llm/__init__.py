@@ -1,6 +1,6 @@
 """Operators that turn a crawled corpus into training data for language models.
 
 Documents are rows with ``doc_id`` and ``text``. Unless an operator says otherwise, a word is a run
-of characters other than ASCII white space, a null text counts as an empty one, a null id sorts after
-all others, and other columns are ignored, whatever their names.
+of characters other than ASCII white space, a null text counts as an empty one, a null id sorts
+after all others, and other columns are ignored, whatever their names.
 """

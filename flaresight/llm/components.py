@@ -14,7 +14,8 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
     joined = salted_join(edges, _lowest_neighbours(edges, "node"), ["node"])
-    return joined.selectExpr("if(component = lowest, node, component) AS node", "lowest AS component")
+    moved = "if(component = lowest, node, component) AS node"
+    return joined.selectExpr(moved, "lowest AS component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ _PAIRS_AT_ONCE = 2**13
 class Boxes:
     """One level of several trees. At the lowest level each box is a single set.
 
-    ``smallest`` is the size of the smallest set in a box, and ``reach`` that of the largest set that
-    any of them could match. Sets with the same value in any column of ``labels`` are never paired.
+    ``smallest`` is the size of the smallest set in a box, and ``reach`` that of the largest set
+    that any of them could match. Sets with the same value in any column of ``labels`` are never
+    paired.
     """
 
     trees: np.ndarray

@@ -1,4 +1,4 @@
-"""Binary files that tasks write and read on shared storage, for formats that Spark has no sink for."""
+"""Files that tasks write and read on shared storage, in formats that Spark has no sink for."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 from flaresight.sources.folders import locate, require_new
 
+# The stores that Hadoop and Arrow know under different names.
+_ARROW_SCHEMES = {"s3a": "s3"}
+
 
 @dataclass(frozen=True)
 class SharedFolder:
@@ -22,7 +25,8 @@ class SharedFolder:
     def at(cls, spark: SparkSession, path: str) -> "SharedFolder":
         """The folder that Spark itself would find at ``path``."""
         file_system, location = locate(spark, path)
-        return cls(file_system.makeQualified(location).toUri().toASCIIString())
+        scheme, _, rest = file_system.makeQualified(location).toUri().toASCIIString().partition(":")
+        return cls(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
     @classmethod
     def new(cls, spark: SparkSession, path: str) -> "SharedFolder":

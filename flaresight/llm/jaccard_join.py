@@ -228,7 +228,8 @@ class _Join:
 
     def groups(self) -> DataFrame:
         """Every row's ``doc_key`` and ``size``, and the key of the ``first`` row of its group."""
-        rows = _look_up(self.profiles.select("doc_key", "size", "node"), self.copies, "node", "left")
+        rows = self.profiles.select("doc_key", "size", "node")
+        rows = _look_up(rows, self.copies, "node", "left")
         rows = rows.withColumn("node", F.coalesce("original", "node"))
         rows = _look_up(rows, self.components(), "node", "left")
         rows = rows.select("doc_key", "size", F.coalesce("component", "node").alias("component"))

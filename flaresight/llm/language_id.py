@@ -5,7 +5,8 @@ for them. A text's likelihood under a language is the sum over every way to spel
 the forward algorithm. The probabilities are fitted by expectation-maximisation (Kudo, 2018).
 
 Texts are lower-cased and read as runs of letters, each with a space before it. No piece spans two
-runs, so a distinct run is scored once per slice, and training needs only each language's run counts.
+runs, so a distinct run is scored once per slice, and training needs only each language's run
+counts.
 """
 
 import base64
@@ -45,7 +46,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, pieces: list[bytes]) -> "Vocabulary":
-        """These pieces in this order, and then any missing single byte, so all texts can be spelt."""
+        """These pieces in order, and then any missing single byte, so all texts can be spelt."""
         pieces = list(dict.fromkeys(filter(None, pieces + [bytes([byte]) for byte in range(256)])))
         nodes, last_nodes = {}, []
         for piece in pieces:
@@ -117,9 +118,11 @@ class Lattice:
     def add_expected_uses(
         self, uses: np.ndarray, weights: np.ndarray, languages: np.ndarray, counts: np.ndarray
     ) -> None:
-        """Add how often each piece is expected in ``counts`` of each run, under its own language."""
+        """Add how often each piece is expected in ``counts`` of each run, in its own language."""
         languages = languages[self.order]
-        before, totals = self._forward(lambda runs, pieces: weights[pieces, languages[runs], None], 1)
+        before, totals = self._forward(
+            lambda runs, pieces: weights[pieces, languages[runs], None], models=1
+        )
         scale = counts[self.order] / totals[:, 0]
         after = [scale[:count].copy() for count in self.reaching]
         for at_position, longer in zip(after, self.reaching[1:]):
@@ -190,7 +193,7 @@ def _count_runs(examples: pa.RecordBatch) -> list:
 
 
 def _refit(model: LanguageModel, run_counts: DataFrame) -> LanguageModel:
-    """One round of expectation-maximisation for all languages."""
+    """One step of expectation-maximisation for all languages."""
 
     def add_uses(uses: np.ndarray, batch: pa.RecordBatch) -> None:
         languages = pc.index_in(batch["lang"], pa.array(model.languages)).to_numpy()
@@ -232,14 +235,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model has learnt
     no language. Of tied languages the first in order wins. Columns with the two names are replaced.
     """
-    predicted = docs.withColumn("lang_pred", model.prediction("text"))
-    return predicted.withColumns({name: F.col("lang_pred")[name] for name in ("lang_pred", "score")})
+    fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}
+    return docs.withColumn("lang_pred", model.prediction("text")).withColumns(fields)
 
 
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, that are in a ``wanted`` language (any learnt one) with ``min_score``."""
+    """The rows, unchanged, that reach ``min_score`` in a ``wanted`` language, by default any."""
     judged = docs.select(F.struct("*").alias("row"), model.prediction("text").alias("found"))
     accepted = F.col("found.lang_pred").isin(model.languages if wanted is None else wanted)
     return judged.where(accepted & (F.col("found.score") >= min_score)).select("row.*")

@@ -135,7 +135,8 @@ def fit_line_labeller(docs: DataFrame, labels: DataFrame, max_examples: int = 3_
         _labelled_runs,
         "doc_id bigint, line bigint, features array<double>, labels array<boolean>",
     )
-    chosen = runs.orderBy(F.xxhash64("doc_id", "line")).limit(RUNS_PER_CHAIN * max_examples).toArrow()
+    shuffled = runs.orderBy(F.xxhash64("doc_id", "line"))
+    chosen = shuffled.limit(RUNS_PER_CHAIN * max_examples).toArrow()
     offsets = offsets_of(pc.list_value_length(chosen["labels"]).to_numpy())
     return fit_chain_model(
         pc.list_flatten(chosen["features"]).to_numpy().reshape(-1, FEATURE_COUNT),

@@ -159,5 +159,5 @@ class Spans:
         kept = (self.raw[start:end] for start, end in between)
         raw = b"".join(chain.from_iterable(zip(kept, [*fillings, b""])))
         growth = offsets_of(np.fromiter(map(len, fillings), np.int64) - (ends - starts))
-        moved = (edges + growth[np.searchsorted(starts, edges)] for edges in (self.starts, self.ends))
+        moved = (at + growth[np.searchsorted(starts, at)] for at in (self.starts, self.ends))
         return Spans(raw, *moved, self.offsets)

@@ -1,7 +1,7 @@
 """Allow or block urls by host and path rules, looked up in a memory-mapped sorted digest array.
 
-Block lists have millions of entries. Kept as sorted 64-bit xxhash digests in files, they cost a task
-no parsing and no heap, the tasks of a machine share one copy, and the urls are never shuffled.
+Block lists have millions of entries. Kept as sorted 64-bit xxhash digests in files, they cost a
+task no parsing and no heap, the tasks of a machine share one copy, and the urls are never shuffled.
 
 The index has an entry for each rule, under ``host + path``, and one for each host that lists the
 lengths of its rules' paths. A url is thus probed only for path prefixes that some rule could have.
@@ -68,7 +68,7 @@ def _shard_file(shard: int) -> str:
 
 
 def _entries(rules: DataFrame) -> DataFrame:
-    """One row per ``key``: whether it is ``blocked`` as a rule, and its ``path_lengths`` as a host."""
+    """Each ``key``, whether it is ``blocked`` as a rule, and its ``path_lengths`` as a host."""
     usable = rules.select(
         "action",
         _lower_ascii(F.col("host")).alias("host"),
@@ -91,9 +91,9 @@ def build_url_index(
 ) -> UrlIndex:
     """Write the index of ``rules`` (``action``, ``host``, ``path``) to a new folder.
 
-    A null path is an empty one, which fits every path. Repeated rules count once, and a rule that is
-    both allowed and blocked is blocked. Left out are rules with any other action and those that no
-    url could fit: without a host, or with a path that does not start with a slash. Fewer
+    A null path is an empty one, which fits every path. Repeated rules count once, and a rule that
+    is both allowed and blocked is blocked. Left out are rules with any other action and those that
+    no url could fit: without a host, or with a path that does not start with a slash. Fewer
     ``digest_bits`` make digests collide, which slows lookups but cannot change their answers.
     """
     spark = rules.sparkSession
@@ -136,7 +136,8 @@ class _MappedIndex:
     def probe(self, keys: list[str], column: str) -> Iterator[tuple[int, object]]:
         """The position and the stored ``column`` of each of ``keys`` that has an entry."""
         hashed = (xxhash.xxh64_intdigest(key.encode(), _DIGEST_SEED) for key in keys)
-        digests = np.fromiter(hashed, np.uint64, len(keys)).view(np.int64) >> self.index.dropped_bits
+        digests = np.fromiter(hashed, np.uint64, len(keys)).view(np.int64)
+        digests >>= self.index.dropped_bits
         strings, homes = pa.array(keys, pa.string()), digests % self.index.shard_count
         for shard, entries in self.shards.items():
             probes, stored = np.flatnonzero(homes == shard), entries["digest"].to_numpy()
@@ -185,8 +186,8 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule`` and ``verdict`` for each row's ``url``.
 
     A rule fits its host and all subdomains if the url's path starts with the rule's. The longest
-    ``host + path`` wins, and of equally long ones that with the longer host. Where none fits, as with
-    a null url or one without ``://``, ``rule`` is null and the verdict is ``default``. With
+    ``host + path`` wins, and of equally long ones that with the longer host. Where none fits, as
+    with a null url or one without ``://``, ``rule`` is null and the verdict is ``default``. With
     ``bare_hosts``, a host loses its user name, port and final dot first.
 
     Every row is kept, repeated or not. Columns that have one of the four names are replaced.

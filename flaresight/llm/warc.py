@@ -112,7 +112,8 @@ def _write_records(pages: DataFrame, folder: SharedFolder, date: str, bulk: str)
                 written = part.to_pylist()
                 for page in written:
                     page["record_type"] = "revisit" if "original" in page else "response"
-                    page.update(digest=_digest(page["sha1"]), filename=filename, offset=stream.tell())
+                    page["digest"] = _digest(page["sha1"])
+                    page["filename"], page["offset"] = filename, stream.tell()
                     page["length"] = stream.write(_format_record(page, date))
                 yield pa.RecordBatch.from_pylist(written, arrow_schema)
 

@@ -14,7 +14,7 @@ CLASHING_NAMES = """
     payload sha1 place first lang_pred predicted taken_for _salt
 """.split()
 
-ODD_TEXTS = [None, "", " \n\t ", "one", "12 34 !!", "É\u00a0b\x0bc\x00d \U0001f30c\r\n", "x" * 70_000]
+ODD_TEXTS = [None, "", " \n\t ", "one", "12 34 !!", "É\xa0b\x0bc\x00d 🌌\r\n", "x" * 70_000]
 
 
 def words_of(text: str | None) -> list[str]:

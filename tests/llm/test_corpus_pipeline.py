@@ -28,7 +28,10 @@ def test_each_stage_takes_effect(spark, folder):
     copies = {60: clean[0], 61: edited(random, clean[1], 1)}
     leaks = {70: f"{prose(random, 20_000)} {ITEM}"}
     texts = [*(clean | without_letters | copies | leaks).items(), (2, clean[2])]
-    rows = [(no, text, no and "xx" or None, None if no in range(8) else "big", None) for no, text in texts]
+    rows = [
+        (no, text, "xx" if no else None, None if no in range(8) else "big", None)
+        for no, text in texts
+    ]
 
     docs = table(spark, rows, DOCS)
     columns, ids = docs.columns, []

@@ -25,7 +25,8 @@ def test_bit_parallel_comparisons_equal_the_plain_ones(left, right):
     for row, one in enumerate(left):
         for column, other in enumerate(right):
             matched = lengths[row, column] + (one == other)
-            lengths[row + 1, column + 1] = max(matched, lengths[row + 1, column], lengths[row, column + 1])
+            skipped = max(lengths[row + 1, column], lengths[row, column + 1])
+            lengths[row + 1, column + 1] = max(matched, skipped)
     assert WordPattern(left).common_subsequence(right) == lengths[-1, -1]
     longest = SequenceMatcher(None, left, right, autojunk=False).find_longest_match()
     assert WordPattern(left).longest_run(right) == longest.size
@@ -83,5 +84,5 @@ def test_supplied_leaks_equal_a_substring_search(spark, large_dir):
     items = [item["text"].lower().rstrip(".") for item in table_rows(large_dir, "benchmark")]
     texts = {doc["doc_id"]: doc["text"].lower() for doc in table_rows(large_dir, "documents")}
     expected = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    found = {row.doc_id for row in benchmark_leaks(spark, large_dir).where("contaminated").collect()}
+    found = {row.doc_id for row in benchmark_leaks(spark, large_dir).collect() if row.contaminated}
     assert len(expected) > 100 and found == expected

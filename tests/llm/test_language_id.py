@@ -44,7 +44,8 @@ def test_likelihoods_and_expected_uses_sum_over_all_segmentations():
     uses, expected = np.zeros((2, *weights.shape))
     lattice.add_expected_uses(uses, weights, np.array(languages), np.array(counts))
 
-    for run, found, language, count in zip(runs, lattice.log_likelihoods(weights), languages, counts):
+    likelihoods = lattice.log_likelihoods(weights)
+    for run, found, language, count in zip(runs, likelihoods, languages, counts):
         ways = segmentations(b" " + run, pieces)
         chances = np.array([weights[way].prod(axis=0) for way in ways])
         assert found == pytest.approx(np.log(chances.sum(axis=0)))

@@ -61,7 +61,8 @@ def test_shared_documents_go_to_the_source_that_has_no_others(spark):
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark):
     random = Random(0)
     texts = [*ODD_TEXTS, prose(random, 30_000), *(prose(random, 300) for _ in range(300))]
-    rows = [(no % 290 or None, text, random.choice([*"aaaZé", None])) for no, text in enumerate(texts)]
+    sources = [*"aaaZé", None]
+    rows = [(no % 290 or None, text, random.choice(sources)) for no, text in enumerate(texts)]
     docs, reordered = table(spark, rows * 2, DOCS), table(spark, rows[::-1] * 2, DOCS, parts=5)
     plan = plan_mix(docs, rotating_weights)
     assert list(plan.targets) == ["Z", "a", "é", None]

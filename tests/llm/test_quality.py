@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flaresight.llm.arrays import offsets_of
 from flaresight.llm.line_crf import ChainModel
@@ -68,19 +69,20 @@ def test_boilerplate_lines_are_found_and_cut(spark, labeller):
     menu = [" | ".join(prose(random, 8).split()) for _ in range(3)]
     rows = [(1, "\n".join([*menu[:2], "", first, second])), (2, "\n".join(menu))]
     page, only_menu = sorted(judge_quality(table(spark, rows), labeller).collect())
-    assert (page.boilerplate_lines, page.content, page.kept) == ([0, 1], f"\n{first}\n{second}", True)
+    assert page.kept and (page.boilerplate_lines, page.content) == ([0, 1], f"\n{first}\n{second}")
     assert (only_menu.content, only_menu.base_failed, only_menu.kept) == ("", False, False)
 
 
 def test_held_out_documents_are_judged_as_labelled(spark, large_dir, labeller):
     docs, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
     rows = judge_quality(docs.where("doc_id % 2 = 1"), labeller).join(labels, "doc_id")
-    shares = rows.where("NOT base_failed").select("quality", "kept").toPandas().groupby("quality").mean()
-    assert shares.kept[0] < 0.02 and shares.kept[1] > 0.99
+    by_label = rows.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
+    shares = dict(by_label.collect())
+    assert shares[0] < 0.02 and shares[1] > 0.99
 
 
 def test_without_examples_only_the_base_rules_decide(spark):
-    untrained = fit_line_labeller(table(spark, []), local_table(spark, [], "doc_id long, quality int"))
+    untrained = fit_line_labeller(table(spark, []), table(spark, [], "doc_id long, quality int"))
     assert judge_quality(table(spark, []), untrained).count() == 0
     assert judge_quality(table(spark, [(1, "a | b | c | d | e | f")]), untrained).first().kept
 

@@ -48,7 +48,7 @@ def test_files_hold_all_ids_in_order(spark, output, name, end_id):
     rows = [*enumerate(texts, -3), *[(2**62, "again")] * 20, (None, "without an id")]
     manifest = write_token_files(table(spark, rows), output, tokenizer_file(name), end_id)
 
-    expected = [(doc_id, [*encoded(tokenizer, text), end_id]) for doc_id, text in in_corpus_order(rows)]
+    expected = [(no, [*encoded(tokenizer, text), end_id]) for no, text in in_corpus_order(rows)]
     stored = sorted(read_token_files(spark, output).collect(), key=lambda row: row.start)
     assert [(row.doc_id, row.ids) for row in stored] == expected
     shards = sorted(manifest.collect())

@@ -14,7 +14,8 @@ COLUMNS = ("page_id", "host", "path", "rule", "verdict")
 
 def judged(spark, index: UrlIndex, urls: list, **options) -> list:
     pages = table(spark, enumerate(urls), "page_id bigint, url string")
-    return [row[1:] for row in sorted(judge_urls(pages, index, **options).select(*COLUMNS).collect())]
+    rows = judge_urls(pages, index, **options).select(*COLUMNS).collect()
+    return [row[1:] for row in sorted(rows)]
 
 
 @pytest.mark.parametrize("digest_bits", [64, 2])
