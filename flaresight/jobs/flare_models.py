@@ -30,7 +30,7 @@ from flaresight.sources.text import sink_csv
 def _split_flares(
     spark: SparkSession, catalogue: str, output: str, strict: bool, seed: int
 ) -> DataFrame:
-    """The labelled flares with their split, stored narrow because each job reads them many times."""
+    """The labelled flares with their split, stored narrow because jobs read them many times."""
     require_new(spark, output)
     flares = labelled_flares(screened_catalogue(spark, catalogue, output, strict))
     narrow = flares.select("row_id", *REVIEW_FIELDS)

@@ -29,9 +29,9 @@ from flaresight.sources.tables import read_folders
 class MatchLedger:
     """Per yearly load and month, the pairs that the load added and the pairs so far.
 
-    A calendar day's pairs are its flares times its posts, so the only state needed is what each load
-    added to these two counts on each day of the year, in ``days``. That is small, and every change
-    stores it anew as a numbered version, with how many input rows each load had.
+    A calendar day's pairs are its flares times its posts, so the only state needed is what each
+    load added to these two counts on each day of the year, in ``days``. That is small, and every
+    change stores it anew as a numbered version, with how many input rows each load had.
     """
 
     SCHEMA = """

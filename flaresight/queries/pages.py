@@ -13,7 +13,7 @@ def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_link_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link with the page downloaded for it over the network, or the error that came instead."""
+    """Every link with its page, downloaded over the network, or the error that came instead."""
     return run_job(jobs.download_pages, spark, data_dir, "post_links")
 
 

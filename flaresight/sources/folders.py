@@ -122,10 +122,10 @@ def finish_commit(spark: SparkSession, path: str) -> bool:
 def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
     """Write the folder ``path`` exactly once. Returns False if an earlier run has done so.
 
-    ``write`` fills a hidden attempt, and one small manifest that names the attempt commits it. A run
-    that stops before then is redone from the start. The files are then moved into place and marked
-    as finished. A run that stops during the move, as it can where a rename copies file by file,
-    leaves no mark, and the next one moves the rest. So no rename needs to be atomic.
+    ``write`` fills a hidden attempt, and one small manifest that names the attempt commits it. A
+    run that stops before then is redone from the start. The files are then moved into place and
+    marked as finished. A run that stops during the move, as it can where a rename copies file by
+    file, leaves no mark, and the next one moves the rest. So no rename needs to be atomic.
     """
     if is_published(spark, path) or finish_commit(spark, path):
         return False

@@ -75,7 +75,7 @@ class MergeTable:
         return read_folders(self.spark, present, self.attached[kind])
 
     def compact(self) -> None:
-        """Store the current rows and attachments as one snapshot, so that reading is a plain scan."""
+        """Store the current rows and attachments as one snapshot, which is read by a plain scan."""
 
         def write(folder: str) -> None:
             self.read().write.parquet(f"{folder}/rows")
@@ -88,10 +88,10 @@ class MergeTable:
     def _holds(self, name: str) -> bool:
         """Whether the number last noted for a name did go to it, and not to a later delivery."""
         number = read_note(self.spark, f"{self.path}/numbers/{name}")
-        return bool(number) and read_note(self.spark, f"{self._delivery(int(number))}/_NAME") == name
+        return read_note(self.spark, f"{self._delivery(int(number or 0))}/_NAME") == name
 
     def _extent(self) -> tuple[int, int]:
-        """How many deliveries the latest snapshot holds, and by doubling steps how many there are."""
+        """How many deliveries the latest snapshot holds and, by doubling steps, how many exist."""
         snapshots = map(int, reversed(child_names(self.spark, f"{self.path}/snapshots")))
         covered = next((n for n in snapshots if is_published(self.spark, self._snapshot(n))), 0)
         count, step = covered, 1

@@ -26,7 +26,7 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _relative_path(spark: SparkSession, path: str) -> Column:
-    """A file's ``path`` from the folder that the input ``path`` is or, as a file or glob, lies in."""
+    """A file's path from the folder that ``path`` is or, as a file or glob, lies in."""
     file_system, root = locate(spark, re.sub(r"[^/]*[*?\[{].*", ".", path))
     depth = file_system.makeQualified(root).depth() - file_system.getFileStatus(root).isFile()
     return F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
@@ -35,8 +35,8 @@ def _relative_path(spark: SparkSession, path: str) -> Column:
 def read_workbook_folder(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
     """One ``.xlsx`` file, or all under a folder, in the shape of the ``workbooks`` table.
 
-    ``file_name`` is the path within the folder. A file keeps its ``workbook_id`` for as long as that
-    and its content stay, wherever the folder is moved.
+    ``file_name`` is the path within the folder. A file keeps its ``workbook_id`` for as long as
+    that and its content stay, wherever the folder is moved.
     """
     files = workbook_files(spark, path)
     listed, count = input_files(files)

@@ -49,8 +49,8 @@ def _events_in_reach(
     near = F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1)).alias("day")
     touched = batch.select("url", near).distinct()
     earlier = sized_join(history, touched, 3 * size, ["url", "day"], "left_semi")
-    both = stack(earlier.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True)))
-    return both.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+    both = stack(batch, earlier.withColumn("seen_before", F.lit(True)))
+    return both.groupBy(*batch.columns).agg((F.count("seen_before") == 0).alias("is_new"))
 
 
 def _changed_answers(events: DataFrame) -> DataFrame:

@@ -61,9 +61,10 @@ def test_a_commit_stopped_halfway_is_unseen_and_then_completed(spark, tmp_path,
     merged, appended = totals(spark, f"{tmp_path}/merged"), AppendTable(spark, f"{tmp_path}/log")
     merged.apply("first", rows)
     appended.append(0, rows)
+    steps = merged.compact, lambda: merged.apply("b", rows), lambda: appended.append(1, rows)
     with monkeypatch.context() as patch:
         patch.setattr(folders, "_move", copy_one_file_and_stop)
-        for step in (merged.compact, lambda: merged.apply("b", rows), lambda: appended.append(1, rows)):
+        for step in steps:
             with pytest.raises(InterruptedError):
                 step()
     assert (column(merged.read(), "n"), appended.read(SCHEMA).count()) == ([1] * 4, 4)
@@ -162,7 +163,8 @@ def test_a_run_in_the_middle_of_a_year_loses_no_later_row(spark, data_dir, tmp_p
     }
     versions = []
     for folder in (make.write_tables(tmp_path / "in", **so_far), data_dir, data_dir):
-        result = update_match_ledger(spark, *(table_path(folder, name) for name in arrivals), output)
+        inputs = [table_path(folder, table) for table in arrivals]
+        result = update_match_ledger(spark, *inputs, output)
         versions.append(folders.child_names(spark, output))
     assert_same_rows(result.rows, run_sql("incremental_match_counts", data_dir))
     assert versions[0] != versions[1] == versions[2]

@@ -56,7 +56,7 @@ def test_top_rows_are_picked_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("strongest_flares_by_month"))
 
 
-def test_pages_are_shuffled_once_and_a_hot_url_stays_spread(spark, as_if_large, capsys, monkeypatch):
+def test_pages_move_once_and_a_hot_url_stays_spread(spark, as_if_large, capsys, monkeypatch):
     links = spark.range(30_000).selectExpr("id AS link_id", "string(if(id % 3 = 0, 0, id)) AS url")
     fetch = "id AS fetch_id", "string(id % 500) AS url", "id AS fetched_at", "hex(id) AS html"
     pages = spark.range(1_000).selectExpr(*fetch)

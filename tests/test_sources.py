@@ -102,7 +102,7 @@ def test_an_unusable_address_is_not_tried_again(spark, tmp_path):
     assert (tmp_path / "requests.log").read_text() == "junk"
 
 
-def test_every_link_gets_its_page_or_its_error_and_an_unknown_host_is_final(spark, tmp_path, output):
+def test_each_link_gets_a_page_or_an_error_and_an_unknown_host_is_final(spark, tmp_path, output):
     def urlopen(request, timeout):
         with (tmp_path / "requests.log").open("a") as log:
             log.write(f"{request.host}\n")

@@ -86,7 +86,8 @@ def test_unreadable_files_of_a_folder_give_no_cells_and_are_listed(spark, tmp_pa
 
 def test_rows_are_numbered_by_their_path_within_the_folder(spark, tmp_path):
     folders = [tmp_path / "here", tmp_path / "moved far" / "away"]
-    files = {name: make.xlsx([make.flare_cells(no)] * 2) for no, name in enumerate(["a", "b/a", "c"])}
+    names = ["a", "b/a", "c"]
+    files = {name: make.xlsx([make.flare_cells(no)] * 2) for no, name in enumerate(names)}
     for folder in folders:
         (folder / "b").mkdir(parents=True)
         for name, content in files.items():
