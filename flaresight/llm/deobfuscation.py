@@ -47,6 +47,8 @@ LOOKALIKES = {
 }
 # What is put between the letters of a word to hide it, and what a star between letters may hide.
 SPACERS, STARRED = " *-./_~", "aeiou"
+# The lookalikes that are ordinary punctuation at the edge of a word.
+EDGE_SIGNS = "!("
 
 # The channel: what each reading costs, as a negative natural logarithm.
 LOOKALIKE_COST = 1.5
@@ -141,8 +143,10 @@ def _readings(characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     is_inner = (signs > offsets[owners]) & (signs < offsets[owners + 1] - 1)
     is_spacer, in_word = _is_any(characters[signs], SPACERS), follows | precedes
 
+    is_odd = follows & precedes & ~is_spacer
+    is_odd |= in_word & _is_any(characters[signs], LOOKALIKES.keys() - EDGE_SIGNS)
     costs = np.zeros(len(characters))
-    costs[signs] = np.where(follows & precedes & ~is_spacer, SIGN_IN_WORD_COST, SIGN_COST)
+    costs[signs] = np.where(is_odd, SIGN_IN_WORD_COST, SIGN_COST)
     others = [
         (signs[in_word & (characters[signs] == ord(sign))], ord(letter), LOOKALIKE_COST)
         for sign, letters in LOOKALIKES.items()
