@@ -55,7 +55,7 @@ class MergeTable:
             write_note(self.spark, f"{folder}/_NAME", name)
 
         count += 1
-        write_note(self.spark, f"{self.path}/numbers/{name}", str(count))
+        write_note(self.spark, f"{self.path}/_numbers/{name}", str(count))
         publish(self.spark, self._delivery(count), write)
         # Snapshots at doubling intervals keep the total of rewritten rows linear in the input.
         if count - covered >= max(covered, MIN_DELIVERIES_PER_SNAPSHOT):
@@ -87,7 +87,7 @@ class MergeTable:
 
     def _holds(self, name: str) -> bool:
         """Whether the number last noted for a name did go to it, and not to a later delivery."""
-        number = read_note(self.spark, f"{self.path}/numbers/{name}")
+        number = read_note(self.spark, f"{self.path}/_numbers/{name}")
         return read_note(self.spark, f"{self._delivery(int(number or 0))}/_NAME") == name
 
     def _extent(self) -> tuple[int, int]:
