@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from flaresight.llm.arrays import (
     as_lists,
+    compressed_groups,
     covered,
-    grouped_bytes,
-    joined_bytes,
+    joined_groups,
     ranges,
     run_offsets,
     run_starts,
@@ -79,25 +79,25 @@ def _unpack(pack: pa.Table | pa.RecordBatch) -> tuple[pa.RecordBatch, Spans, Spa
 
 def _find_hits(probes: pa.Table) -> pa.Table:
     """Tell each pack which of its fingerprints in one bucket belong to a block that was hit."""
-    values, rows = joined_bytes(probes["content"], np.uint32)
+    values, rows = joined_groups(probes["content"], np.uint32)
     ordered = np.sort(values.astype(np.uint64) << 32 | rows.view(np.uint64))
     values, rows = (ordered >> 32).astype(np.uint32), ordered.astype(np.uint32)
     offsets = run_offsets(values >> 2)
     flags, packs_met = np.bitwise_or.reduceat(values, offsets[:-1]), np.diff(offsets)
     hit = (flags & _IS_BLOCK > 0) & ((flags & _SEEN_TWICE > 0) | (packs_met > 1))
     hit = np.repeat(hit, packs_met)
-    packs, contents = grouped_bytes(probes["pack"].to_numpy()[rows[hit]], values[hit] >> 2)
+    packs, contents = compressed_groups(probes["pack"].to_numpy()[rows[hit]], values[hit] >> 2)
     return _messages(packs, probes["bucket"][0].as_py(), contents)
 
 
 def _find_repeats(grown: pa.Table) -> pa.Table:
     """Tell each pack which of its extensions in one bucket also occur earlier."""
-    windows, rows = joined_bytes(grown["content"], _EXTENSION)
+    windows, rows = joined_groups(grown["content"], _EXTENSION)
     shared = pd.Series(windows["words"]).duplicated(keep=False).to_numpy() | windows["settled"]
     windows, packs = windows[shared], grown["pack"].to_numpy()[rows[shared]]
     order = np.lexsort((packs, windows["text_hash"], windows["doc_id"], windows["words"]))
     later = order[windows["settled"][order] | ~run_starts(windows["words"][order])]
-    packs, contents = grouped_bytes(packs[later], windows["start"][later])
+    packs, contents = compressed_groups(packs[later], windows["start"][later])
     return _messages(packs, grown["bucket"][0].as_py(), contents)
 
 
@@ -128,13 +128,13 @@ class _PackSteps:
         flagged = np.sort(anchors << 2 | is_block)
         offsets = run_offsets(flagged >> 2)
         probes = flagged[offsets[1:] - 1] | (np.diff(offsets) > 1) * np.uint64(_SEEN_TWICE)
-        by_bucket = grouped_bytes(probes >> 32, probes.astype(np.uint32))
+        by_bucket = compressed_groups(probes >> 32, probes.astype(np.uint32))
         return [part.combine_chunks() for part in _messages(pack["pack"][0].as_py(), *by_bucket)]
 
     def extend(self, pack: pa.Table, hits: pa.Table) -> pa.Table:
         """The windows around the pack's hits, by bucket."""
         docs, _, words = _unpack(pack)
-        fingerprints, rows = joined_bytes(hits["content"], np.uint32)
+        fingerprints, rows = joined_groups(hits["content"], np.uint32)
         wanted = hits["bucket"].to_numpy().astype(np.uint64)[rows] << 30 | fingerprints
         starts, anchors, _ = self._anchors(words)
         hit = starts[pd.Index(wanted).get_indexer(anchors) >= 0]
@@ -151,12 +151,12 @@ class _PackSteps:
         # Repeats within the pack need to meet nothing, so they are dealt evenly and not by words.
         homes = words.window_hashes(starts, self.window, seed=1)
         homes = np.where(grown["settled"], grown["start"], homes) % self.buckets
-        return _messages(pack["pack"][0].as_py(), *grouped_bytes(homes, grown))
+        return _messages(pack["pack"][0].as_py(), *compressed_groups(homes, grown))
 
     def cut(self, pack: pa.Table, repeats: pa.Table) -> pa.Table:
         """The pack's documents without the words that repeated windows cover."""
         docs, texts, words = _unpack(pack)
-        starts, _ = joined_bytes(repeats["content"], np.uint32)
+        starts, _ = joined_groups(repeats["content"], np.uint32)
         is_removed = covered(len(words), starts.astype(np.int64), self.window)
         removed = np.flatnonzero(is_removed)
         runs = run_offsets(removed - np.arange(len(removed)), words.owners[removed])
