@@ -21,6 +21,16 @@ SLICE_BYTES = 4 * 2**20
 BLOCK_CELLS = 2**14
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand over text a slice at a time, unless the session has set its own limit.
+
+    Spark's default is 16 slices, which each task holds twice, in the JVM and in Python.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, SLICE_BYTES)
+
+
 def doc_key() -> Column:
     """What tells documents apart even where ids repeat or are null: the id and the text's hash."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaresight.llm.decontamination import find_leaks, flag_leaks
+from flaresight.llm.frames import limit_arrow_batches
 from flaresight.llm.jaccard_join import near_duplicate_groups
 from flaresight.llm.language_id import Vocabulary, fit_language_model, identify_languages
 from flaresight.llm.mixing import Weights, mix_decisions, plan_mix
@@ -31,7 +32,11 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``documents``, ``labels``, ``benchmark`` or ``pages`` of a folder, with all columns."""
+    """The ``documents``, ``labels``, ``benchmark`` or ``pages`` of a folder, with all columns.
+
+    Every corpus job starts here, so this also readies the session by :func:`limit_arrow_batches`.
+    """
+    limit_arrow_batches(spark)
     rows = spark.read.parquet(table_path(data_dir, name))
     return spread(rows) if name == "documents" else rows
 
