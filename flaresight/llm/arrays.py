@@ -61,31 +61,6 @@ def covered(size: int, starts: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int32)[width:-width] > 0
 
 
-def compressed_groups(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """The distinct keys in order, and for each the number of its values and then their bytes.
-
-    All first bytes come first, then all second ones, so that close values compress to little.
-    """
-    order, codec = np.argsort(keys, kind="stable"), pa.Codec("zstd")
-    keys, rows = keys[order], values[order].view(np.uint8).reshape(len(keys), values.itemsize)
-    offsets = run_offsets(keys)
-    groups = (rows[start:end] for start, end in zip(offsets, offsets[1:]))
-    return keys[offsets[:-1]], [
-        len(group).to_bytes(4) + codec.compress(group.T.tobytes(), asbytes=True) for group in groups
-    ]
-
-
-def joined_groups(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The values in a column of :func:`compressed_groups`, and the row that each comes from."""
-    groups, width, codec = column.to_pylist(), np.dtype(dtype).itemsize, pa.Codec("zstd")
-    counts = np.array([int.from_bytes(group[:4]) for group in groups], dtype=np.int64)
-    rows = np.empty((counts.sum(), width), dtype=np.uint8)
-    for group, start, count in zip(groups, offsets_of(counts), counts):
-        content = codec.decompress(group[4:], count * width)
-        rows[start : start + count] = np.frombuffer(content, np.uint8).reshape(width, count).T
-    return rows.view(dtype).ravel(), owners_of(counts)
-
-
 def as_lists(values, offsets: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -3,8 +3,8 @@
 Every text is cut into non-overlapping blocks of half a window, so any repeated window holds a whole
 block of its earlier occurrence.
 
-1. *Probe.* The blocks are the index, and every rolling run of a block's length probes it. Both travel
-   as four-byte fingerprints, which is all that is shuffled for text that does not repeat.
+1. *Probe.* The blocks are the index, and every rolling run of a block's length probes it. Both
+   travel as four-byte fingerprints, which is all that is shuffled for text that does not repeat.
 2. *Extend.* Each hit, and each block that was hit, grows word by word to the left and right into
    the windows around it. An extension holds where an earlier one spells the same words. Extensions
    meet by their words, which compares a hit with all its references at once and forms no pairs.
@@ -16,6 +16,7 @@ buckets grows with the corpus and adds its bits to every fingerprint: a window i
 with a chance of about 1e-13, at any size.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,17 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flaresight.llm.arrays import (
-    as_lists,
-    compressed_groups,
-    covered,
-    joined_groups,
-    ranges,
-    run_offsets,
-    run_starts,
-    sums,
-)
+from flaresight.llm.arrays import as_lists, covered, ranges, run_offsets, run_starts, sums
 from flaresight.llm.frames import id_and_text, map_slices, slices
+from flaresight.llm.packed_shuffle import PACKED_SCHEMA, PackedShuffle, unpacked
 from flaresight.llm.spans import Spans
 from flaresight.operators.ordering import range_count
 from flaresight.sources.scratch import materialize
@@ -49,17 +42,18 @@ WORDS_PER_BUCKET = 2_000_000
 
 # The two low bits of a probe. The other thirty are its fingerprint within the bucket.
 _IS_BLOCK, _SEEN_TWICE = 1, 2
+# What packs and buckets send each other: a probe, a hit or the start of a repeat; and an extension.
+_NOTICE = np.dtype([("to", "i8"), ("sender", "i8"), ("value", "u4")])
 _EXTENSION = np.dtype(
-    [("words", "u8"), ("doc_id", "i8"), ("text_hash", "i4"), ("start", "u4"), ("settled", "?")]
+    [*_NOTICE.descr, ("words", "u8"), ("doc_id", "i8"), ("text_hash", "i4"), ("settled", "?")]
 )
-_MESSAGES = "pack bigint, bucket bigint, content binary"
 
 
-def _messages(packs, buckets, contents: list[bytes]) -> pa.Table:
-    """Rows between packs and buckets. Either side may be one number for all rows."""
-    ends = {"pack": packs, "bucket": buckets}
-    columns = {name: np.full(len(contents), end, dtype=np.int64) for name, end in ends.items()}
-    return pa.table({**columns, "content": pa.array(contents, pa.binary())})
+def _records(dtype: np.dtype, **fields) -> np.ndarray:
+    records = np.zeros(len(fields["to"]), dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records
 
 
 def _pack(docs: pa.RecordBatch) -> list:
@@ -77,36 +71,13 @@ def _unpack(pack: pa.Table | pa.RecordBatch) -> tuple[pa.RecordBatch, Spans, Spa
     return docs, texts, texts.words()
 
 
-def _find_hits(probes: pa.Table) -> pa.Table:
-    """Tell each pack which of its fingerprints in one bucket belong to a block that was hit."""
-    values, rows = joined_groups(probes["content"], np.uint32)
-    ordered = np.sort(values.astype(np.uint64) << 32 | rows.view(np.uint64))
-    values, rows = (ordered >> 32).astype(np.uint32), ordered.astype(np.uint32)
-    offsets = run_offsets(values >> 2)
-    flags, packs_met = np.bitwise_or.reduceat(values, offsets[:-1]), np.diff(offsets)
-    hit = (flags & _IS_BLOCK > 0) & ((flags & _SEEN_TWICE > 0) | (packs_met > 1))
-    hit = np.repeat(hit, packs_met)
-    packs, contents = compressed_groups(probes["pack"].to_numpy()[rows[hit]], values[hit] >> 2)
-    return _messages(packs, probes["bucket"][0].as_py(), contents)
-
-
-def _find_repeats(grown: pa.Table) -> pa.Table:
-    """Tell each pack which of its extensions in one bucket also occur earlier."""
-    windows, rows = joined_groups(grown["content"], _EXTENSION)
-    shared = pd.Series(windows["words"]).duplicated(keep=False).to_numpy() | windows["settled"]
-    windows, packs = windows[shared], grown["pack"].to_numpy()[rows[shared]]
-    order = np.lexsort((packs, windows["text_hash"], windows["doc_id"], windows["words"]))
-    later = order[windows["settled"][order] | ~run_starts(windows["words"][order])]
-    packs, contents = compressed_groups(packs[later], windows["start"][later])
-    return _messages(packs, grown["bucket"][0].as_py(), contents)
-
-
 @dataclass(frozen=True)
-class _PackSteps:
-    """What is done to one pack in each of the three steps."""
+class _Steps:
+    """What is done to one pack, or in one bucket, in each step."""
 
     window: int
     buckets: int
+    shuffle: PackedShuffle
     result_schema: pa.Schema
 
     @property
@@ -115,7 +86,7 @@ class _PackSteps:
         return (self.window + 1) // 2
 
     def _anchors(self, words: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every run of a block's length: its start, bucket and fingerprint, and if it is a block."""
+        """Each run of a block's length: its start, bucket and fingerprint, and if it is aligned."""
         counts = np.where(words.counts >= self.window, words.counts - self.block + 1, 0)
         starts = ranges(words.offsets[:-1], counts)
         hashes = words.window_hashes(starts, self.block)
@@ -128,36 +99,64 @@ class _PackSteps:
         flagged = np.sort(anchors << 2 | is_block)
         offsets = run_offsets(flagged >> 2)
         probes = flagged[offsets[1:] - 1] | (np.diff(offsets) > 1) * np.uint64(_SEEN_TWICE)
-        by_bucket = compressed_groups(probes >> 32, probes.astype(np.uint32))
-        return [part.combine_chunks() for part in _messages(pack["pack"][0].as_py(), *by_bucket)]
-
-    def extend(self, pack: pa.Table, hits: pa.Table) -> pa.Table:
+        sender = pack["pack"][0].as_py()
+        notices = _records(_NOTICE, to=probes >> 32, sender=sender, value=probes)
+        return [column.combine_chunks() for column in self.shuffle.send(notices, sender).columns]
+
+    def find_hits(self, bucket: pa.Table) -> pa.Table:
+        """Tell each pack which of its fingerprints belong to a block that was hit."""
+        probes, sender = unpacked(bucket, _NOTICE), bucket["address"][0].as_py()
+        ordered = np.sort(probes["value"].astype(np.int64) << 31 | np.arange(len(probes)))
+        values, places = ordered >> 31, ordered & (2**31 - 1)
+        offsets = run_offsets(values >> 2)
+        flags, packs_met = np.bitwise_or.reduceat(values, offsets[:-1]), np.diff(offsets)
+        is_hit = (flags & _IS_BLOCK > 0) & ((flags & _SEEN_TWICE > 0) | (packs_met > 1))
+        hits = probes[places[np.repeat(is_hit, packs_met)]]
+        notices = _records(_NOTICE, to=hits["sender"], sender=sender, value=hits["value"] >> 2)
+        return self.shuffle.send(notices, sender)
+
+    def extend(self, pack: pa.Table, notices: pa.Table) -> pa.Table:
         """The windows around the pack's hits, by bucket."""
         docs, _, words = _unpack(pack)
-        fingerprints, rows = joined_groups(hits["content"], np.uint32)
-        wanted = hits["bucket"].to_numpy().astype(np.uint64)[rows] << 30 | fingerprints
+        hits, sender = unpacked(notices, _NOTICE), pack["pack"][0].as_py()
+        wanted = hits["sender"].astype(np.uint64) << 30 | hits["value"]
         starts, anchors, _ = self._anchors(words)
         hit = starts[pd.Index(wanted).get_indexer(anchors) >= 0]
 
         starts = words.window_starts(self.window)
         starts = starts[covered(len(words), hit - self.block + 1, self.block)[starts]]
         owners, hashes = words.owners[starts], words.window_hashes(starts, self.window)
-        grown = np.zeros(len(starts), _EXTENSION)
-        grown["settled"] = pd.Series(hashes).duplicated()
-        grown["words"] = np.where(grown["settled"], 0, hashes)
-        grown["doc_id"] = docs["doc_id"].fill_null(2**63 - 1).to_numpy()[owners]
-        grown["text_hash"] = docs["text_hash"].to_numpy()[owners]
-        grown["start"] = starts
         # Repeats within the pack need to meet nothing, so they are dealt evenly and not by words.
+        settled = pd.Series(hashes).duplicated().to_numpy()
         homes = words.window_hashes(starts, self.window, seed=1)
-        homes = np.where(grown["settled"], grown["start"], homes) % self.buckets
-        return _messages(pack["pack"][0].as_py(), *compressed_groups(homes, grown))
-
-    def cut(self, pack: pa.Table, repeats: pa.Table) -> pa.Table:
+        grown = _records(
+            _EXTENSION,
+            to=np.where(settled, starts.view(np.uint64), homes) % self.buckets,
+            sender=sender,
+            value=starts,
+            words=np.where(settled, 0, hashes),
+            doc_id=docs["doc_id"].fill_null(2**63 - 1).to_numpy()[owners],
+            text_hash=docs["text_hash"].to_numpy()[owners],
+            settled=settled,
+        )
+        return self.shuffle.send(grown, sender)
+
+    def find_repeats(self, bucket: pa.Table) -> pa.Table:
+        """Tell each pack which of its extensions also occur earlier."""
+        grown = unpacked(bucket, _EXTENSION)
+        is_shared = pd.Series(grown["words"]).duplicated(keep=False).to_numpy()
+        grown = grown[is_shared | grown["settled"]]
+        order = np.lexsort([grown[name] for name in ("sender", "text_hash", "doc_id", "words")])
+        is_later = grown["settled"][order] | ~run_starts(grown["words"][order])
+        later = grown[np.sort(order[is_later])]
+        notices = _records(_NOTICE, to=later["sender"], value=later["value"])
+        return self.shuffle.send(notices, bucket["address"][0].as_py())
+
+    def cut(self, pack: pa.Table, notices: pa.Table) -> pa.Table:
         """The pack's documents without the words that repeated windows cover."""
         docs, texts, words = _unpack(pack)
-        starts, _ = joined_groups(repeats["content"], np.uint32)
-        is_removed = covered(len(words), starts.astype(np.int64), self.window)
+        starts = unpacked(notices, _NOTICE)["value"].astype(np.int64)
+        is_removed = covered(len(words), starts, self.window)
         removed = np.flatnonzero(is_removed)
         runs = run_offsets(removed - np.arange(len(removed)), words.owners[removed])
         firsts, lengths = removed[runs[:-1]], np.diff(runs)
@@ -188,20 +187,25 @@ def remove_repeats(docs: DataFrame, window: int = 50, pack_bytes: int = 4 * 2**2
     if window < 1:
         raise ValueError("A window needs at least one word")
     rows = id_and_text(docs).withColumn("text_hash", F.hash("text"))
-    packed = map_slices(rows, _pack, "docs binary, n_words bigint", partial(slices, size=pack_bytes))
+    into_packs = partial(slices, size=pack_bytes)
+    packed = map_slices(rows, _pack, "docs binary, n_words bigint", into_packs)
     stored = materialize(packed.withColumn("pack", F.monotonically_increasing_id()))
-    n_words = stored.agg(F.sum("n_words")).first()[0] or 0
+    n_packs, n_words = stored.agg(F.count("*"), F.sum("n_words")).fillna(0).first()
     buckets = max(range_count(docs), n_words // WORDS_PER_BUCKET)
-    steps = _PackSteps(window, buckets, as_arrow_schema(RESULT_SCHEMA))
+    shuffle = PackedShuffle(max(buckets, n_packs))
+    steps = _Steps(window, buckets, shuffle, as_arrow_schema(RESULT_SCHEMA))
 
     def packs() -> DataFrame:
         return stored.select(F.col("pack").alias("pack"), F.col("docs").alias("docs"))
 
-    def at_packs(messages: DataFrame, step, schema: str) -> DataFrame:
-        return packs().groupBy("pack").cogroup(messages.groupBy("pack")).applyInArrow(step, schema)
+    def at_buckets(sent: DataFrame, dtype: np.dtype, step: Callable) -> DataFrame:
+        by_bucket = shuffle.deliver(sent, dtype).groupBy("address")
+        return by_bucket.applyInArrow(lambda bucket: step(bucket), PACKED_SCHEMA)
+
+    def at_packs(sent: DataFrame, step: Callable, schema: str) -> DataFrame:
+        both = packs().groupBy("pack").cogroup(shuffle.deliver(sent, _NOTICE).groupBy("address"))
+        return both.applyInArrow(lambda pack, notices: step(pack, notices), schema)
 
-    probes = map_slices(packs(), steps.probe, _MESSAGES, partial(slices, column="docs", size=1))
-    hits = probes.groupBy("bucket").applyInArrow(_find_hits, _MESSAGES)
-    grown = at_packs(hits, lambda pack, found: steps.extend(pack, found), _MESSAGES)
-    repeats = grown.groupBy("bucket").applyInArrow(_find_repeats, _MESSAGES)
-    return at_packs(repeats, lambda pack, found: steps.cut(pack, found), RESULT_SCHEMA)
+    probes = map_slices(packs(), steps.probe, PACKED_SCHEMA, partial(slices, column="docs", size=1))
+    grown = at_packs(at_buckets(probes, _NOTICE, steps.find_hits), steps.extend, PACKED_SCHEMA)
+    return at_packs(at_buckets(grown, _EXTENSION, steps.find_repeats), steps.cut, RESULT_SCHEMA)
