@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from flaresight.llm.arrays import owners_of, ranges
 from flaresight.llm.files import SharedFolder
 from flaresight.llm.frames import Batches, map_slices
-from flaresight.llm.url_filter import url_host
+from flaresight.llm.url_filter import or_empty, url_host
 
 CAPTURE_SCHEMA = (
     "page_id bigint, url string, record_type string, digest string,"
@@ -48,7 +48,7 @@ def _as_key(text: Column) -> Column:
 
 def url_key(url: Column) -> Column:
     """``org,example)/a?b`` for ``https://Example.org/a?b#c``, and ``)`` where there is no host."""
-    rest = F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^#]*)", 1)
+    rest = F.regexp_extract(or_empty(url), "://[^/?#]*([^#]*)", 1)
     return _as_key(F.concat(_reversed_host(url_host(url)), F.lit(")"), rest))
 
 

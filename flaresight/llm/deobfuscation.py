@@ -23,7 +23,7 @@ from flaresight.llm.arrays import (
     sums,
     top_bits,
 )
-from flaresight.llm.frames import summed_array, text_function
+from flaresight.llm.frames import summed_array, text_column
 from flaresight.llm.spans import LETTERS, Spans
 
 # The letters that digits and signs are commonly made to stand for.
@@ -255,9 +255,9 @@ class CharacterModel:
         fillings = [spellings[word] for word in codes[changed].tolist()]
         return lowered.spliced(words.starts[changed], words.ends[changed], fillings)
 
-    def restored(self, text: Column | str) -> Column:
+    def restored(self, text: str = "text") -> Column:
         """:meth:`restore` for a column. A null gives an empty text; words without letters stay."""
-        return text_function(lambda texts: self.restore(texts).strings(), "string")(text)
+        return text_column(lambda texts: self.restore(texts).strings(), "string", text)
 
 
 def fit_character_model(docs: DataFrame) -> CharacterModel:

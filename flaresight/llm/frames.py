@@ -1,6 +1,8 @@
 """The Spark steps that the corpus operators share."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flaresight.llm.arrays import offsets_of, run_offsets
 from flaresight.operators.joins import sized_join
+from flaresight.operators.ordering import shuffle_partitions
 from flaresight.sources.scratch import scratch_path, scratch_scope
 from flaresight.sources.tables import as_arrow_schema, write_table
 
@@ -19,6 +22,8 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 4 * 2**20
 # The cells of a summed array that travel as one row.
 BLOCK_CELLS = 2**14
+# Where shuffles have more tasks than this, each block is first summed in several lanes.
+TASKS_PER_LANE = 256
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -120,8 +125,8 @@ def map_slices(
     return rows.mapInArrow(apply, schema)
 
 
-def text_function(values_of: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
-    """A column function of a text that is computed slice by slice, and once however it is used."""
+def text_column(values_of: Callable[[pa.Array], pa.Array], kind: str, text: str = "text") -> Column:
+    """A function of the column ``text``, computed slice by slice and once however it is used."""
     arrow_kind = as_arrow_schema(f"value {kind}").field(0).type
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -130,7 +135,7 @@ def text_function(values_of: Callable[[pa.Array], pa.Array], kind: str) -> Calla
         return pa.chunked_array(values, arrow_kind).combine_chunks()
 
     # Spark would otherwise repeat the call in each filter that uses its result.
-    return F.arrow_udf(apply, kind).asNondeterministic()
+    return F.arrow_udf(apply, kind).asNondeterministic()(F.col(text).cast("string"))
 
 
 def summed_array(
@@ -155,17 +160,21 @@ def summed_array(
         if used := {at: block.tobytes() for at, block in blocks.items() if block.any()}:
             yield pa.record_batch({"at": list(used), "cells": list(used.values())})
 
-    def block_sums(batches: Batches) -> Batches:
+    def block_sums(kind: type, batches: Batches) -> Batches:
         totals = {}
         for batch in batches:
             for at, cells in zip(batch["at"].to_pylist(), batch["cells"]):
-                block = np.frombuffer(cells.as_buffer(), dtype).astype(np.float64)
+                block = np.frombuffer(cells.as_buffer(), kind).astype(np.float64)
                 totals[at] = totals.get(at, 0) + block
         for at, block in totals.items():
             yield pa.record_batch({"at": [at], "cells": [block.tobytes()]})
 
     schema = "at bigint, cells binary"
-    summed = rows.mapInArrow(partial_sums, schema).repartition("at").mapInArrow(block_sums, schema)
+    blocks, kind = rows.mapInArrow(partial_sums, schema), dtype
+    if (lanes := math.ceil(shuffle_partitions(rows) / TASKS_PER_LANE)) > 1:
+        in_lanes = blocks.repartition("at", F.spark_partition_id() % lanes)
+        blocks, kind = in_lanes.mapInArrow(partial(block_sums, kind), schema), np.float64
+    summed = blocks.repartition("at").mapInArrow(partial(block_sums, kind), schema)
     result = np.zeros(shape)
     for block in summed.toArrow().to_pylist():
         result.ravel()[block["at"] : block["at"] + BLOCK_CELLS] = np.frombuffer(block["cells"])

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flaresight.llm.frames import map_slices, slices, summed_array, text_function
+from flaresight.llm.frames import map_slices, slices, summed_array, text_column
 from flaresight.llm.spans import LETTERS, Spans
 from flaresight.sources.scratch import materialize, scratch_scope
 
@@ -177,9 +177,9 @@ class LanguageModel:
             scores[lettered] = posteriors.max(axis=1)
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
-    def prediction(self, text: Column | str) -> Column:
+    def prediction(self, text: str = "text") -> Column:
         """The struct of ``lang_pred`` and ``score`` for a text column."""
-        return text_function(self.predict, "struct<lang_pred: string, score: double>")(text)
+        return text_column(self.predict, "struct<lang_pred: string, score: double>", text)
 
 
 def _count_runs(examples: pa.RecordBatch) -> list:
@@ -236,13 +236,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no language. Of tied languages the first in order wins. Columns with the two names are replaced.
     """
     fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}
-    return docs.withColumn("lang_pred", model.prediction("text")).withColumns(fields)
+    return docs.withColumn("lang_pred", model.prediction()).withColumns(fields)
 
 
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in a ``wanted`` language, by default any."""
-    judged = docs.select(F.struct("*").alias("row"), model.prediction("text").alias("found"))
+    judged = docs.select(F.struct("*").alias("row"), model.prediction().alias("found"))
     accepted = F.col("found.lang_pred").isin(model.languages if wanted is None else wanted)
     return judged.where(accepted & (F.col("found.score") >= min_score)).select("row.*")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from flaresight.llm.frames import text_function
+from flaresight.llm.frames import text_column
 from flaresight.llm.source_flow import capped_targets, route_words
 from flaresight.llm.spans import Spans
 from flaresight.operators.ordering import range_count, running_totals
@@ -56,7 +56,7 @@ def _placement(docs: DataFrame, seed: int) -> list[Column]:
     return [
         F.to_json(F.array_sort(F.array_distinct(sources))).alias("pattern"),
         F.shiftrightunsigned(draw, 64 - _DRAW_BITS).alias("draw"),
-        text_function(_count_words, "bigint")("text").alias("size"),
+        text_column(_count_words, "bigint").alias("size"),
     ]
 
 

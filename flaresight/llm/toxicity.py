@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flaresight.llm.arrays import as_lists, offsets_of, run_offsets, scramble
 from flaresight.llm.deobfuscation import CharacterModel, fit_character_model
-from flaresight.llm.frames import labelled_sample, map_slices, text_function
+from flaresight.llm.frames import labelled_sample, map_slices, text_column
 from flaresight.llm.spans import LETTERS, Spans
 from flaresight.models.optimize import newton
 from flaresight.sources.scratch import materialize, scratch_scope
@@ -203,5 +203,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     Every row is kept, repeated or not. A null or empty text scores like any other without cues.
     Columns with the two names are replaced.
     """
-    scored = docs.withColumn("score", text_function(model.scores, "double")("text"))
+    scored = docs.withColumn("score", text_column(model.scores, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -36,14 +36,19 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def or_empty(text: Column) -> Column:
+    """A column as text that is never null."""
+    return F.coalesce(text.cast("string"), F.lit(""))
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered; else empty."""
-    return _lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
+    return _lower_ascii(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
 
 
 def url_path(url: Column) -> Column:
     """What follows the host up to ``?`` or ``#``; empty if there is no host."""
-    return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
+    return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
 @dataclass(frozen=True)

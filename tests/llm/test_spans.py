@@ -1,6 +1,8 @@
-"""The vectorised text helpers against plain Python."""
+"""The shared helpers against plain Python."""
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -33,3 +35,13 @@ def test_groups_are_never_torn_apart(keys, batch_rows):
     found = [part["key"].to_pylist() for part in parts]
     assert sum(found, []) == sorted(keys)
     assert sum(len(set(part)) for part in found) == len(set(keys))
+
+
+@pytest.mark.parametrize("tasks_per_lane", [2, 256])
+def test_arrays_are_summed_over_all_tasks(spark, monkeypatch, tasks_per_lane):
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        np.add.at(total.ravel(), batch["id"].to_numpy() % total.size, 1)
+
+    monkeypatch.setattr(frames, "TASKS_PER_LANE", tasks_per_lane)
+    found = frames.summed_array(spark.range(0, 90_000, 1, 5), add, (2, 20_000), np.uint32, iter)
+    assert found.ravel().tolist() == [3] * 10_000 + [2] * 30_000
