@@ -65,10 +65,14 @@ def newton(
 
 
 def lbfgs(
-    evaluate: Evaluate, curvature: np.ndarray, max_iter: int, tolerance: float
+    evaluate: Evaluate,
+    curvature: np.ndarray,
+    max_iter: int,
+    tolerance: float,
+    start: np.ndarray | float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """L-BFGS from zero on (values, gradients). ``curvature`` bounds each Hessian's diagonal."""
-    points, active = np.zeros_like(curvature), np.arange(len(curvature))
+    """L-BFGS on (values, gradients). ``curvature`` bounds each Hessian's diagonal."""
+    points, active = np.zeros_like(curvature) + start, np.arange(len(curvature))
     steps, stretch = np.ones((2, len(points), 1))
     values, gradients = evaluate(points, active)
     history = []

@@ -120,14 +120,16 @@ def grid_search(
         seen = np.sort(folded.agg(F.collect_set(label)).first()[0])
         sigmas = sorted({params["sigma"] for params in grid})
         maps = dict(zip(sigmas, _principal_maps(blocks, landmarks, sigmas)))
-        machines = _train(blocks, landmarks, seen, maps, grid, range(folds), max_iter)
+        machines, means = _train(blocks, landmarks, seen, maps, grid, range(folds), max_iter)
 
         tallies = _tally_folds(blocks, landmarks, seen, machines, folds)
         winner, scores = _choose(rows.sparkSession, grid, tallies)
         if not refit:
             return Search(grid[winner], UntrainedClassifier(), scores)
         calibration = _calibrate(blocks, landmarks, seen, machines[winner])
-        (final,) = _train(blocks, landmarks, seen, maps, [grid[winner]], [NO_FOLD], max_iter)
+        (final,), _ = _train(
+            blocks, landmarks, seen, maps, [grid[winner]], [NO_FOLD], max_iter, means[winner]
+        )
     model = KernelClassifier(features, classes, seen, landmarks, final[NO_FOLD], calibration)
     return Search(grid[winner], model, scores)
 
@@ -181,8 +183,12 @@ def _train(
     grid: Grid,
     held_out: Sequence[int],
     max_iter: int,
-) -> Machines:
-    """Solve one problem per candidate, held-out fold and class, all padded to one width."""
+    start: np.ndarray | None = None,
+) -> tuple[Machines, np.ndarray]:
+    """Solve one problem per candidate, held-out fold and class, all padded to one width.
+
+    Also gives each candidate's mean weights over the folds, a good ``start`` for its refit.
+    """
     sigmas = sorted({params["sigma"] for params in grid})
     maps, squares = zip(*map(principal_maps.get, sigmas))
     cases = [
@@ -209,14 +215,16 @@ def _train(
     width = max(map(len, squares))
     padded_squares = np.array([np.pad(values, (0, width - len(values))) for values in squares])
     curvature = 1 + 2 * costs[:, None] * padded_squares[map_nos]
-    weights, _ = lbfgs(evaluate, curvature, max_iter, TOLERANCE)
+    first = 0.0 if start is None else start[:, :width]
+    weights, _ = lbfgs(evaluate, curvature, max_iter, TOLERANCE, first)
+    weights = weights.reshape(len(grid), len(held_out), len(seen), width)
 
     machines = []
-    for params, by_fold in zip(grid, weights.reshape(len(grid), len(held_out), len(seen), width)):
+    for params, by_fold in zip(grid, weights):
         used = maps[sigmas.index(params["sigma"])]
         unpadded = by_fold[:, :, : len(used.offsets)]
         machines.append({fold: used.then(own.T) for fold, own in zip(held_out, unpadded)})
-    return machines
+    return machines, weights.mean(axis=1)
 
 
 def _out_of_fold_margins(
