@@ -12,6 +12,7 @@ folder without one is unfinished.
 """
 
 import json
+import os
 from itertools import chain
 from pathlib import Path
 
@@ -71,7 +72,8 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_json: str, dtype: str, by_word: bool):
-        self.tokenizer, self.dtype, self.by_word = Tokenizer.from_str(tokenizer_json), dtype, by_word
+        self.dtype, self.by_word = dtype, by_word
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         vocabulary = self.tokenizer.get_vocab()
@@ -127,7 +129,7 @@ def _cut_before_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     raw, bounds = b"".join([b"   ", *parts, b" "]), 3 + offsets_of([len(part) for part in parts])
     data = np.frombuffer(raw, np.uint8)
     cuts = np.frombuffer(raw.translate(byte_class(_BREAKS.encode())), bool).copy()
-    # No cut follows a character that might be white space: its UTF-8 starts with one of these bytes.
+    # No cut follows a character that might be white space, whose UTF-8 starts with these bytes.
     cuts[3:] &= (data[2:-1] > 0x20) & (data[1:-2] != 0xC2) & (data[:-3] - np.uint8(0xE1) > 2)
     cuts[:3], cuts[bounds] = False, True
     edges = np.flatnonzero(cuts)
@@ -177,6 +179,8 @@ def write_token_files(
     folder = SharedFolder.new(spark, path)
 
     def write_partition(batches: Batches) -> Batches:
+        # A task has one core, and each further thread of the library would keep its own heap.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parts = slices(batches)
         if (first := next(parts, None)) is not None:
             shard = f"shard-{TaskContext.get().partitionId():08d}"
