@@ -12,7 +12,6 @@ from flaresight.llm.arrays import offsets_of
 from flaresight.llm.line_crf import ChainModel
 from flaresight.llm.quality import fit_line_labeller, judge_quality
 from flaresight.llm.queries import quality_verdicts, read_corpus_table
-from flaresight.sources.tables import local_table
 from tests.brute_force import table_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, words_of
 
