@@ -7,6 +7,9 @@ the forward algorithm. The probabilities are fitted by expectation-maximisation
 Texts are lower-cased and read as runs of letters, each with a space before it. No piece spans two
 runs, so a distinct run is scored once per slice, and training needs only each language's run
 counts.
+
+The learnt languages compete with one more model, in which all pieces are equally likely. It stands
+for every other language, so a text that fits none of them scores low and not merely least badly.
 """
 
 import base64
@@ -30,10 +33,13 @@ UNDETERMINED = "und"
 LONGEST_RUN = 63
 # The share of each language's probability that is spread evenly, for pieces that it never used.
 SMOOTHING = 1e-3
+# The odds, before a text is read, that it is in none of the learnt languages.
+UNKNOWN_ODDS = 1e-3
 
 # Each byte multiplies a likelihood by this in all languages alike, which keeps it from vanishing.
 _BYTE_SCALE = 5e3
-_LANGUAGES_AT_ONCE = 4
+_LANGUAGES_AT_ONCE = 8
+_LETTER = r"\pL"
 
 
 @dataclass(frozen=True)
@@ -147,34 +153,37 @@ class LanguageModel:
     log_priors: np.ndarray
     probabilities: np.ndarray
 
+    @property
+    def _scales(self) -> np.ndarray:
+        return _BYTE_SCALE ** np.minimum(self.vocabulary.piece_lengths[:, None], LONGEST_RUN + 1)
+
     @property
     def weights(self) -> np.ndarray:
         """The probabilities, scaled by the length of their piece."""
-        return self.probabilities * _BYTE_SCALE ** np.minimum(
-            self.vocabulary.piece_lengths[:, None], LONGEST_RUN + 1
-        )
+        return self.probabilities * self._scales
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each language for each text."""
-        runs, weights = _letter_runs(texts), self.weights
+    def log_posteriors(self, texts: pa.Array) -> np.ndarray:
+        """Of each language for each text. What their probabilities lack to 1 is that of none."""
+        weights = np.hstack([self.weights, self._scales / len(self.probabilities)])
+        runs = _letter_runs(texts)
         distinct, codes = runs.distinct()
         lattice, scores = Lattice(distinct, self.vocabulary), []
-        for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
+        for first in range(0, weights.shape[1], _LANGUAGES_AT_ONCE):
             some = np.ascontiguousarray(weights[:, first : first + _LANGUAGES_AT_ONCE])
             for per_run in lattice.log_likelihoods(some).T:
                 scores.append(np.bincount(runs.owners, per_run.take(codes), len(texts)))
-        scores = np.column_stack(scores) + self.log_priors
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        unknown_prior = np.logaddexp.reduce(self.log_priors) + np.log(UNKNOWN_ODDS)
+        scores = np.column_stack(scores) + np.append(self.log_priors, unknown_prior)
+        return scores[:, :-1] - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The likeliest language of each text and its probability."""
         names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-        lettered = pc.indices_nonzero(pc.match_substring_regex(texts, r"\pL")).to_numpy()
+        lettered = pc.indices_nonzero(pc.match_substring_regex(texts, _LETTER)).to_numpy()
         if self.languages and lettered.size:
-            posteriors = self.posteriors(texts.take(lettered))
-            names[lettered] = np.array(self.languages, dtype=object)[posteriors.argmax(axis=1)]
-            scores[lettered] = posteriors.max(axis=1)
+            fits = self.log_posteriors(texts.take(lettered))
+            names[lettered] = np.array(self.languages, dtype=object)[fits.argmax(axis=1)]
+            scores[lettered] = np.exp(fits.max(axis=1))
         return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
     def prediction(self, text: str = "text") -> Column:
@@ -233,7 +242,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to every row, from its ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model has learnt
-    no language. Of tied languages the first in order wins. Columns with the two names are replaced.
+    no language. A text that fits no learnt language gets the nearest one and a score near 0. Of
+    tied languages the first in order wins. Columns with the two names are replaced.
     """
     fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}
     return docs.withColumn("lang_pred", model.prediction()).withColumns(fields)
@@ -242,7 +252,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in a ``wanted`` language, by default any."""
+    """The rows, unchanged, that reach ``min_score`` in a ``wanted`` language, by default any.
+
+    Null texts and those without a letter never stay. If any language will do and the model has
+    learnt none, it has no grounds to reject the others.
+    """
+    if wanted is None and not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     judged = docs.select(F.struct("*").alias("row"), model.prediction().alias("found"))
     accepted = F.col("found.lang_pred").isin(model.languages if wanted is None else wanted)
     return judged.where(accepted & (F.col("found.score") >= min_score)).select("row.*")

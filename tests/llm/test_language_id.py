@@ -72,11 +72,29 @@ def test_languages_of_any_script_are_learnt_and_odd_texts_are_undetermined(spark
     assert cases[kept.text] == "dd" and kept in docs.collect()
 
 
+def test_a_language_that_was_not_learnt_is_rejected(spark):
+    random = Random(1)
+    examples = [(1, prose(random, 500, SYLLABLES[lang]), lang) for lang in ("aa", "cc")]
+    model = fit_language_model(table(spark, examples, DOCS), multilingual_pieces())
+    known = [prose(random, length, SYLLABLES["aa"]) for length in (1, 5_000)]
+    known.append(f"{prose(random, 40, SYLLABLES['aa'])} {prose(random, 4, SYLLABLES['dd'])}")
+    quoted = prose(random, 30, SYLLABLES["cc"])
+    foreign = [f"{quoted} {prose(random, 500, SYLLABLES[lang])}" for lang in ("dd", "ee")]
+
+    docs = table(spark, enumerate(known + foreign))
+    assert {row.text for row in keep_languages(docs, model).collect()} == set(known)
+    rejected = [row for row in identify_languages(docs, model).collect() if row.text in foreign]
+    assert [(row.lang_pred, round(row.score, 6)) for row in rejected] == [("cc", 0)] * 2
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_language_model(table(spark, [], DOCS), Vocabulary.of([]))
     (row,) = identify_languages(table(spark, [(1, "words")]), model).collect()
     assert (row.lang_pred, row.score) == ("und", 0.0)
     assert keep_languages(table(spark, []), model).count() == 0
+    docs = table(spark, enumerate(["wörter", None, "12 !!"]))
+    assert [row.text for row in keep_languages(docs, model).collect()] == ["wörter"]
+    assert keep_languages(docs, model, ["aa"]).count() == 0
 
 
 def test_held_out_documents_are_identified(spark, data_dir):
