@@ -1,11 +1,47 @@
-"""Connected components by alternating small-star and large-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating small-star and large-star steps (Kiveris et al., 2014).
 
+Tasks first turn the links that they hold into stars. A group of near copies has far more links than
+members, so that leaves little to shuffle, and most small groups need no further step.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flaresight.llm.frames import Batches, map_slices
 from flaresight.operators.joins import salted_join
 from flaresight.sources.scratch import materialize
 
+EDGE_SCHEMA = "node bigint, component bigint"
+
+
+def _portions(batches: Batches, size: int) -> Batches:
+    """The same rows in batches of ``size``, and then the rest."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held is not None:
+        yield held
+
+
+def _as_stars(links: pa.RecordBatch) -> list:
+    """Each node of some links with the lowest other one that they let it reach."""
+    nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (apart := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, apart.max(axis=0), apart.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[apart]
+    hangs = nodes != nodes[roots]
+    return [nodes[hangs], nodes[roots[hangs]]]
+
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(name)).agg(F.min("component").alias("lowest"))
@@ -31,14 +67,17 @@ def _only_stars(edges: DataFrame) -> bool:
     return not degrees.where("hangs = 1 AND degree > 1").count()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = 500_000) -> DataFrame:
     """For a table of two node columns, each ``node`` with the lowest one of its ``component``.
 
     The lowest nodes themselves are not listed. Every step is stored, and a hub's edges are spread.
+    ``links_at_once`` bounds the memory of a task and does not affect the result.
     """
-    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component")
-    edges = materialize(links.select(*ends).where("node > component"))
-    while True:
+
+    def contracted(edges: DataFrame) -> DataFrame:
+        return map_slices(edges, _as_stars, EDGE_SCHEMA, partial(_portions, size=links_at_once))
+
+    edges = materialize(contracted(contracted(links.dropna()).hint("rebalance", "node")))
+    while not _only_stars(edges):
         edges = materialize(_large_star(materialize(_small_star(edges))).distinct())
-        if _only_stars(edges):
-            return edges
+    return edges

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flaresight.llm.components import connected_components
+from flaresight.llm.components import EDGE_SCHEMA, connected_components
 from flaresight.llm.count_tree import NO_LABEL
 from flaresight.llm.frames import (
     DOC_KEY,
@@ -58,7 +58,7 @@ def _corpus_order() -> Column:
 
 
 def _no_components(like: DataFrame) -> DataFrame:
-    return local_table(like.sparkSession, [], "node bigint, component bigint")
+    return local_table(like.sparkSession, [], EDGE_SCHEMA)
 
 
 def _open_cells(members: DataFrame, components: DataFrame, attempt: int = 0) -> DataFrame:
