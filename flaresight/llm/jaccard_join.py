@@ -226,24 +226,42 @@ class _Join:
             loose_before = loose
         return self._connect(components, self.candidates(self.all_tiles(members)))
 
-    def groups(self) -> DataFrame:
-        """Every row's ``doc_key`` and ``size``, and the key of the ``first`` row of its group."""
+    def links(self) -> DataFrame:
+        """Every ``node`` and ``partner`` that are similar enough, once, with their ``jaccard``."""
+        members = _open_cells(self.cell_members(), _no_components(self.profiles))
+        return self.verified(self.candidates(self.all_tiles(members)))
+
+    def _grouped(self, components: DataFrame) -> DataFrame:
         rows = self.profiles.select("doc_key", "size", "node")
         rows = _look_up(rows, self.copies, "node", "left")
-        rows = rows.withColumn("node", F.coalesce("original", "node"))
-        rows = _look_up(rows, self.components(), "node", "left")
-        rows = rows.select("doc_key", "size", F.coalesce("component", "node").alias("component"))
+        rows = rows.withColumn("node", F.coalesce("original", "node")).drop("original")
+        rows = _look_up(rows, components, "node", "left")
+        rows = rows.withColumn("component", F.coalesce("component", "node"))
         firsts = rows.groupBy("component").agg(
             F.min_by("doc_key", _corpus_order()).alias("first"), F.count("*").alias("rows")
         )
         grouped = _look_up(rows, materialize(firsts.where("rows > 1")), "component", "left")
-        return grouped.select("doc_key", "size", F.coalesce("first", "doc_key").alias("first"))
+        first = F.coalesce("first", "doc_key").alias("first")
+        return grouped.select("doc_key", "size", "node", first)
+
+    def groups(self) -> DataFrame:
+        """Every row's ``doc_key`` and ``size``, and the key of the ``first`` row of its group."""
+        return self._grouped(self.components()).drop("node")
+
+    def counted_groups(self) -> DataFrame:
+        """:meth:`groups` with ``n_links``. A node weighs as many rows as it stands for."""
+        links = materialize(self.links().drop("jaccard"))
+        rows = materialize(self._grouped(connected_components(links)))
+        weights = materialize(rows.groupBy(F.col("node").alias("partner")).count())
+        neighbours = _look_up(links.union(links.select("partner", "node")), weights, "partner")
+        copies = weights.where("count > 1").selectExpr("partner", "count - 1")
+        totals = neighbours.select("node", "count").union(copies).groupBy("node")
+        totals = materialize(totals.agg(F.sum("count").alias("n_links")))
+        return _look_up(rows, totals, "node", "left").fillna(0, "n_links").drop("node")
 
     def pairs(self) -> DataFrame:
         """Every link between nodes, and each copy with its original, by the ids of their rows."""
-        members = _open_cells(self.cell_members(), _no_components(self.profiles))
-        links = self.verified(self.candidates(self.all_tiles(members)))
-        links = links.union(self.copies.withColumn("jaccard", F.lit(1.0)))
+        links = self.links().union(self.copies.withColumn("jaccard", F.lit(1.0)))
         for end, row in (("node", "one"), ("partner", "other")):
             named = self.profiles.select(F.col("node").alias(end), _corpus_order().alias(row))
             links = links.join(named, end)
@@ -258,6 +276,11 @@ def _groups(docs: DataFrame, *settings) -> DataFrame:
     return stored_result(docs.sparkSession, lambda: _Join(docs, *settings).groups())
 
 
+def _by_id(groups: DataFrame, *more: str) -> DataFrame:
+    size = F.col("size").cast("bigint").alias("n_shingles")
+    return groups.select("doc_key.doc_id", size, F.col("first.doc_id").alias("component_id"), *more)
+
+
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, groups: int = 256, block: int = 512
 ) -> DataFrame:
@@ -269,11 +292,20 @@ def near_duplicate_groups(
     and a null id names a component only if it has no other. Other columns are dropped. ``groups``
     is the length of a count vector and ``block`` the nodes in a block; neither affects the result.
     """
-    return _groups(docs, width, threshold, groups, block).select(
-        "doc_key.doc_id",
-        F.col("size").cast("bigint").alias("n_shingles"),
-        F.col("first.doc_id").alias("component_id"),
-    )
+    return _by_id(_groups(docs, width, threshold, groups, block))
+
+
+def link_counts(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, groups: int = 256, block: int = 512
+) -> DataFrame:
+    """The :func:`near_duplicate_groups`, and as ``n_links`` how many other rows each links with.
+
+    Exact copies count, repeated rows among them, but are never expanded into pairs. A row without
+    words has 0. Every link between different sets is verified, as for :func:`similar_pairs`.
+    """
+    settings = width, threshold, groups, block
+    counted = stored_result(docs.sparkSession, lambda: _Join(docs, *settings).counted_groups())
+    return _by_id(counted, "n_links")
 
 
 def similar_pairs(
