@@ -27,10 +27,12 @@ from flaresight.llm.files import SharedFolder
 from flaresight.llm.frames import Batches, map_slices
 from flaresight.llm.url_filter import or_empty, url_host
 
-CAPTURE_SCHEMA = (
+PLACE_SCHEMA = (
     "page_id bigint, url string, record_type string, digest string,"
-    " filename string, offset bigint, length bigint,"
-    " original struct<filename: string, offset: bigint, length: bigint>"
+    " filename string, offset bigint, length bigint"
+)
+CAPTURE_SCHEMA = (
+    f"{PLACE_SCHEMA}, original struct<filename: string, offset: bigint, length: bigint>"
 )
 # Keys are cut to this many characters, which bounds directories. A line holds the whole url.
 KEY_LENGTH = 500

@@ -3,6 +3,8 @@
 An archive folder holds ``records``, files in which each record is a gzip member of its own and can
 be fetched by a range read, and their ``index`` (see ``capture_index``). Every attempt of a task
 writes under a new file name, and the index lists only the files of attempts that succeeded.
+
+Files that a crawler wrote in that layout can be indexed and read in the same way.
 """
 
 import base64
@@ -10,20 +12,21 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import lru_cache, partial
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaresight.llm.capture_index import (
     CAPTURE_SCHEMA,
+    PLACE_SCHEMA,
     captures_of_domains,
     captures_of_urls,
     write_capture_index,
@@ -32,6 +35,7 @@ from flaresight.llm.files import SharedFolder
 from flaresight.llm.frames import SLICE_BYTES, Batches, slices
 from flaresight.operators.joins import salted_join
 from flaresight.operators.ordering import top_per_group
+from flaresight.operators.projection import stack
 from flaresight.sources.folders import require_new
 from flaresight.sources.scratch import materialize, scratch_scope
 from flaresight.sources.tables import as_arrow_schema
@@ -48,6 +52,8 @@ READ_SPAN = 2**20
 
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_OPEN_FILES = 64
+# A scan inflates this many bytes at a time, which give about 16 MB at most.
+_SCAN_BYTES = 2**14
 
 
 def _record_id(filename: str, offset: int) -> str:
@@ -91,11 +97,26 @@ def _format_record(page: dict, date: str) -> bytes:
     return gzip.compress(record, COMPRESSION_LEVEL, mtime=0)
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """The values in a record's header, by their names in lower case."""
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}
+
+
+def _page_id(fields: Mapping[str, str]) -> int | None:
+    return int(fields["page-id"]) if "page-id" in fields else None
+
+
+def _stated_digest(fields: Mapping[str, str]) -> str | None:
+    """The payload's digest: bare if it is SHA-1, and else with the name of its algorithm."""
+    return fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+
+
 def _parse_record(member: bytes) -> tuple[dict[str, str], bytes]:
     """The header fields of one compressed record, and the payload after its HTTP headers."""
     head, _, rest = zlib.decompress(member, wbits=31).partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
+    fields = _fields(head)
+    return fields, rest[: int(fields["content-length"])].partition(_BLANK_LINE)[2]
 
 
 def _write_records(pages: DataFrame, folder: SharedFolder, date: str, bulk: str) -> DataFrame:
@@ -165,24 +186,80 @@ def write_archive(
         write_capture_index(captures, f"{path}/index", block_lines)
 
 
-def _resolve(capture: dict, fetch: Callable[[str, int, int], tuple]) -> dict:
-    """The record of a capture, with the payload and id of its original if it is a revisit."""
+def _members(folder: SharedFolder, filename: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, compressed length and header of each record of a file, read as a stream."""
+    with pa.BufferedInputStream(folder.open(filename), READ_SPAN) as stream:
+        offset, unread = 0, b""
+        while unread := unread or stream.read(_SCAN_BYTES):
+            inflater, length, start = zlib.decompressobj(wbits=31), 0, b""
+            while not inflater.eof:
+                if not (unread := unread or stream.read(_SCAN_BYTES)):
+                    raise ValueError(f"The record at {filename}:{offset} is cut off")
+                content = inflater.decompress(unread)
+                if _BLANK_LINE not in start:
+                    start += content
+                length += len(unread) - len(inflater.unused_data)
+                unread = inflater.unused_data
+            yield offset, length, start.partition(_BLANK_LINE)[0]
+            offset += length
+
+
+def _captures_in(folder: SharedFolder, filename: str) -> Iterator[tuple]:
+    for offset, length, head in _members(folder, filename):
+        fields = _fields(head)
+        if (kind := fields.get("warc-type")) in ("response", "revisit"):
+            # Version 1.0 of the format allows angle brackets around the url.
+            url = re.sub(r"\A<(.*)>\Z", r"\1", fields.get("warc-target-uri", ""))
+            yield _page_id(fields), url, kind, _stated_digest(fields), filename, offset, length
+
+
+def index_archive(spark: SparkSession, path: str, block_lines: int = 3_000) -> None:
+    """Write the ``index`` of a folder that has only ``records``, scanning each file in a task.
+
+    Responses and revisits are indexed, however often they repeat, and other records passed over. A
+    revisit refers to the response of least id, file and offset that has its digest, if there is
+    one. A damaged or cut-off file is an error, and a folder without files gets an empty index.
+    """
+    require_new(spark, f"{path}/index")
+    folder = SharedFolder.at(spark, f"{path}/records")
+    arrow_schema = as_arrow_schema(PLACE_SCHEMA)
+
+    def scan(batches: Batches) -> Batches:
+        for filename in chain.from_iterable(batch["filename"].to_pylist() for batch in batches):
+            captures = _captures_in(folder, filename)
+            while found := list(islice(captures, 10_000)):
+                yield pa.record_batch(list(map(list, zip(*found))), schema=arrow_schema)
+
+    files = spark.read.load(f"{path}/records", "binaryFile", pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1).alias("filename"))
+    dealt = names.repartition(max(names.count(), 1))
+    with scratch_scope(spark):
+        scanned = materialize(dealt.mapInArrow(scan, PLACE_SCHEMA))
+        responses = scanned.where("record_type = 'response'")
+        place = F.struct("filename", "offset", "length")
+        first = F.min_by(place, F.struct(F.isnull("page_id"), "page_id", place))
+        originals = responses.groupBy("digest").agg(first.alias("original"))
+        revisits = scanned.where("record_type = 'revisit'")
+        captures = stack(responses, salted_join(revisits, originals, ["digest"], "left"))
+        write_capture_index(materialize(captures), f"{path}/index", block_lines)
 
-    def page_id(fields: Mapping[str, str]) -> int | None:
-        return int(fields["Page-ID"]) if "Page-ID" in fields else None
 
+def _resolve(capture: dict, fetch: Callable[[str, int, int], tuple]) -> dict:
+    """The record of a capture, with the payload and id of its original if it is a revisit."""
     fields, payload = fetch(capture["filename"], capture["offset"], capture["length"])
-    original = {}
-    if fields["WARC-Type"] == "revisit":
-        original, payload = fetch(*capture["original"].values())
-    digest = _digest(hashlib.sha1(payload, usedforsecurity=False).digest())
-    if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
+    original, place = {}, capture["original"]
+    if fields["warc-type"] == "revisit":
+        original, payload = fetch(*place.values()) if place else ({}, None)
+    digest = stated = _stated_digest(fields)
+    if payload is not None:
+        digest = _digest(hashlib.sha1(payload, usedforsecurity=False).digest())
+    if stated != digest and re.fullmatch("[A-Z2-7]{32}", stated or ""):
         raise ValueError(f"The payload at {capture['filename']}:{capture['offset']} is damaged")
     return {
-        "page_id": page_id(fields),
+        "page_id": _page_id(fields),
         "url": capture["url"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": page_id(original),
+        "record_type": fields["warc-type"],
+        "refers_to": _page_id(original),
         "payload_digest": digest,
         "payload": payload,
     }
@@ -191,7 +268,8 @@ def _resolve(capture: dict, fetch: Callable[[str, int, int], tuple]) -> dict:
 def read_records(captures: DataFrame, path: str) -> DataFrame:
     """Fetch the record of each capture by a range read, as :data:`RECORD_SCHEMA`.
 
-    A revisit gets the payload of the response that it ``refers_to``. Digests are checked.
+    A revisit gets the payload of the response that it ``refers_to``, or null if the archive lacks
+    that. Digests that are stated as SHA-1 in base32 are checked.
     """
     folder = SharedFolder.at(captures.sparkSession, f"{path}/records")
     arrow_schema = as_arrow_schema(RECORD_SCHEMA)
@@ -212,7 +290,7 @@ def read_records(captures: DataFrame, path: str) -> DataFrame:
             records, size = [], 0
             for capture in chain.from_iterable(batch.to_pylist() for batch in batches):
                 records.append(_resolve(capture, fetch))
-                size += len(records[-1]["payload"]) + capture["length"]
+                size += len(records[-1]["payload"] or b"") + capture["length"]
                 if size >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(records, arrow_schema)
                     records, size = [], 0

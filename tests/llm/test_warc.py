@@ -2,12 +2,15 @@
 
 import gzip
 import re
+import shutil
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 
-from flaresight.llm.warc import read_domains, read_urls, write_archive
+from flaresight.llm.warc import index_archive, read_domains, read_urls, write_archive
 from flaresight.sources.tables import local_table
 from tests.llm.corpus import table
 
@@ -63,6 +66,51 @@ def test_lookups_find_just_their_url_or_domain(spark, archive):
     assert sorted(row.page_id for row in read_domains(domains, archive).collect()) == [5, 6]
 
 
+def test_an_index_made_from_the_files_alone_finds_the_same_records(spark, archive, output):
+    def records(path: str) -> list:
+        urls = table(spark, [row for row in ROWS if row[0] not in (None, 7, 8)], PAGES)
+        return read_urls(urls, path).orderBy("page_id", "record_type").collect()
+
+    shutil.copytree(Path(archive, "records"), Path(output, "records"))
+    index_archive(spark, output, block_lines=5)
+    assert len(found := records(output)) == len(ROWS) - 3 and found == records(archive)
+
+
+def crawled(kind: str, page: str, payload: bytes = b"", more: str = "") -> bytes:
+    """A record in the looser style that version 1.0 of the format allows."""
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+    head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Target-URI: <http://example.org/{page}>\r\n{more}"
+    head += f"Content-Length: {len(block)}\r\n\r\n"
+    return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+
+def test_crawled_files_are_indexed_unless_they_are_cut_off(spark, tmp_path):
+    noise, file = Random(0).randbytes(100_000), tmp_path / "records" / "crawl 1.warc.gz"
+    members = [
+        crawled("request", "a"),
+        crawled("response", "a", noise),
+        crawled("response", "b", b"again", "WARC-Payload-Digest: md5:1\r\n"),
+        crawled("revisit", "c", more="WARC-Payload-Digest: md5:1\r\n"),
+        crawled("revisit", "d", more="WARC-Payload-Digest: md5:2\r\n"),
+    ]
+    file.parent.mkdir()
+    file.write_bytes(b"".join(members)[:-1])
+    with pytest.raises(PythonException, match="cut off"):
+        index_archive(spark, str(tmp_path))
+
+    file.write_bytes(b"".join(members))
+    index_archive(spark, str(tmp_path))
+    found = read_domains(local_table(spark, [("org",)], "domain string"), str(tmp_path)).collect()
+    payloads = sorted((row.url.removeprefix("http://example.org/"), row.payload) for row in found)
+    assert payloads == [("a", noise), ("b", b"again"), ("c", b"again"), ("d", None)]
+
+
+def test_no_files(spark, tmp_path):
+    (tmp_path / "records").mkdir()
+    index_archive(spark, str(tmp_path))
+    assert read_urls(table(spark, ROWS[:1], PAGES), str(tmp_path)).count() == 0
+
+
 def test_no_pages(spark, output):
     write_archive(table(spark, [], PAGES), output)
     assert read_urls(table(spark, ROWS[:1], PAGES), output).count() == 0
