@@ -32,6 +32,7 @@ def test_each_stage_takes_effect(spark, folder):
         (no, text, "xx" if no else None, None if no in range(8) else "big", None)
         for no, text in texts
     ]
+    rows.append((80, prose(random, 100, "да ни ко"), None, "big", None))
 
     docs = table(spark, rows, DOCS)
     columns, ids = docs.columns, []
