@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that the documents are marked with, and drop texts that fit none well.
 
     Null texts and those without letters go. A row with a null ``lang`` is judged like any other.
+    If no row has a language, all texts with letters stay.
     """
     limit_arrow_batches(spark)
     return keep_languages(docs, fit_language_model(docs, multilingual_pieces()), min_score=0.5)
