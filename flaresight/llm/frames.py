@@ -1,6 +1,8 @@
 """The Spark steps that the corpus operators share."""
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -18,8 +20,10 @@ from flaresight.sources.tables import as_arrow_schema, write_table
 
 Batches = Iterator[pa.RecordBatch]
 
-# A task works on about this much text at a time. A longer text is taken whole.
+# A task is handed about this much text at a time. A longer text is taken whole.
 SLICE_BYTES = 4 * 2**20
+# It works through that in steps, since the arrays that describe words take many times their text.
+STEP_BYTES = 2**20
 # The cells of a summed array that travel as one row.
 BLOCK_CELLS = 2**14
 # Where shuffles have more tasks than this, each block is first summed in several lanes.
@@ -36,6 +40,27 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and NumPy have freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """The same function of a task's batches, which ends by :func:`release_memory`.
+
+    Spark keeps its Python workers between tasks. Each would otherwise go on holding the most that
+    it ever needed, even while it is idle and the executor needs the room for a join.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def doc_key() -> Column:
     """What tells documents apart even where ids repeat or are null: the id and the text's hash."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
@@ -89,7 +114,7 @@ def _slice_bounds(batch: pa.RecordBatch, column: str, size: int, allowed: np.nda
     return allowed[run_offsets(before[allowed[:-1]] // size)]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES):
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = STEP_BYTES):
     """The same rows in batches whose ``column`` holds about ``size`` bytes at most."""
     for batch in batches:
         bounds = _slice_bounds(batch, column, size, np.arange(len(batch) + 1))
@@ -102,7 +127,7 @@ def group_slices(batches: Iterable[pa.RecordBatch], key: str, column: str) -> Ba
     for batch in filter(len, batches):
         batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
         group_starts = run_offsets(batch[key].to_numpy())[:-1]
-        bounds = _slice_bounds(batch, column, SLICE_BYTES, group_starts)
+        bounds = _slice_bounds(batch, column, STEP_BYTES, group_starts)
         yield from (batch[start:end] for start, end in zip(bounds, bounds[1:]))
         unfinished = batch[group_starts[-1] :]
     if unfinished is not None:
@@ -118,6 +143,7 @@ def map_slices(
     """Turn each slice of ``rows`` into the columns of ``schema``."""
     arrow_schema = as_arrow_schema(schema)
 
+    @releasing
     def apply(batches: Batches) -> Batches:
         for batch in cut(batches):
             yield pa.record_batch(list(columns_of(batch)), schema=arrow_schema)
@@ -129,11 +155,15 @@ def text_column(values_of: Callable[[pa.Array], pa.Array], kind: str, text: str
     """A function of the column ``text``, computed slice by slice and once however it is used."""
     arrow_kind = as_arrow_schema(f"value {kind}").field(0).type
 
-    def apply(texts: pa.Array) -> pa.Array:
+    def of_batch(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": texts})])
         values = [values_of(part["text"]).cast(arrow_kind) for part in parts]
         return pa.chunked_array(values, arrow_kind).combine_chunks()
 
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(of_batch, batches)
+        release_memory()
+
     # Spark would otherwise repeat the call in each filter that uses its result.
     return F.arrow_udf(apply, kind).asNondeterministic()(F.col(text).cast("string"))
 
@@ -151,6 +181,7 @@ def summed_array(
     precision, so only one copy is collected however many tasks there are.
     """
 
+    @releasing
     def partial_sums(batches: Batches) -> Batches:
         total = np.zeros(shape, dtype)
         for batch in cut(batches):
@@ -174,7 +205,7 @@ def summed_array(
     if (lanes := math.ceil(shuffle_partitions(rows) / TASKS_PER_LANE)) > 1:
         in_lanes = blocks.repartition("at", F.spark_partition_id() % lanes)
         blocks, kind = in_lanes.mapInArrow(partial(block_sums, kind), schema), np.float64
-    summed = blocks.repartition("at").mapInArrow(partial(block_sums, kind), schema)
+    summed = blocks.repartition("at").mapInArrow(releasing(partial(block_sums, kind)), schema)
     result = np.zeros(shape)
     for block in summed.toArrow().to_pylist():
         result.ravel()[block["at"] : block["at"] + BLOCK_CELLS] = np.frombuffer(block["cells"])

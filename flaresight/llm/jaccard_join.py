@@ -210,7 +210,9 @@ class _Join:
         return chosen.select("node", "best.partner", "best.tile")
 
     def _connect(self, components: DataFrame, candidates: DataFrame) -> DataFrame:
-        return connected_components(self.verified(candidates).drop("jaccard").union(components))
+        # Unless the links are stored, each task needs two Python workers, which then both stay.
+        links = materialize(self.verified(candidates).drop("jaccard"))
+        return connected_components(links.union(components))
 
     def components(self) -> DataFrame:
         """Each linked ``node`` with its ``component``, which is the one node that is not listed."""

@@ -26,14 +26,14 @@ from tokenizers import Tokenizer
 
 from flaresight.llm.arrays import as_lists, offsets_of, run_offsets
 from flaresight.llm.files import SharedFolder
-from flaresight.llm.frames import Batches, id_and_text, slices
-from flaresight.llm.spans import byte_class
+from flaresight.llm.frames import Batches, id_and_text, release_memory, releasing, slices
+from flaresight.llm.spans import Spans, byte_class
 from flaresight.sources.tables import as_arrow_schema, local_table, write_table
 
 MANIFEST_SCHEMA = (
     "shard string, dtype string, n_docs bigint, n_tokens bigint, doc_base bigint, token_base bigint"
 )
-# How many words a task remembers the ids of, and how long they may be: about 100 MB.
+# How many words a task remembers the ids of, and how long they may be: about 30 MB.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 40
 TOKENS_PER_BATCH = 2**21
 
@@ -64,6 +64,34 @@ def _splits_at_white_space(settings: dict) -> bool:
     )
 
 
+class _KnownWords:
+    """Words and their packed ``ids`` in flat arrays, which take far less room than a dictionary."""
+
+    def __init__(self) -> None:
+        self.words, self.ids = pa.array([""]), pa.array([b""], pa.large_binary())
+        self.hashes, self.places = Spans.of_texts(self.words).hashes, np.zeros(1, np.int32)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word, or -1. A hash only proposes it, and the text decides."""
+        order, places = np.argsort(hashes), np.empty(len(words), np.int32)
+        places[order] = self.places.take(self.hashes.searchsorted(hashes[order]), mode="clip")
+        is_known = pc.equal(self.words.take(places), words).to_numpy(zero_copy_only=False)
+        return np.where(is_known, places, -1)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember the short ones of some new words, if there is still room."""
+        if len(self.words) > REMEMBERED_WORDS:
+            return
+        short = np.flatnonzero(pc.utf8_length(words).to_numpy() <= REMEMBERED_LENGTH)
+        short = short[np.argsort(hashes[short])]
+        at = self.hashes.searchsorted(hashes[short])
+        self.hashes = np.insert(self.hashes, at, hashes[short])
+        self.places = np.insert(self.places, at, len(self.words) + np.arange(len(short)))
+        self.words = pa.concat_arrays([self.words, words.take(short).cast(pa.string())])
+        self.ids = pa.concat_arrays([self.ids, ids.take(short)])
+        release_memory()
+
+
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode``, but encodes a repeated word only once.
 
@@ -79,7 +107,7 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.known: dict[str, bytes] = {}
+        self.known = _KnownWords()
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -93,22 +121,26 @@ class TextEncoder:
         word_offsets = offsets_of(pc.binary_length(pa.array(words, pa.large_string())).to_numpy())
         return ids, np.searchsorted(offsets_of(self.token_bytes[ids]), word_offsets)
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each of some distinct words."""
-        packed = list(map(self.known.get, words))
-        joinable, others = [], []
-        for place in [place for place, ids in enumerate(packed) if ids is None]:
-            word = words[place]
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        packed, joinable, others = [b""] * len(words), [], []
+        for place, word in enumerate(words):
             (joinable if word[0] in _BREAKS and not word[-1].isspace() else others).append(place)
         for places, encode in ((joinable, self._encode_joined), (others, self._encode_each)):
             ids, offsets = encode([words[place] for place in places])
             content, bounds = ids.tobytes(), (offsets * ids.itemsize).tolist()
             for place, start, end in zip(places, bounds, bounds[1:]):
                 packed[place] = content[start:end]
-        if len(self.known) < REMEMBERED_WORDS:
-            short = (place for place in joinable if len(words[place]) <= REMEMBERED_LENGTH)
-            self.known.update((words[place], packed[place]) for place in short)
-        return packed
+        return pa.array(packed, pa.large_binary())
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        hashes = Spans.of_texts(words).hashes
+        places = self.known.find(words, hashes)
+        old, new = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        encoded = self._encode_words(words.take(new).to_pylist())
+        self.known.add(words.take(new), hashes[new], encoded)
+        both = pa.concat_arrays([self.known.ids.take(places[old]), encoded])
+        return both.take(np.argsort(np.concatenate([old, new]), kind="stable"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -117,8 +149,7 @@ class TextEncoder:
             return self._encode_each(texts.to_pylist())
         words, text_offsets = _cut_before_white_space(texts)
         coded = words.dictionary_encode()
-        packed = pa.array(self._word_ids(coded.dictionary.to_pylist()), pa.large_binary())
-        packed = packed.take(coded.indices)
+        packed = self._word_ids(coded.dictionary).take(coded.indices)
         offsets = offsets_of(pc.binary_length(packed).to_numpy()) // np.dtype(self.dtype).itemsize
         return np.frombuffer(packed.buffers()[2], self.dtype, offsets[-1]), offsets[text_offsets]
 
@@ -178,6 +209,7 @@ def write_token_files(
     by_word = _splits_at_white_space(json.loads(tokenizer_json))
     folder = SharedFolder.new(spark, path)
 
+    @releasing
     def write_partition(batches: Batches) -> Batches:
         # A task has one core, and each further thread of the library would keep its own heap.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -234,6 +266,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
             columns = [doc_ids[first:last], token_base + bounds[:-1], np.diff(bounds), ids]
             yield pa.record_batch(columns, schema=arrow_schema)
 
+    @releasing
     def read_shards(batches: Batches) -> Batches:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from read_shard(**shard)
